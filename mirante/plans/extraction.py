@@ -14,6 +14,9 @@ from ..operators.captures import pick_captures
 from ..operators.markup import normalise_pages
 from ..operators.records import parse_channels, parse_videos
 from ..operators.trending import trending_sections
+from ..schemas import TABLES, column_names
+from ..session import run_dir
+from ..sources import store
 from ..sources.tables import read_captures
 
 
@@ -64,3 +67,37 @@ def channel_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trending_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's channel frontier joined to its picked about-page capture and parsed."""
     return crawl.trending_channels(read_captures(spark, tables_dir))
+
+
+def extract_days(spark: SparkSession, pages: DataFrame, out_dir: str, days: list | None = None) -> None:
+    """The daily extraction job: for each day (all days of ``pages`` when ``days`` is None),
+    follow the trending links to watch pages and the channel links to about pages, and write the
+    day's ``videos`` and ``channels`` outputs partitioned by extraction_date.
+
+    Only the days run are replaced; a requested day without links gets empty outputs. The channel
+    frontier is derived from the stored videos output, so both outputs of a day agree, and a rerun
+    writes the same rows.
+    """
+    videos = crawl.trending_videos(pages, days)
+    if days is None:
+        days = [r[0] for r in pages.where(F.col("kind") == "trending").select("extraction_date").distinct().collect()]
+    store.replace_partitions(videos, f"{out_dir}/videos", "extraction_date", days)
+    stored = store.read_layer(spark, f"{out_dir}/videos", crawl_schema("videos")).where(
+        F.col("extraction_date").isin(days))
+    channels = crawl.trending_channels(pages, stored.drop("url"), days)
+    store.replace_partitions(channels, f"{out_dir}/channels", "extraction_date", days)
+
+
+def crawl_schema(table: str):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    return StructType([StructField("url", StringType(), True)] + TABLES[table].fields)
+
+
+def daily_extraction(spark: SparkSession, tables_dir: str, days: list | None = None) -> DataFrame:
+    """Video records of every day's trending frontier, written day by day with the day's channel
+    records as a second output; returns the videos output read back."""
+    out_dir = f"{run_dir(spark, 'daily-extraction')}/extract"
+    extract_days(spark, read_captures(spark, tables_dir), out_dir, days)
+    return store.read_layer(spark, f"{out_dir}/videos", crawl_schema("videos")).select(
+        *column_names(TABLES["videos"]))

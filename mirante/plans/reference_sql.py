@@ -1,0 +1,5 @@
+"""SQL statements of what some jobs return, written independently of the Spark code (no shared
+regex or expression), used by the tests to check the jobs against DuckDB over the same tables.
+Each statement reads the tables as views named after them."""
+
+ORACLES: dict[str, str] = {}

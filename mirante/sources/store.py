@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
 from pyspark.sql.types import StructType
 
 
@@ -30,11 +31,11 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a readable table (checked by listing it through Spark)."""
+    """Whether ``path`` exists, from a file listing only (no job runs)."""
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).limit(1).count()
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
         return True
-    except Exception as err:  # an absent path is an AnalysisException
+    except Exception as err:  # an absent path is reported as an analysis error
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return False
         raise
@@ -57,7 +58,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
 
     ``days`` lists partitions the caller is rewriting; those without rows in ``df`` are replaced by
     an empty partition, so an emptied day leaves no stale rows. Spark performs each replacement.
+    The rows are persisted while written so the days they cover are read without recomputing them.
     """
+    if days:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     if days:
@@ -65,3 +69,4 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
         empty = df.limit(0).drop(partition_col)
         for day in sorted(set(days) - present):
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day.isoformat()}")
+        df.unpersist()

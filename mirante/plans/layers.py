@@ -302,3 +302,14 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive_dir = f"{run_dir(spark, 'page-archive')}/pages"
     archive_pages(read_captures(spark, tables_dir), archive_dir)
     return read_archive(spark, archive_dir)
+
+
+def object_store_io(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page archive written to and read back from the layer store.
+
+    The store root is the session setting ``mirante.store.root`` (for example ``s3a://lake``, with
+    the S3A settings of :mod:`mirante.sources.object_store`); without it, the shared folder."""
+    root = spark.conf.get("mirante.store.root", None) or run_dir(spark, "store")
+    archive_dir = f"{root.rstrip('/')}/bronze/pages"
+    archive_pages(read_captures(spark, tables_dir), archive_dir)
+    return read_archive(spark, archive_dir)

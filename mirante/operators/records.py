@@ -40,18 +40,16 @@ def _normalised(pages: DataFrame, kind: str | None, keep: list[str], bodies_only
 
 
 def video_fields(page: Column, site: Site = DEFAULT_SITE) -> dict[str, Column]:
-    """Raw text captures of a watch page, one per field (fallbacks resolved)."""
+    """Raw text captures of a watch page, one per field; fallback patterns whose use depends on a
+    converted value are applied in :func:`video_values`, only when the first pattern misses."""
     p = field_patterns("videos", site)
-    channel_id = first_match(page, p["channel_id"][:1])
     return {
         "title": first_match(page, p["title"]),
-        "_external_id": channel_id,
-        "channel_id": first_match(page, p["channel_id"]),
+        "_external_id": first_match(page, p["channel_id"][:1]),
         "likes": first_match(page, p["likes"]),
         "views": first_match(page, p["views"]),
         "comments": first_match(page, p["comments"]),
         "_duration_a": first_match(page, p["duration"][:1]),
-        "_duration_b": first_match(page, p["duration"][1:]),
         "date": first_match(page, p["date"]),
         "_thumb_id": first_match(page, p["thumb"]),
         "family_friend": first_match(page, p["family_friend"]),
@@ -59,11 +57,14 @@ def video_fields(page: Column, site: Site = DEFAULT_SITE) -> dict[str, Column]:
 
 
 def video_values(site: Site = DEFAULT_SITE) -> dict[str, Column]:
-    """Typed video columns computed from the captures of :func:`video_fields`."""
-    ms = F.coalesce(strict_bigint("_duration_a"), strict_bigint("_duration_b"))
+    """Typed video columns computed from the captures of :func:`video_fields` (and the page, for
+    the fallbacks: the author-link handle and the all-digit duration)."""
+    p = field_patterns("videos", site)
+    page = F.col("_page")
+    ms = F.coalesce(strict_bigint("_duration_a"), strict_bigint(first_match(page, p["duration"][1:])))
     return {
         "title": F.col("title"),
-        "channel_id": F.col("channel_id"),
+        "channel_id": F.coalesce(F.col("_external_id"), first_match(page, p["channel_id"][1:])),
         "channel_link": F.concat(F.lit(site.channel_prefix), F.col("_external_id")),
         "likes": grouped_int("likes"),
         "views": grouped_int("views"),
@@ -110,7 +111,7 @@ def parse_videos(
     keep = list(keep or ["capture_id"])
     base = _normalised(pages, kind, keep + ["extraction_date"], bodies_only)
     raw = base.select(
-        *keep, "extraction_date", *[c.alias(n) for n, c in video_fields(F.col("_page"), site).items()]
+        *keep, "extraction_date", "_page", *[c.alias(n) for n, c in video_fields(F.col("_page"), site).items()]
     )
     values = video_values(site)
     return raw.select(*keep, *[values[n].alias(n) for n in VIDEO_FIELDS], "extraction_date")

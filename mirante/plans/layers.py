@@ -285,7 +285,7 @@ def gold_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 
 def archive_pages(pages: DataFrame, archive_dir: str, days: list[dt.date] | None = None) -> None:
     """Store captures partitioned by day and kind; rewriting a day replaces only that day."""
-    (pages.select(*PAGES.fieldNames()).write.mode("overwrite")
+    (pages.select(*PAGES.fieldNames()).hint("rebalance", "extraction_date", "kind").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("extraction_date", "kind").parquet(archive_dir))
 

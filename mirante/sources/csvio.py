@@ -23,6 +23,8 @@ CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, partition_col: str | None = None) -> None:
+    if partition_col:
+        df = df.hint("rebalance", partition_col)
     writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", "")
     if partition_col:
         writer = writer.partitionBy(partition_col)

@@ -41,15 +41,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows grouped by the partition value before a partitioned write.
+
+    Without it every task writes a file into every partition it holds (tasks × days files). The
+    rebalance hint keeps a day's rows together and lets adaptive execution split a large day into
+    advisory-size pieces and merge small ones, so files per day follow the day's size.
+    """
+    return df.hint("rebalance", partition_col)
+
+
 def append(df: DataFrame, path: str, partition_col: str) -> None:
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
+    by_partition(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> None:
-    writer = df.write.mode("overwrite")
     if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.parquet(path)
+        by_partition(df, partition_col).write.mode("overwrite") \
+            .partitionBy(partition_col).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
@@ -62,7 +73,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     """
     if days:
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_partition(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
     if days:
         present = {r[0] for r in df.select(partition_col).distinct().collect()}

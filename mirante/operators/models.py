@@ -157,6 +157,12 @@ def channel_segments(gold_channels: DataFrame, k: int = 4, seed: int = 11) -> Da
         "channel_id", "extraction_date", "subscriptions", "videos", "views",
         F.log1p("subscriptions").alias("log_subscriptions"), F.log1p("videos").alias("log_videos"),
         F.log1p("views").alias("log_views"))
+    points = logs.select(*SEGMENT_FEATURES).distinct().count()
+    if points == 0:
+        return logs.select("channel_id", "extraction_date", F.lit(None).cast("int").alias("segment"),
+                           "subscriptions", "videos", "views",
+                           *[F.lit(None).cast("double").alias(f"segment_{c}") for c in ("subscriptions", "videos", "views")])
+    k = min(k, points)
     assembled = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="_raw").transform(logs)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="_cluster").fit(scaled)

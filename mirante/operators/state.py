@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 from ..session import run_dir
 from ..sources import store
@@ -65,6 +66,16 @@ def video_day_state(rows: DataFrame) -> DataFrame:
 
 
 VIDEO_STATE = ["video_id", "first_seen", "last_seen", "days_seen", "views", "title", "channel_id"]
+VIDEO_STATE_SCHEMA = StructType([
+    StructField("video_id", StringType()), StructField("first_seen", DateType()),
+    StructField("last_seen", DateType()), StructField("days_seen", LongType()),
+    StructField("views", LongType()), StructField("title", StringType()), StructField("channel_id", StringType()),
+])
+
+
+def state_schema(rows: StructType) -> StructType:
+    """Layout of a bucketed state table holding rows of ``rows``."""
+    return StructType(rows.fields + [StructField("_bucket", IntegerType(), True)])
 
 
 def merge_video_state(state: DataFrame, batch: DataFrame) -> DataFrame:

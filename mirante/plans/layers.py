@@ -78,7 +78,15 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = parts[0].unionByName(parts[1])
     out = f"{run_dir(spark, 'landing-quarantine')}/quarantine"
     store.overwrite(quarantine, out, "table_name")
-    return spark.read.parquet(out).select("table_name", "day", "extraction_date", "column_name", "raw_value")
+    layout = "day date, extraction_date string, column_name string, raw_value string, table_name string"
+    return store.read_or_empty(spark, out, _schema(layout)).select(
+        "table_name", "day", "extraction_date", "column_name", "raw_value")
+
+
+def _schema(ddl: str):
+    from pyspark.sql.types import _parse_datatype_string
+
+    return _parse_datatype_string(ddl)
 
 
 # --- bronze ----------------------------------------------------------------------------------
@@ -226,7 +234,8 @@ def publish_gold(spark: SparkSession, silver: DataFrame, table: str, gold_dir: s
     rows = layers.gold_videos(silver) if table == "videos" else layers.gold_channels(silver)
     path = f"{gold_dir}/{table}"
     store.overwrite(rows, path, "extraction_date")
-    csvio.export_csv(spark.read.parquet(path), f"{gold_dir}/{table}_csv", "extraction_date")
+    layout = TABLES["videos"] if table == "videos" else _gold_channel_layout()
+    csvio.export_csv(store.read_layer(spark, path, layout), f"{gold_dir}/{table}_csv", "extraction_date")
     return path
 
 

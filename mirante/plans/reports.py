@@ -107,10 +107,11 @@ def video_latest(spark, tables_dir, batches: int = 2):
         lo = bounds[0] + dt.timedelta(days=span * i // batches)
         hi = bounds[0] + dt.timedelta(days=span * (i + 1) // batches)
         batch = ST.video_day_state(rows.where((F.col("extraction_date") >= lo) & (F.col("extraction_date") < hi)))
-        state = batch if state_dir is None else ST.merge_video_state(spark.read.parquet(state_dir), batch)
+        state = batch if state_dir is None else ST.merge_video_state(
+            store.read_or_empty(spark, state_dir, ST.VIDEO_STATE_SCHEMA), batch)
         state_dir = f"{run_dir(spark, 'video-latest')}/state"
         store.overwrite(state, state_dir)
-    return spark.read.parquet(state_dir).select(*ST.VIDEO_STATE)
+    return store.read_or_empty(spark, state_dir, ST.VIDEO_STATE_SCHEMA).select(*ST.VIDEO_STATE)
 
 
 def approx_view_quantiles(spark, tables_dir):
@@ -176,7 +177,7 @@ def channel_latest(spark, tables_dir):
     state_dir = f"{run_dir(spark, 'channel-latest')}/state"
     ST.upsert_latest(spark, history(spark, tables_dir, "channels"), state_dir, cols)
     ST.upsert_latest(spark, conform(landed(spark, tables_dir, "channels"), CHANNELS), state_dir, cols)
-    return spark.read.parquet(state_dir).select(*cols)
+    return store.read_or_empty(spark, state_dir, ST.state_schema(CHANNELS)).select(*cols)
 
 
 def channel_segments(spark, tables_dir):

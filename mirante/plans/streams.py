@@ -5,8 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schemas import CHANNELS, column_names
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from ..schemas import CHANNELS, PAGES, VIDEOS, column_names
 from ..session import run_dir
+from ..sources.store import read_or_empty
 from ..streaming import jobs
 
 
@@ -15,7 +18,8 @@ def stream_video_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-video-records")
     jobs.video_records_stream(spark, tables_dir, f"{folder}/records", f"{folder}/checkpoint",
                               files="page_captures.parquet")
-    return spark.read.parquet(f"{folder}/records").select(
+    layout = StructType([PAGES["capture_id"]] + VIDEOS.fields)
+    return read_or_empty(spark, f"{folder}/records", layout).select(
         "capture_id", "title", "channel_id", "channel_link", "likes", "views", "comments", "duration",
         "date", "thumb", "family_friend", "extraction_date")
 
@@ -25,7 +29,8 @@ def stream_channel_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-channel-latest")
     jobs.channel_latest_stream(spark, tables_dir, f"{folder}/state", f"{folder}/checkpoint",
                                files="channel_landing.parquet")
-    return spark.read.parquet(f"{folder}/state").select(*column_names(CHANNELS))
+    layout = StructType(CHANNELS.fields + [StructField("_bucket", IntegerType(), True)])
+    return read_or_empty(spark, f"{folder}/state", layout).select(*column_names(CHANNELS))
 
 
 def stream_trending_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,5 +38,7 @@ def stream_trending_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-trending-counts")
     jobs.trending_counts_stream(spark, tables_dir, f"{folder}/out", f"{folder}/checkpoint",
                                 files="page_captures.parquet")
-    return spark.read.parquet(f"{folder}/out/counts").select(
+    layout = StructType([StructField(c, LongType(), True) for c in ("video_urls", "channel_urls", "dropped")]
+                        + [PAGES["extraction_date"]])
+    return read_or_empty(spark, f"{folder}/out/counts", layout).select(
         "extraction_date", "video_urls", "channel_urls", "dropped")

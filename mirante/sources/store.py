@@ -18,6 +18,13 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table read with its declared schema; a table that was never written reads as no rows."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def create_if_absent(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> bool:
     """Write an empty table with ``schema`` at ``path`` unless something is already there.
 

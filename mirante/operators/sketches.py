@@ -38,9 +38,10 @@ def heavy_channels(gold_videos: DataFrame, share: float = 0.01) -> DataFrame:
     """Channels holding at least ``share`` of all rows with a channel id.
 
     Counts are aggregated map-side before the shuffle, so the pass moves one partial count per
-    channel and partition; the total comes from the same scan as a scalar subquery.
+    channel and partition. The counts (one row per channel) are kept in memory and the total is
+    their sum, so the rows themselves are scanned once.
     """
     rows = gold_videos.where(F.col("channel_id").isNotNull())
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.groupBy("channel_id").agg(F.count(F.lit(1)).alias("rows_est"))
-    return counts.where(F.col("rows_est") >= total * F.lit(share))
+    counts = rows.groupBy("channel_id").agg(F.count(F.lit(1)).alias("rows_est")).persist()
+    total = counts.agg(F.sum("rows_est")).first()[0] or 0
+    return counts.where(F.col("rows_est") >= F.lit(total * share))

@@ -214,7 +214,10 @@ def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         cols = column_names(schema)
         batch = layers.conformed_batch(landed(spark, tables_dir, table), table)
         per_day = batch.groupBy("day", *cols).agg(F.count(F.lit(1)).alias("b"))
-        stored = history(spark, tables_dir, table).groupBy(*cols).agg(F.count(F.lit(1)).alias("h"))
+        # A row includes its extraction_date, so only history of the landed dates can match.
+        dates = batch.select("extraction_date").distinct()
+        stored = (history(spark, tables_dir, table).join(F.broadcast(dates), "extraction_date", "left_semi")
+                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("h")))
         joined = per_day.join(stored, [per_day[c].eqNullSafe(stored[c]) for c in cols], "left")
         parts.append(
             joined.groupBy(per_day["day"]).agg(

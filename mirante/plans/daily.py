@@ -40,7 +40,7 @@ def write_day_files(spark: SparkSession, extract_dir: str, lake_dir: str, run_da
     for table in TABLES:
         rows = store.read_layer(spark, f"{extract_dir}/{table}", extraction.crawl_schema(table)).where(
             F.col("extraction_date") == F.lit(run_date)).select(*column_names(TABLES[table]))
-        (rows.coalesce(1).write.mode("overwrite").options(**csvio.CSV_OPTIONS).option("emptyValue", "")
+        (rows.write.mode("overwrite").options(**csvio.CSV_OPTIONS).option("emptyValue", "")
          .csv(f"{day_folder(lake_dir, run_date)}/{CSV_NAMES[table]}"))
 
 
@@ -109,3 +109,17 @@ def run_daily_chain(spark: SparkSession, tables_dir: str, lake_dir: str, run_dat
             silver_to_gold(spark, lake_dir, "channels", [run_date])
         elif task_id == "publish_videos":
             silver_to_gold(spark, lake_dir, "videos", [run_date])
+
+
+def resume(spark: SparkSession, tables_dir: str, lake_dir: str, attempts: DataFrame) -> list[dt.date]:
+    """Rerun every date that has a task without success from its first such task, oldest date
+    first (see :func:`mirante.operators.tasks.resume_points`); returns the dates rerun.
+
+    The list of dates is bounded by the calendar, so it is brought to the driver to drive the runs.
+    """
+    from ..operators.tasks import resume_points
+
+    points = resume_points(attempts).orderBy("run_date").collect()
+    for p in points:
+        run_daily_chain(spark, tables_dir, lake_dir, p.run_date, start_at=(p.dag_id, p.task_id))
+    return [p.run_date for p in points]

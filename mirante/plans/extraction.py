@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import crawl
 from ..operators.captures import pick_captures
+from ..operators.layers import with_tiers
 from ..operators.markup import normalise_pages
 from ..operators.records import parse_channels, parse_videos
 from ..operators.trending import trending_sections
@@ -101,3 +102,10 @@ def daily_extraction(spark: SparkSession, tables_dir: str, days: list | None = N
     extract_days(spark, read_captures(spark, tables_dir), out_dir, days)
     return store.read_layer(spark, f"{out_dir}/videos", crawl_schema("videos")).select(
         *column_names(TABLES["videos"]))
+
+
+def trending_channel_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which channels trended each day, and which subscriber tiers they had reached: the day's
+    channel records from the crawl (trending feed → watch pages → about pages) with the tier flags
+    of gold channels."""
+    return with_tiers(crawl.trending_channels(read_captures(spark, tables_dir)))

@@ -47,3 +47,20 @@ def test_page_corpus_reads_as_captures(spark, tmp_path):
     rows = read_page_corpus(spark, str(path), "channel", dt.date(2025, 5, 1)).collect()
     assert sorted(r.html for r in rows) == sorted(pages)
     assert {r.kind for r in rows} == {"channel"} and len({r.capture_id for r in rows}) == 2
+
+
+def test_resume_reruns_listed_dates(spark, tmp_path):
+    root = tables_dir("sf0.01")
+    day = sorted(r[0] for r in spark.read.parquet(f"{root}/page_captures.parquet")
+                 .where("kind = 'trending'").select("extraction_date").distinct().collect())[0]
+    # Made-up scheduler history: the chain stopped at load_videos on that day.
+    attempts = spark.createDataFrame(
+        [(i, dag, task, day, 1, "success" if (dag, task) != ("silver_load", "load_videos") else "failed", None, None)
+         for i, (dag, task) in enumerate(daily.DAILY_CHAIN)],
+        "attempt_id long, dag_id string, task_id string, run_date date, try_number int, state string, "
+        "started_at timestamp, ended_at timestamp")
+    lake = str(tmp_path / "lake")
+    daily.run_daily_chain(spark, root, lake, day)
+    before = _snapshot(spark, lake)
+    assert daily.resume(spark, root, lake, attempts) == [day]
+    assert _snapshot(spark, lake) == before

@@ -91,29 +91,32 @@ def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: fl
     folder = run_dir(spark, "pagerank")
     sizes = membership.groupBy("day").agg(F.count(F.lit(1)).alias("_size"))
     member = materialize(spark, membership.join(sizes, "day"), f"{folder}/membership")
-    weights = member.groupBy("node").agg(F.sum(F.col("_size") - 1).alias("w"))
+    weights = member.groupBy("node").agg(
+        F.sum(F.col("_size") - 1).alias("w"), F.count(F.lit(1)).alias("days"))
     n = weights.count()
     if n == 0:
         return weights.select("node", F.lit(0.0).alias("score"))
-    score = materialize(spark, weights.select("node", "w", F.lit(1.0 / n).alias("score")), f"{folder}/score-0")
+    # Start near the fixed point: for symmetric weights the walk without teleport settles in
+    # proportion to weighted degree, so mix that with the uniform teleport share.
+    total_w = weights.agg(F.sum("w")).first()[0] or 0
+    start = F.lit((1.0 - damping) / n) + (F.lit(damping) * F.col("w") / F.lit(total_w) if total_w else F.lit(damping / n))
+    start_sum = weights.select(F.sum(start)).first()[0]
+    score = materialize(spark, weights.select("node", "w", "days", (start / F.lit(start_sum)).alias("score")),
+                        f"{folder}/score-0")
+    dangling = score.agg(F.sum(F.when(F.col("w") == 0, F.col("score")))).first()[0] or 0.0
+    base = (1.0 - damping) / n
     for round_no in range(1, max_rounds + 1):
-        x = score.select("node", F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(0.0).alias("x"))
-        dangling = score.where(F.col("w") == 0).select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        per_day = member.join(x, "node").groupBy("day").agg(F.sum("x").alias("s"))
-        incoming = (
-            member.join(per_day, "day").join(x, "node")
-            .groupBy("node").agg(F.sum(F.col("s") - F.col("x")).alias("inflow"))
-        )
-        base = (1.0 - damping) / n
-        new = (
-            score.join(incoming, "node", "left")
-            .select("node", "w", "score",
-                    (F.lit(base) + damping * (F.coalesce("inflow", F.lit(0.0)) + dangling / n)).alias("_new"))
-        )
-        new = materialize(spark, new.withColumn("_delta", F.abs(F.col("_new") - F.col("score"))).select(
-            "node", "w", F.col("_new").alias("score"), "_delta"), f"{folder}/score-{round_no}")
-        delta = new.agg(F.max("_delta")).first()[0]
-        score = new.select("node", "w", "score")
+        x = F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(F.lit(0.0))
+        per_day = member.join(score.select("node", x.alias("x")), "node").groupBy("day").agg(F.sum("x").alias("s"))
+        reached = member.join(per_day, "day").groupBy("node").agg(F.sum("s").alias("_sum_s"))
+        inflow = F.coalesce(F.col("_sum_s"), F.lit(0.0)) - F.col("days") * x
+        new_score = F.lit(base) + F.lit(damping) * (inflow + F.lit(dangling / n))
+        new = materialize(spark, score.join(reached, "node", "left").select(
+            "node", "w", "days", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("_delta")),
+            f"{folder}/score-{round_no}")
+        delta, dangling = new.agg(F.max("_delta"), F.sum(F.when(F.col("w") == 0, F.col("score")))).first()
+        dangling = dangling or 0.0
+        score = new.select("node", "w", "days", "score")
         if delta is None or delta < tol:
             break
     return score.select("node", "score")

@@ -3,7 +3,7 @@
 import pytest
 
 from mirante.plans import extraction, layers, reports
-from mirante.plans.reference_sql import ORACLES
+from mirante.plans.result_sql import ORACLES
 
 from .conftest import assert_same_rows, duck_for, tables_dir
 

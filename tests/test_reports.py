@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from mirante.plans import extraction, reports
-from mirante.plans.reference_sql import GOLD_CHANNELS_SQL, GOLD_VIDEOS_SQL
+from mirante.plans.result_sql import GOLD_CHANNELS_SQL, GOLD_VIDEOS_SQL
 
 from .conftest import duck_for, tables_dir
 from .test_extraction import py_normalise

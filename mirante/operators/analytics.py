@@ -77,7 +77,7 @@ def top_videos_by_views(gold_videos: DataFrame, k: int = 10) -> DataFrame:
 
 def engagement_ratios(gold_videos: DataFrame) -> DataFrame:
     per_video = video_day(gold_videos.where(F.col("channel_id").isNotNull()), ["channel_id"]).where(
-        F.col("views") > 0)
+        F.col("views").isNotNull() & (F.col("views") != 0))
     sums = per_video.groupBy("channel_id", "extraction_date").agg(
         F.count(F.lit(1)).alias("videos"),
         F.sum("views").alias("views_sum"),

@@ -152,7 +152,7 @@ SELECT channel_id, extraction_date, count(*) AS videos, CAST(sum(views) AS BIGIN
        CAST(sum(coalesce(likes, 0)) AS BIGINT) AS likes_sum,
        CAST(sum(coalesce(comments, 0)) AS BIGINT) AS comments_sum,
        sum(coalesce(likes, 0)) / sum(views) AS like_rate, sum(coalesce(comments, 0)) / sum(views) AS comment_rate
-FROM pv WHERE views > 0 GROUP BY ALL
+FROM pv WHERE views IS NOT NULL AND views <> 0 GROUP BY ALL
 """
 
 DURATION_DISTRIBUTION_SQL = _WITH_GOLD + _GV_ID + """,

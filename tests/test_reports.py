@@ -300,3 +300,30 @@ def test_models_give_one_row_per_channel(spark):
     probs = reports.tier_promotion_classifier(spark, root)
     assert probs.count() == probs.select("channel_id").distinct().count()
     assert probs.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_near_duplicates_on_built_titles(spark):
+    from mirante.operators.similarity import near_duplicate_titles
+    from mirante.schemas import VIDEOS
+
+    # Made-up titles: copies, near copies, unrelated titles, short and missing titles.
+    base = "receita de bolo de chocolate fofinho sem forno para iniciantes"
+    titles = {
+        "a0000000001": base, "a0000000002": base, "a0000000003": base.upper(),
+        "b0000000001": base + " parte dois", "b0000000002": base.replace("iniciantes", "todos"),
+        "c0000000001": "gol incrível no último minuto da final", "c0000000002": "gol incrível no minuto da final",
+        "d0000000001": "um dia", "d0000000002": None, "e0000000001": "viagem &amp; praia &quot;verão&quot; 2025",
+        "e0000000002": "viagem & praia \"verão\" 2025",
+    }
+    day = dt.date(2025, 5, 1)
+    rows = [(t, "UC1", None, None, None, None, None, None, f"http://img.vidtube.example/vi/{v}/maxresdefault.jpg",
+             None, day) for v, t in titles.items()]
+    rows.append(("sem id", "UC1", None, None, None, None, None, None, None, None, day))
+    got = {(r.video_a, r.video_b): r.similarity
+           for r in near_duplicate_titles(spark.createDataFrame(rows, VIDEOS)).collect()}
+    sets = {v: terms_of(t) for v, t in titles.items() if t is not None}
+    sets = {v: s for v, s in sets.items() if len(s) >= 3}
+    exact = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    assert {p for p, s in exact.items() if s >= 0.8} <= got.keys()
+    assert all(exact[p] >= 0.7 and math.isclose(s, exact[p]) for p, s in got.items())
+    assert ("a0000000001", "a0000000003") in got and ("e0000000001", "e0000000002") in got

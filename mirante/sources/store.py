@@ -38,9 +38,17 @@ def create_if_absent(spark: SparkSession, path: str, schema: StructType, partiti
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, from a file listing only (no job runs)."""
+    """Whether ``path`` exists: one Hadoop ``FileSystem.exists`` call (no listing, no job).
+
+    Sessions without a JVM gateway (Spark Connect) fall back to asking Spark to resolve the path.
+    """
+    sc = getattr(spark, "sparkContext", None)
+    jvm = getattr(sc, "_jvm", None) if sc is not None else None
+    if jvm is not None:
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
     try:
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        spark.read.format("binaryFile").load(path)
         return True
     except Exception as err:  # an absent path is reported as an analysis error
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):

@@ -9,6 +9,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -100,17 +105,13 @@ def promotion_features(gold_channels: DataFrame, gold_videos: DataFrame) -> Data
 
 
 def tier_promotion(spark: SparkSession, gold_channels: DataFrame, gold_videos: DataFrame,
-                   holdout_days: int = 21, seed: int = 7) -> DataFrame:
+                   holdout_days: int = 21) -> DataFrame:
     """Probability that each channel reaches its next tier within seven days of its latest day.
 
     Trains a logistic regression on labelled days before a time cut and reports held-out AUC on the
     labelled days after it. One row per channel (its latest observed day): ``channel_id``,
     ``extraction_date``, ``tier``, ``probability``, ``predicted`` and the model's ``holdout_auc``.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.feature import VectorAssembler
-
     feats = VectorAssembler(inputCols=PROMOTION_FEATURES, outputCol="features").transform(
         promotion_features(gold_channels, gold_videos))
     labelled = feats.where(F.col("label").isNotNull())
@@ -126,8 +127,6 @@ def tier_promotion(spark: SparkSession, gold_channels: DataFrame, gold_videos: D
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     latest = channel_state(feats, ["channel_id", "extraction_date", "_t"]).select("channel_id", "_t")
     scored = model.transform(feats.join(latest, ["channel_id", "_t"]))
-    from pyspark.ml.functions import vector_to_array
-
     return scored.select(
         "channel_id", "extraction_date", F.col("tier").cast("int").alias("tier"),
         vector_to_array("probability")[1].alias("probability"),
@@ -147,9 +146,6 @@ def channel_segments(gold_channels: DataFrame, k: int = 4, seed: int = 11) -> Da
     Segments are k-means clusters of standardised log counts, numbered by ascending mean
     subscribers; each row carries its segment's mean subscribers, videos and views.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
     cols = ["channel_id", "subscriptions", "videos", "views", "extraction_date"]
     latest = channel_state(gold_channels.select(*cols), cols).where(
         F.col("subscriptions").isNotNull() & F.col("videos").isNotNull() & F.col("views").isNotNull())

@@ -17,10 +17,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import layers as L
-from ..operators.tasks import DAILY_CHAIN
-from ..schemas import TABLES, bronze_schema, column_names
+from ..operators.tasks import DAILY_CHAIN, resume_points
+from ..schemas import TABLES, bronze_schema, column_names, partition_last
 from ..sources import csvio, store
 from ..sources.tables import read_captures
 from . import extraction
@@ -53,7 +54,7 @@ def read_day_files(spark: SparkSession, lake_dir: str, run_date: dt.date) -> dic
             files[table] = None
             continue
         strings = bronze_schema(table)
-        data = type(strings)([f for f in strings.fields if f.name != "day"])
+        data = StructType([f for f in strings.fields if f.name != "day"])
         files[table] = (spark.read.schema(data).options(**csvio.CSV_OPTIONS).option("multiLine", "true")
                         .csv(path).select(F.lit(run_date).alias("day"), *data.fieldNames()))
     return files
@@ -61,8 +62,7 @@ def read_day_files(spark: SparkSession, lake_dir: str, run_date: dt.date) -> dic
 
 def bronze_day(spark: SparkSession, lake_dir: str, table: str, run_date: dt.date) -> DataFrame:
     """One landing day of a bronze table (partition pruned)."""
-    schema = bronze_schema(table)
-    layout = type(schema)([f for f in schema.fields if f.name != "day"] + [schema["day"]])
+    layout = partition_last(bronze_schema(table), "day")
     return store.read_layer(spark, f"{lake_dir}/bronze/{table}", layout).where(F.col("day") == F.lit(run_date))
 
 
@@ -117,8 +117,6 @@ def resume(spark: SparkSession, tables_dir: str, lake_dir: str, attempts: DataFr
 
     The list of dates is bounded by the calendar, so it is brought to the driver to drive the runs.
     """
-    from ..operators.tasks import resume_points
-
     points = resume_points(attempts).orderBy("run_date").collect()
     for p in points:
         run_daily_chain(spark, tables_dir, lake_dir, p.run_date, start_at=(p.dag_id, p.task_id))

@@ -15,7 +15,7 @@ from ..operators.layers import with_tiers
 from ..operators.markup import normalise_pages
 from ..operators.records import parse_channels, parse_videos
 from ..operators.trending import trending_sections
-from ..schemas import TABLES, column_names
+from ..schemas import TABLES, column_names, with_url
 from ..session import run_dir
 from ..sources import store
 from ..sources.tables import read_captures
@@ -90,9 +90,8 @@ def extract_days(spark: SparkSession, pages: DataFrame, out_dir: str, days: list
 
 
 def crawl_schema(table: str):
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    return StructType([StructField("url", StringType(), True)] + TABLES[table].fields)
+    """Layout of a stored crawl output: the URL, then the table's columns."""
+    return with_url(TABLES[table])
 
 
 def daily_extraction(spark: SparkSession, tables_dir: str, days: list | None = None) -> DataFrame:

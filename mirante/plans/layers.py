@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from ..functions.conform import conform, unfit_cells
 from ..operators import layers
-from ..schemas import GOLD_CHANNELS, PAGES, TABLES, bronze_schema, column_names
+from ..schemas import (
+    GOLD_CHANNELS,
+    PAGES,
+    QUARANTINE,
+    TABLES,
+    bronze_schema,
+    column_names,
+    partition_last,
+)
 from ..session import run_dir
 from ..sources import csvio, store
 from ..sources.tables import read_captures, read_table
@@ -78,15 +86,8 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine = parts[0].unionByName(parts[1])
     out = f"{run_dir(spark, 'landing-quarantine')}/quarantine"
     store.overwrite(quarantine, out, "table_name")
-    layout = "day date, extraction_date string, column_name string, raw_value string, table_name string"
-    return store.read_or_empty(spark, out, _schema(layout)).select(
-        "table_name", "day", "extraction_date", "column_name", "raw_value")
-
-
-def _schema(ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
+    return store.read_or_empty(spark, out, partition_last(QUARANTINE, "table_name")).select(
+        *QUARANTINE.fieldNames())
 
 
 # --- bronze ----------------------------------------------------------------------------------
@@ -108,7 +109,7 @@ def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: st
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{bronze_dir}/{table}"
         store.replace_partitions(typed, path, "day")
-        stored = store.read_layer(spark, path, _partition_last(schema))
+        stored = store.read_layer(spark, path, partition_last(schema, "day"))
         reports.append(
             stored.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(table).alias("table_name"), "day", "rows",
@@ -123,12 +124,6 @@ def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: st
     return out
 
 
-def _partition_last(schema):
-    from pyspark.sql.types import StructType
-
-    return StructType([f for f in schema.fields if f.name != "day"] + [schema["day"]])
-
-
 def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every day of both landing tables into bronze and report what each day holds."""
     bronze_dir = f"{run_dir(spark, 'bronze')}/bronze"
@@ -257,10 +252,7 @@ def gold_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _gold_channel_layout():
-    from pyspark.sql.types import StructType
-
-    fields = [f for f in GOLD_CHANNELS.fields if f.name != "extraction_date"]
-    return StructType(fields + [GOLD_CHANNELS["extraction_date"]])
+    return partition_last(GOLD_CHANNELS, "extraction_date")
 
 
 def refresh_gold_day(spark: SparkSession, silver: DataFrame, gold_path: str, day: dt.date) -> None:

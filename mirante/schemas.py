@@ -99,3 +99,19 @@ def bronze_schema(table: str) -> StructType:
         [StructField("day", D, True)]
         + [StructField(f.name, S, True) for f in TABLES[table].fields]
     )
+
+
+def partition_last(schema: StructType, column: str) -> StructType:
+    """Column order of a table partitioned by ``column`` as Spark reads it back (partition last)."""
+    return StructType([f for f in schema.fields if f.name != column] + [schema[column]])
+
+
+def with_url(schema: StructType) -> StructType:
+    """A crawl output: the fetched URL first, then the table's columns."""
+    return StructType([StructField("url", S, True)] + schema.fields)
+
+
+# Landed cells that could not be typed, kept for review.
+QUARANTINE = _struct(
+    ("table_name", S), ("day", D), ("extraction_date", S), ("column_name", S), ("raw_value", S),
+)

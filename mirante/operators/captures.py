@@ -88,7 +88,8 @@ def fetch_redundancy(pages: DataFrame) -> DataFrame:
     """Fetches spent on already-fetched URLs per day and kind, and the most re-fetched URL.
 
     URL counts are aggregated first (partially, map-side), so a URL fetched very often is one row
-    before the per-day step; the top URL is the maximum of ``(count, reversed url order)``.
+    before the per-day step; the top URL is the minimum of ``(-count, url)``: the most fetched,
+    ties going to the smallest URL.
     """
     per_url = pages.groupBy("extraction_date", "kind", "url").agg(F.count(F.lit(1)).alias("n"))
     return per_url.groupBy("extraction_date", "kind").agg(
@@ -101,3 +102,20 @@ def fetch_redundancy(pages: DataFrame) -> DataFrame:
         F.col("_top.url").alias("top_url"),
         (-F.col("_top.neg_n")).alias("top_fetches"),
     )
+
+
+def crawl_window(pages: DataFrame) -> DataFrame:
+    """How long each day's crawl of each page kind took: first and last fetch, the minutes between
+    them, the fetch rate over that window, and how many fetches ran after the day had ended."""
+    window = (F.unix_micros(F.col("last_fetch")) - F.unix_micros(F.col("first_fetch"))) / F.lit(60_000_000)
+    return pages.groupBy("extraction_date", "kind").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        F.count(F.when(is_late("fetched_at", "extraction_date"), 1)).alias("late_fetches"),
+    ).select(
+        "extraction_date", "kind", "fetches", "first_fetch", "last_fetch",
+        window.cast("double").alias("window_minutes"),
+        F.when(window > 0, F.col("fetches") / window).cast("double").alias("fetches_per_minute"),
+        "late_fetches",
+    )

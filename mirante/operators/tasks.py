@@ -52,3 +52,33 @@ def resume_points(attempts: DataFrame, chain: list[tuple[str, str]] = DAILY_CHAI
         F.min(F.struct("pos", "dag_id", "task_id", F.coalesce("attempts", F.lit(0)).alias("n"))).alias("_f"))
     return first.select("run_date", F.col("_f.dag_id").alias("dag_id"), F.col("_f.task_id").alias("task_id"),
                         F.col("_f.n").cast("bigint").alias("attempts"))
+
+
+# Daily start of each job, in minutes after midnight UTC of the day after its run date, in run order.
+DAG_SCHEDULE = [("daily_extract", 0), ("bronze_upload", 15), ("silver_load", 30), ("gold_publish", 45)]
+
+
+def schedule_overruns(attempts: DataFrame) -> DataFrame:
+    """Per run date and job: when its attempts started and ended, and whether they ran past the
+    scheduled start of the next job of the chain (the next day's extraction for the last job).
+
+    Attempts that never started (no ``started_at``) are left out of the times.
+    """
+    starts = dict(DAG_SCHEDULE)
+    following = {d: (DAG_SCHEDULE[i + 1][1] if i + 1 < len(DAG_SCHEDULE) else 24 * 60 + DAG_SCHEDULE[0][1])
+                 for i, (d, _) in enumerate(DAG_SCHEDULE)}
+    minute = F.lit(60_000_000)
+    day_start = (F.unix_date("run_date").cast("bigint") + 1) * F.lit(86_400_000_000)
+    scheduled = F.coalesce(*[F.when(F.col("dag_id") == d, F.lit(m)) for d, m in starts.items()])
+    deadline = F.coalesce(*[F.when(F.col("dag_id") == d, F.lit(m)) for d, m in following.items()])
+    runs = attempts.where(F.col("started_at").isNotNull()).groupBy("run_date", "dag_id").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.min("started_at").alias("first_start"),
+        F.max("ended_at").alias("last_end"),
+    )
+    return runs.select(
+        "run_date", "dag_id", "attempts", "first_start", "last_end",
+        ((F.unix_micros("last_end") - F.unix_micros("first_start")) / minute).cast("double").alias("minutes"),
+        ((F.unix_micros("first_start") - day_start) / minute - scheduled).cast("double").alias("start_delay_minutes"),
+        ((F.unix_micros("last_end") - day_start) / minute > deadline).alias("overran"),
+    )

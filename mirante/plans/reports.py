@@ -245,6 +245,11 @@ def fetch_redundancy(spark, tables_dir):
     return C.fetch_redundancy(read_captures(spark, tables_dir))
 
 
+def crawl_window(spark, tables_dir):
+    """How long each day's crawl of each page kind took, and its late fetches."""
+    return C.crawl_window(read_captures(spark, tables_dir))
+
+
 def approx_distinct_videos(spark, tables_dir):
     """Approximate distinct videos fetched per day."""
     return K.approx_distinct_videos(read_captures(spark, tables_dir))
@@ -257,6 +262,11 @@ def failed_tasks(spark, tables_dir):
     return T.failed_tasks(read_table(spark, tables_dir, "task_attempts"))
 
 
+def schedule_overruns(spark, tables_dir):
+    """Per run date and job: how long its attempts ran and whether they overran the next job's slot."""
+    return T.schedule_overruns(read_table(spark, tables_dir, "task_attempts"))
+
+
 def resume_points(spark, tables_dir):
     """Per run date, the first task of the daily chain that has not succeeded."""
     return T.resume_points(read_table(spark, tables_dir, "task_attempts"))

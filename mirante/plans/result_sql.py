@@ -377,7 +377,34 @@ FROM cols
 
 PAGE_ARCHIVE_SQL = "SELECT capture_id, kind, url, html, status, error, extraction_date, fetched_at FROM page_captures"
 
+CRAWL_WINDOW_SQL = """
+SELECT extraction_date, kind, count(*) AS fetches, min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch,
+       (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 60000000.0 AS window_minutes,
+       CASE WHEN max(fetched_at) > min(fetched_at)
+            THEN count(*) / ((epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 60000000.0) END
+         AS fetches_per_minute,
+       count(*) FILTER (WHERE fetched_at >= CAST(extraction_date + INTERVAL 1 DAY AS TIMESTAMP) AT TIME ZONE 'UTC')
+         AS late_fetches
+FROM page_captures GROUP BY ALL
+"""
+
+SCHEDULE_OVERRUNS_SQL = """
+WITH slots(dag_id, start_min, deadline_min) AS (VALUES
+  ('daily_extract', 0, 15), ('bronze_upload', 15, 30), ('silver_load', 30, 45), ('gold_publish', 45, 1440)),
+runs AS (SELECT run_date, dag_id, count(*) AS attempts, min(started_at) AS first_start, max(ended_at) AS last_end
+         FROM task_attempts WHERE started_at IS NOT NULL GROUP BY ALL)
+SELECT r.run_date, r.dag_id, r.attempts, r.first_start, r.last_end,
+       (epoch_us(r.last_end) - epoch_us(r.first_start)) / 60000000.0 AS minutes,
+       (epoch_us(r.first_start) - epoch_us(CAST(r.run_date + INTERVAL 1 DAY AS TIMESTAMP))) / 60000000.0
+         - s.start_min AS start_delay_minutes,
+       (epoch_us(r.last_end) - epoch_us(CAST(r.run_date + INTERVAL 1 DAY AS TIMESTAMP))) / 60000000.0
+         > s.deadline_min AS overran
+FROM runs r JOIN slots s USING (dag_id)
+"""
+
 ORACLES: dict[str, str] = {
+    "crawl_window": CRAWL_WINDOW_SQL,
+    "schedule_overruns": SCHEDULE_OVERRUNS_SQL,
     "conform_videos": CONFORM_VIDEOS_SQL,
     "conform_channels": CONFORM_CHANNELS_SQL,
     "gold_videos": GOLD_VIDEOS_SQL,

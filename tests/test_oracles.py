@@ -43,6 +43,8 @@ JOBS = {
     "landing_quarantine": layers.landing_quarantine,
     "silver_bootstrap": layers.silver_bootstrap,
     "page_archive": layers.page_archive,
+    "crawl_window": reports.crawl_window,
+    "schedule_overruns": reports.schedule_overruns,
 }
 
 

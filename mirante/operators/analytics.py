@@ -295,10 +295,23 @@ def channel_state(rows: DataFrame, columns: list[str]) -> DataFrame:
                          F.col("_last.extraction_date").alias("extraction_date")).select(*columns)
 
 
-def channel_scd2(gold_channels: DataFrame) -> DataFrame:
-    attrs = ["channel_name", "icon", "banner", "channel_location"]
-    pairs = gold_channels.where(F.col("channel_id").isNotNull()).select(
-        "channel_id", "extraction_date", *attrs).distinct()
+SCD2_ATTRIBUTES = ["channel_name", "icon", "banner", "channel_location"]
+
+
+def scd2_pairs(gold_channels: DataFrame) -> DataFrame:
+    """Distinct ``(channel_id, extraction_date, attributes)`` of channels with an id."""
+    return gold_channels.where(F.col("channel_id").isNotNull()).select(
+        "channel_id", "extraction_date", *SCD2_ATTRIBUTES).distinct()
+
+
+def scd2_periods(pairs: DataFrame) -> DataFrame:
+    """Type-2 periods from ``(channel_id, extraction_date, attributes)`` pairs.
+
+    Pairs are ordered by date and then by attribute values (NULL first); consecutive pairs with
+    equal attributes (NULL equal to NULL) form one period, which is valid from its first date to
+    the next period's first date. The window per channel holds its distinct pairs only.
+    """
+    attrs = SCD2_ATTRIBUTES
     w = Window.partitionBy("channel_id").orderBy("extraction_date", *attrs)
     changed = F.lit(False)
     for a in attrs:
@@ -314,6 +327,27 @@ def channel_scd2(gold_channels: DataFrame) -> DataFrame:
         "channel_id", *attrs, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
+def channel_scd2(gold_channels: DataFrame) -> DataFrame:
+    return scd2_periods(scd2_pairs(gold_channels))
+
+
+def merge_scd2(periods: DataFrame, later_rows: DataFrame) -> DataFrame:
+    """Merge gold channel rows of later dates into a type-2 table.
+
+    Each stored period stands for its first pair, which keeps the sequence of attribute changes,
+    so rebuilding the periods of the touched channels from those starts plus the new pairs closes
+    an open period and opens a new one exactly where the attributes change; a change-free update
+    only extends the open period. Every date of ``later_rows`` must come after the stored dates of
+    its channel. Channels without new rows keep their periods unchanged.
+    """
+    new_pairs = scd2_pairs(later_rows)
+    touched = new_pairs.select("channel_id").distinct()
+    kept = periods.join(touched, "channel_id", "left_anti")
+    starts = periods.join(touched, "channel_id", "left_semi").select(
+        "channel_id", F.col("valid_from").alias("extraction_date"), *SCD2_ATTRIBUTES)
+    return kept.unionByName(scd2_periods(starts.unionByName(new_pairs)))
+
+
 def null_profile(gold: DataFrame, table_name: str) -> DataFrame:
     """Per day and column: gold rows and how many lack a value. One aggregation per day with a
     count per column, unpivoted afterwards."""

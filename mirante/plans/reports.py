@@ -21,7 +21,7 @@ from ..operators import similarity as S
 from ..operators import sketches as K
 from ..operators import state as ST
 from ..operators import tasks as T
-from ..schemas import CHANNELS, VIDEOS, column_names
+from ..schemas import CHANNELS, SCD2_SCHEMA, VIDEOS, column_names
 from ..session import run_dir
 from ..sources import store
 from ..sources.tables import read_captures, read_table
@@ -165,9 +165,25 @@ def channel_daily_growth(spark, tables_dir):
     return A.channel_daily_growth(_channels(spark, tables_dir))
 
 
-def channel_scd2(spark, tables_dir):
-    """Type-2 history of channel names, icons, banners and locations."""
-    return A.channel_scd2(_channels(spark, tables_dir))
+def channel_scd2(spark, tables_dir, batches: int = 2):
+    """Type-2 history of channel names, icons, banners and locations, maintained by merge: gold is
+    split into ``batches`` consecutive date ranges and each is merged into the stored table, closing
+    open periods whose attributes change."""
+    rows = _channels(spark, tables_dir).where(F.col("channel_id").isNotNull())
+    bounds = rows.agg(F.min("extraction_date"), F.max("extraction_date")).first()
+    if bounds[0] is None:
+        return A.channel_scd2(rows)
+    span = (bounds[1] - bounds[0]).days + 1
+    table = None
+    for i in range(batches):
+        lo = bounds[0] + dt.timedelta(days=span * i // batches)
+        hi = bounds[0] + dt.timedelta(days=span * (i + 1) // batches)
+        batch = rows.where((F.col("extraction_date") >= lo) & (F.col("extraction_date") < hi))
+        merged = A.channel_scd2(batch) if table is None else A.merge_scd2(table, batch)
+        path = f"{run_dir(spark, 'channel-scd2')}/periods"
+        store.overwrite(merged, path)
+        table = store.read_or_empty(spark, path, SCD2_SCHEMA)
+    return table
 
 
 def channel_latest(spark, tables_dir):

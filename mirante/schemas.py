@@ -115,3 +115,9 @@ def with_url(schema: StructType) -> StructType:
 QUARANTINE = _struct(
     ("table_name", S), ("day", D), ("extraction_date", S), ("column_name", S), ("raw_value", S),
 )
+
+# Type-2 history of channel attributes: one row per period with unchanged attributes.
+SCD2_SCHEMA = _struct(
+    ("channel_id", S), ("channel_name", S), ("icon", S), ("banner", S), ("channel_location", S),
+    ("valid_from", D), ("valid_to", D), ("is_current", B),
+)

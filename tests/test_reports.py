@@ -7,6 +7,7 @@ import math
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from mirante.plans import extraction, reports
@@ -327,3 +328,26 @@ def test_near_duplicates_on_built_titles(spark):
     assert {p for p, s in exact.items() if s >= 0.8} <= got.keys()
     assert all(exact[p] >= 0.7 and math.isclose(s, exact[p]) for p, s in got.items())
     assert ("a0000000001", "a0000000003") in got and ("e0000000001", "e0000000002") in got
+
+
+def test_scd2_merge_equals_rebuild(spark):
+    from mirante.operators.analytics import channel_scd2, merge_scd2
+    from mirante.schemas import CHANNELS
+
+    d = [dt.date(2025, 5, i) for i in range(1, 7)]
+    # Made-up channel snapshots: a change, a change back, NULL attributes, a second channel.
+    rows = [("c1", "A", None, None, None, None, None, None, None, "BR", d[0]),
+            ("c1", "A", None, None, None, 5, None, None, None, "BR", d[1]),
+            ("c1", "B", None, None, None, None, None, None, None, "BR", d[2]),
+            ("c1", "A", None, None, None, None, None, None, None, "BR", d[3]),
+            ("c1", "A", None, None, None, None, None, None, None, "BR", d[4]),
+            ("c1", "A", None, None, None, None, None, None, None, None, d[4]),
+            ("c2", None, None, None, None, None, None, None, None, None, d[0]),
+            ("c2", None, None, None, None, None, None, None, None, None, d[5]),
+            ("c3", "X", None, None, None, None, None, None, None, None, d[5])]
+    gold = spark.createDataFrame([r[:1] + r[1:2] + r[2:4] + r[4:7] + (None,) + r[9:] for r in rows], CHANNELS)
+    full = channel_scd2(gold)
+    for cut in d[1:]:
+        merged = merge_scd2(channel_scd2(gold.where(F.col("extraction_date") < cut)),
+                            gold.where(F.col("extraction_date") >= cut))
+        assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)

@@ -10,15 +10,17 @@ re-running a batch, or receiving a row twice, changes nothing:
   channel_id (a later extraction_date replaces, an earlier one never does);
 * ``trending_counts``: per extraction_date, distinct watch and about URLs fetched on time (before
   01:00 UTC the day after) with a body, and the number of late captures; state tables hold the
-  on-time URLs (with whether a body was received) and the late capture ids, and each batch
-  rewrites the counts of the days it touched.
+  on-time URLs (with whether a body was received) and the late capture ids, and a day's counts are
+  emitted once the stream's event time has passed its close.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from ..functions.conform import conform
 from ..operators.captures import is_late
@@ -84,13 +86,24 @@ def channel_latest_stream(spark: SparkSession, source: str, state_dir: str, chec
 
 SEEN = StructType([PAGES["kind"], PAGES["url"], StructField("body", BooleanType(), True), PAGES["extraction_date"]])
 LATE = StructType([PAGES["capture_id"], PAGES["extraction_date"]])
+COUNTS = StructType([StructField(c, LongType(), True) for c in ("video_urls", "channel_urls", "dropped")]
+                    + [PAGES["extraction_date"]])
+
+
+PROGRESS = StructType([StructField("batch_id", LongType(), True), PAGES["fetched_at"]])
 
 
 def trending_counts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
                            files_per_batch: int = 1, once: bool = True, files: str | None = None) -> None:
-    """Per-day counts of on-time watch and about pages, late captures counted as dropped."""
+    """Per-day counts of on-time watch and about pages, late captures counted as dropped.
+
+    A day is emitted once the stream's event time (the latest ``fetched_at`` seen) has passed
+    01:00 UTC of the following day; until then its captures are only kept in the state tables. A
+    closed day is rewritten if more of its captures arrive later, so its counts stay complete.
+    """
     pages = read_stream(spark, source, PAGES, files_per_batch, files).where(F.col("kind").isin("video", "channel"))
-    seen_dir, late_dir, counts_dir = f"{out_dir}/seen", f"{out_dir}/late", f"{out_dir}/counts"
+    seen_dir, late_dir = f"{out_dir}/seen", f"{out_dir}/late"
+    progress_dir, counts_dir = f"{out_dir}/progress", f"{out_dir}/counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("_late", is_late("fetched_at", "extraction_date", GRACE_HOURS)).persist()
@@ -104,14 +117,31 @@ def trending_counts_stream(spark: SparkSession, source: str, out_dir: str, check
             late = late.join(_in_dates(spark, late_dir, LATE, late).select("capture_id"), "capture_id", "left_anti")
         store.append(seen, seen_dir, "extraction_date")
         store.append(late, late_dir, "extraction_date")
-        days = [r[0] for r in batch.select("extraction_date").distinct().collect()]
+        touched, newest = batch.agg(F.collect_set("extraction_date"), F.max("fetched_at")).first()
         batch.unpersist()
-        if days:
-            store.replace_partitions(_day_counts(spark, seen_dir, late_dir, days), counts_dir, "extraction_date")
+        if newest is not None:
+            spark.createDataFrame([(batch_id, newest)], PROGRESS).write.mode("append").parquet(progress_dir)
+        watermark = store.read_or_empty(spark, progress_dir, PROGRESS).agg(
+            F.max(F.unix_micros("fetched_at"))).first()[0]
+        if watermark is None:
+            return
+        emitted = {r[0] for r in store.read_or_empty(spark, counts_dir, COUNTS).select("extraction_date").distinct()
+                   .collect()}
+        known = {r[0] for r in store.read_or_empty(spark, seen_dir, SEEN).select("extraction_date")
+                 .unionByName(store.read_or_empty(spark, late_dir, LATE).select("extraction_date")).distinct().collect()}
+        closed = [d for d in known if _close_micros(d) <= watermark and (d in touched or d not in emitted)]
+        if closed:
+            store.replace_partitions(_day_counts(spark, seen_dir, late_dir, closed), counts_dir, "extraction_date")
 
     _run(pages.writeStream.foreachBatch(write_batch), checkpoint_dir, once)
 
 
+def _close_micros(day: dt.date) -> int:
+    """When a day's grace ends, in microseconds since the epoch: GRACE_HOURS after the midnight
+    (UTC) that ends it."""
+    return ((day - dt.date(1970, 1, 1)).days + 1) * 86_400_000_000 + GRACE_HOURS * 3_600_000_000
+
+
 def _day_counts(spark: SparkSession, seen_dir: str, late_dir: str, days: list) -> DataFrame:
     seen = store.read_layer(spark, seen_dir, SEEN).where(F.col("extraction_date").isin(days))
     late = store.read_layer(spark, late_dir, LATE).where(F.col("extraction_date").isin(days))

@@ -78,3 +78,31 @@ def test_trending_counts_stream_matches_brute_force(spark, tmp_path):
     got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)
            for r in spark.read.parquet(f"{out}/counts").collect()}
     assert got == {d: (len(v["video"]), len(v["channel"]), v["dropped"]) for d, v in want.items()}
+
+
+def test_trending_counts_wait_for_the_close(spark, tmp_path):
+    day = dt.date(2025, 5, 1)
+    source, out, ckpt = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = spark.read.parquet(f"{tables_dir('sf0.01')}/page_captures.parquet").schema
+
+    def deliver(name, rows):
+        staging = tmp_path / f"staging-{name}"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(staging))
+        for part in os.listdir(staging):
+            if part.endswith(".parquet"):
+                shutil.copy(staging / part, source / f"{name}-{part}")
+
+    def at(hours):
+        return dt.datetime.combine(day, dt.time()) + dt.timedelta(hours=hours)
+
+    os.makedirs(source)
+    deliver("a", [(1, "video", "u1", "<p/>", 200, None, day, at(10)),
+                  (2, "video", "u2", None, None, "ReadTimeout", day, at(24.5))])
+    jobs.trending_counts_stream(spark, str(source), out, ckpt, files_per_batch=100)
+    assert not os.path.exists(f"{out}/counts") or spark.read.parquet(f"{out}/counts").count() == 0
+    deliver("b", [(3, "channel", "u3", "<p/>", 200, None, day, at(25.5)),
+                  (4, "video", "u4", "<p/>", 200, None, day + dt.timedelta(days=1), at(26))])
+    jobs.trending_counts_stream(spark, str(source), out, ckpt, files_per_batch=100)
+    got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)
+           for r in spark.read.parquet(f"{out}/counts").collect()}
+    assert got == {day: (1, 0, 1)}

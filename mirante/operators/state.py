@@ -1,8 +1,10 @@
 """Current-state tables kept by merging new days into them.
 
-A state table is Parquet partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. An upsert
-computes the new state of the keys it touches, stages it in a run folder, and replaces only the
-touched buckets (dynamic partition overwrite), so unchanged buckets are never rewritten.
+The latest-row table is merge-on-read: Parquet partitioned by ``_bucket = pmod(xxhash64(key),
+buckets)`` holding versions of rows. An upsert appends only rows newer than the stored version of
+their key, so unchanged keys are never rewritten and applying the same update twice appends
+nothing; reading takes the latest version per key (one aggregation with a map-side step).
+:func:`compact_latest` rewrites the table with one version per key when versions pile up.
 """
 
 from __future__ import annotations
@@ -34,21 +36,33 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, state_dir: str, cols:
                   buckets: int = STATE_BUCKETS) -> None:
     """Merge ``updates`` into the latest-row-per-key table at ``state_dir``.
 
-    A later ``order`` replaces the stored row; an earlier one never does, so merging days in any
-    order gives the same result.
+    A later ``order`` replaces the stored row; an equal or earlier one never does, so merging days
+    in any order gives the same ``order`` per key. Only the new versions are written.
     """
-    incoming = latest_rows(updates.select(*cols), cols, key, order).withColumn("_bucket", bucket_of(key, buckets))
-    touched = [r[0] for r in incoming.select("_bucket").distinct().collect()]
-    if not touched:
-        return
+    incoming = latest_rows(updates.select(*cols), cols, key, order)
     if store.path_exists(spark, state_dir):
-        current = spark.read.parquet(state_dir).where(F.col("_bucket").isin(touched))
-        merged = latest_rows(current.select(*cols).unionByName(incoming.select(*cols)), cols, key, order)
-    else:
-        merged = incoming.select(*cols)
-    staged = f"{run_dir(spark, 'state-stage')}/state"
-    store.overwrite(merged.withColumn("_bucket", bucket_of(key, buckets)), staged)
-    store.replace_partitions(spark.read.parquet(staged), state_dir, "_bucket")
+        stored = (read_latest(spark, state_dir, cols, key, order)
+                  .join(incoming.select(key), key, "left_semi")
+                  .select(key, F.col(order).alias("_stored")))
+        incoming = incoming.join(stored, key, "left").where(
+            F.col("_stored").isNull() | (F.col(order) > F.col("_stored"))).drop("_stored")
+    store.append(incoming.withColumn("_bucket", bucket_of(key, buckets)), state_dir, "_bucket")
+
+
+def read_latest(spark: SparkSession, state_dir: str, cols: list[str], key: str = "channel_id",
+                order: str = "extraction_date", schema: StructType | None = None) -> DataFrame:
+    """The current rows of a latest-row table: the newest stored version of each key."""
+    versions = (store.read_or_empty(spark, state_dir, schema) if schema is not None
+                else spark.read.parquet(state_dir))
+    return latest_rows(versions.select(*cols), cols, key, order)
+
+
+def compact_latest(spark: SparkSession, state_dir: str, out_dir: str, cols: list[str],
+                   key: str = "channel_id", order: str = "extraction_date",
+                   buckets: int = STATE_BUCKETS) -> None:
+    """Write the table's current rows, one version per key, to ``out_dir``."""
+    current = read_latest(spark, state_dir, cols, key, order)
+    store.overwrite(current.withColumn("_bucket", bucket_of(key, buckets)), out_dir, "_bucket")
 
 
 def video_day_state(rows: DataFrame) -> DataFrame:

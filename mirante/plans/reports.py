@@ -188,12 +188,12 @@ def channel_scd2(spark, tables_dir, batches: int = 2):
 
 def channel_latest(spark, tables_dir):
     """Current state of each channel, kept as an upsert target keyed by channel_id: the history's
-    latest rows first, then the landed days upserted into it."""
+    latest rows first, then the landed days upserted into it (only newer rows are written)."""
     cols = column_names(CHANNELS)
     state_dir = f"{run_dir(spark, 'channel-latest')}/state"
     ST.upsert_latest(spark, history(spark, tables_dir, "channels"), state_dir, cols)
     ST.upsert_latest(spark, conform(landed(spark, tables_dir, "channels"), CHANNELS), state_dir, cols)
-    return store.read_or_empty(spark, state_dir, ST.state_schema(CHANNELS)).select(*cols)
+    return ST.read_latest(spark, state_dir, cols, schema=ST.state_schema(CHANNELS))
 
 
 def channel_segments(spark, tables_dir):

@@ -5,10 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..schemas import CHANNELS, PAGES, VIDEOS, column_names
 from ..session import run_dir
+from ..operators.state import read_latest, state_schema
 from ..sources.store import read_or_empty
 from ..streaming import jobs
 
@@ -29,8 +30,7 @@ def stream_channel_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "stream-channel-latest")
     jobs.channel_latest_stream(spark, tables_dir, f"{folder}/state", f"{folder}/checkpoint",
                                files="channel_landing.parquet")
-    layout = StructType(CHANNELS.fields + [StructField("_bucket", IntegerType(), True)])
-    return read_or_empty(spark, f"{folder}/state", layout).select(*column_names(CHANNELS))
+    return read_latest(spark, f"{folder}/state", column_names(CHANNELS), schema=state_schema(CHANNELS))
 
 
 def stream_trending_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

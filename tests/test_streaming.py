@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mirante.functions.conform import conform
 from mirante.operators.records import parse_videos
 from mirante.schemas import CHANNELS
+from mirante.operators.state import read_latest, upsert_latest
 from mirante.streaming import jobs
 
 from .conftest import tables_dir
@@ -53,7 +54,7 @@ def test_channel_latest_stream_keeps_latest_date(spark, tmp_path):
     jobs.channel_latest_stream(spark, str(source), state, ckpt)
     conformed = conform(landed, CHANNELS).where(F.col("channel_id").isNotNull() & F.col("extraction_date").isNotNull())
     latest = {r.channel_id: r[1] for r in conformed.groupBy("channel_id").agg(F.max("extraction_date")).collect()}
-    got = spark.read.parquet(state).drop("_bucket")
+    got = read_latest(spark, state, list(CHANNELS.fieldNames()))
     assert {r.channel_id: r.extraction_date for r in got.collect()} == latest
     assert got.select(*conformed.columns).exceptAll(conformed).count() == 0
 
@@ -106,3 +107,18 @@ def test_trending_counts_wait_for_the_close(spark, tmp_path):
     got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)
            for r in spark.read.parquet(f"{out}/counts").collect()}
     assert got == {day: (1, 0, 1)}
+
+
+def test_upsert_writes_only_newer_versions(spark, tmp_path):
+    cols = ["channel_id", "name", "extraction_date"]
+    state = str(tmp_path / "state")
+    d1, d2 = dt.date(2025, 5, 1), dt.date(2025, 5, 2)
+    first = spark.createDataFrame([("a", "A1", d1), ("b", "B1", d1)], "channel_id string, name string, extraction_date date")
+    upsert_latest(spark, first, state, cols)
+    upsert_latest(spark, first, state, cols)
+    assert spark.read.parquet(state).count() == 2
+    later = spark.createDataFrame([("a", "A2", d2), ("b", "B0", dt.date(2025, 4, 30))],
+                                  "channel_id string, name string, extraction_date date")
+    upsert_latest(spark, later, state, cols)
+    assert spark.read.parquet(state).count() == 3
+    assert sorted(map(tuple, read_latest(spark, state, cols).collect())) == [("a", "A2", d2), ("b", "B1", d1)]

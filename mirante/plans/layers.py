@@ -101,6 +101,7 @@ def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: st
     Returns per ``(table_name, day)`` the rows landed and the number of data columns.
     """
     reports = []
+    report_missing_days(files)
     for table, rows in files.items():
         if rows is None:
             log.warning("no %s file to land; skipped", table)
@@ -124,6 +125,16 @@ def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: st
     return out
 
 
+def report_missing_days(files: dict[str, DataFrame | None]) -> dict[str, list[dt.date]]:
+    """Landing days that one table has and another lacks, logged per table (days are few)."""
+    days = {t: {r[0] for r in rows.select("day").distinct().collect()} for t, rows in files.items() if rows is not None}
+    every = set().union(*days.values()) if days else set()
+    missing = {t: sorted(every - d) for t, d in days.items() if every - d}
+    for table, gone in missing.items():
+        log.warning("no %s file for %s; skipped for that table", table, ", ".join(map(str, gone)))
+    return missing
+
+
 def bronze_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every day of both landing tables into bronze and report what each day holds."""
     bronze_dir = f"{run_dir(spark, 'bronze')}/bronze"
@@ -288,10 +299,30 @@ def gold_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame
 # --- page archive ----------------------------------------------------------------------------
 
 def archive_pages(pages: DataFrame, archive_dir: str, days: list[dt.date] | None = None) -> None:
-    """Store captures partitioned by day and kind; rewriting a day replaces only that day."""
-    (pages.select(*PAGES.fieldNames()).hint("rebalance", "extraction_date", "kind").write.mode("overwrite")
+    """Store captures partitioned by day and kind; rewriting a day replaces all of that day's pages
+    and nothing else.
+
+    ``days`` are the days being rewritten (default: the days of ``pages``). Spark replaces the
+    (day, kind) partitions that receive rows; a kind a rewritten day no longer has is replaced by
+    an empty partition. The rows are persisted while written, and only the partition values of the
+    rewritten days are read from the archive.
+    """
+    spark = pages.sparkSession
+    rows = pages.select(*PAGES.fieldNames()).persist()
+    written = {(r[0], r[1]) for r in rows.select("extraction_date", "kind").distinct().collect()}
+    days = set(days) if days is not None else {d for d, _ in written}
+    stale = set()
+    if days and store.path_exists(spark, archive_dir):
+        old = (spark.read.schema(PAGES).parquet(archive_dir).where(F.col("extraction_date").isin(list(days)))
+               .select("extraction_date", "kind").distinct().collect())
+        stale = {(r[0], r[1]) for r in old} - written
+    (rows.hint("rebalance", "extraction_date", "kind").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("extraction_date", "kind").parquet(archive_dir))
+    empty = rows.limit(0).drop("extraction_date", "kind")
+    for day, kind in sorted(stale):
+        empty.write.mode("overwrite").parquet(f"{archive_dir}/extraction_date={day.isoformat()}/kind={kind}")
+    rows.unpersist()
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 distinct union with tier flags, CSV round-trips, bootstrap never overwrites, one-day refresh equals
 a full rebuild."""
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +156,30 @@ def test_bronze_keeps_values_and_replaces_day(spark, tmp_path):
     stored = spark.read.parquet(f"{bronze}/videos").schema
     assert {f.name: f.dataType.simpleString() for f in stored.fields} == {
         **{c: "string" for c in column_names(TABLES["videos"])}, "day": "date"}
+
+
+def test_missing_day_is_reported(spark):
+    v = spark.createDataFrame([(D1,) + (None,) * 10 + ("2025-05-01",), (D2,) + (None,) * 10 + ("2025-05-02",)],
+                              bronze_schema("videos"))
+    c = spark.createDataFrame([(D1,) + (None,) * 9 + ("2025-05-01",)], bronze_schema("channels"))
+    assert jobs.report_missing_days({"videos": v, "channels": c}) == {"channels": [D2]}
+
+
+def test_page_archive_rewrites_one_day_and_prunes(spark, tmp_path):
+    from mirante.schemas import PAGES
+    from .conftest import tables_dir
+
+    pages = spark.read.parquet(f"{tables_dir('sf0.01')}/page_captures.parquet").select(*PAGES.fieldNames())
+    archive = str(tmp_path / "pages")
+    assert jobs.read_archive(spark, archive).count() == 0
+    jobs.archive_pages(pages, archive)
+    day = pages.agg(F.min("extraction_date")).first()[0]
+    jobs.archive_pages(pages.where(F.col("extraction_date") == day).limit(1), archive)
+    back = jobs.read_archive(spark, archive)
+    assert back.where(F.col("extraction_date") == day).count() == 1
+    assert back.where(F.col("extraction_date") != day).exceptAll(pages.where(F.col("extraction_date") != day)).count() == 0
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        back.where((F.col("extraction_date") == day) & (F.col("kind") == "video")).explain("formatted")
+    filters = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "extraction_date" in filters[0] and "kind" in filters[0]

@@ -64,10 +64,14 @@ def rows_to_append(batch: DataFrame, stored: DataFrame, schema: StructType) -> D
         batch.groupBy("day", *cols).agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*cols).agg(F.max("n").alias("need"), F.lit(0).cast("bigint").alias("have"))
     )
-    dates = batch.select("extraction_date").distinct()
+    # Stored rows of the batch's dates only: a broadcast semi-join on the partition column lets
+    # Spark prune the other dates' files (dates are bounded by the calendar); rows without a date
+    # sit in their own partition and are read by a static filter.
+    dates = batch.select("extraction_date").where(F.col("extraction_date").isNotNull()).distinct()
+    same_days = stored.select(*cols).join(F.broadcast(dates), "extraction_date", "left_semi")
+    undated = stored.select(*cols).where(F.col("extraction_date").isNull())
     have = (
-        stored.select(*cols)
-        .join(dates, stored["extraction_date"].eqNullSafe(dates["extraction_date"]), "left_semi")
+        same_days.unionByName(undated)
         .groupBy(*cols).agg(F.lit(0).cast("bigint").alias("need"), F.count(F.lit(1)).alias("have"))
     )
     missing = (

@@ -164,10 +164,16 @@ def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, t
     schema = TABLES[table]
     path = f"{silver_dir}/{table}"
     store.create_if_absent(spark, path, schema, "extraction_date")
-    stored = store.read_layer(spark, path, schema)
-    new_rows = layers.rows_to_append(layers.conformed_batch(batch, table), stored, schema)
+    conformed = layers.conformed_batch(batch, table).persist()
+    # The batch's dates (bounded by the calendar) prune silver to the partitions a row can match.
+    days = [r[0] for r in conformed.select("extraction_date").distinct().collect()]
+    dated = [d for d in days if d is not None]
+    stored = store.read_layer(spark, path, schema).where(
+        F.col("extraction_date").isin(dated) | F.col("extraction_date").isNull())
+    new_rows = layers.rows_to_append(conformed, stored, schema)
     staged = f"{run_dir(spark, 'silver-stage')}/{table}"
     store.overwrite(new_rows, staged)
+    conformed.unpersist()
     store.append(store.read_layer(spark, staged, schema), path, "extraction_date")
 
 
@@ -220,9 +226,12 @@ def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         cols = column_names(schema)
         batch = layers.conformed_batch(landed(spark, tables_dir, table), table)
         per_day = batch.groupBy("day", *cols).agg(F.count(F.lit(1)).alias("b"))
-        # A row includes its extraction_date, so only history of the landed dates can match.
-        dates = batch.select("extraction_date").distinct()
-        stored = (history(spark, tables_dir, table).join(F.broadcast(dates), "extraction_date", "left_semi")
+        # A row includes its extraction_date, so only history of the landed dates can match; the
+        # dates (bounded by the calendar) prune a partitioned history to those partitions.
+        days = [r[0] for r in batch.select("extraction_date").distinct().collect()]
+        stored = (history(spark, tables_dir, table)
+                  .where(F.col("extraction_date").isin([d for d in days if d is not None])
+                         | F.col("extraction_date").isNull())
                   .groupBy(*cols).agg(F.count(F.lit(1)).alias("h")))
         joined = per_day.join(stored, [per_day[c].eqNullSafe(stored[c]) for c in cols], "left")
         parts.append(

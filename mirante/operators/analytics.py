@@ -196,42 +196,6 @@ def first_trending(gold_videos: DataFrame) -> DataFrame:
              F.datediff("first_seen", "publish_date").cast("int").alias("lag_days"), "channel_id")
 
 
-def video_state(gold_videos: DataFrame) -> DataFrame:
-    """Current state per video from its daily rows (see :func:`merge_video_state`)."""
-    daily = with_video_id(gold_videos).groupBy("video_id", "extraction_date").agg(
-        F.max("views").alias("views"),
-        F.max(F.struct("title", "channel_id")).alias("_pick"),
-    )
-    return daily_to_state(daily)
-
-
-def daily_to_state(daily: DataFrame) -> DataFrame:
-    return daily.groupBy("video_id").agg(
-        F.min("extraction_date").alias("first_seen"),
-        F.max("extraction_date").alias("last_seen"),
-        F.count(F.lit(1)).alias("days_seen"),
-        F.max(F.struct("extraction_date", "views", "_pick")).alias("_last"),
-    ).select("video_id", "first_seen", "last_seen", "days_seen",
-             F.col("_last.views").alias("views"), F.col("_last._pick.title").alias("title"),
-             F.col("_last._pick.channel_id").alias("channel_id"))
-
-
-def merge_video_state(state: DataFrame, new_days: DataFrame) -> DataFrame:
-    """Merge the states of days not yet merged into the current state, per video.
-
-    Both sides are state rows; the later ``last_seen`` supplies views, title and channel_id.
-    """
-    cols = ["video_id", "first_seen", "last_seen", "days_seen", "views", "title", "channel_id"]
-    both = state.select(*cols).unionByName(new_days.select(*cols))
-    return both.groupBy("video_id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("days_seen").alias("days_seen"),
-        F.max(F.struct("last_seen", "views", "title", "channel_id")).alias("_last"),
-    ).select("video_id", "first_seen", "last_seen", "days_seen", "_last.views", "_last.title",
-             "_last.channel_id")
-
-
 # --- channels --------------------------------------------------------------------------------
 
 def channel_day_subscriptions(gold_channels: DataFrame) -> DataFrame:

@@ -24,12 +24,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable, in the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; nothing else writes there."""
     return f"{shared_dir(spark)}/mirante-runs/{job}-{uuid.uuid4().hex[:12]}"

@@ -55,3 +55,18 @@ def test_object_store_settings():
     assert s["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert s["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert object_store.layer_uri("lake", "gold", "videos") == "s3a://lake/gold/videos"
+
+
+def test_configure_adds_settings_to_a_builder():
+    class Recorder:
+        def __init__(self):
+            self.settings = {}
+
+        def config(self, key, value):
+            self.settings[key] = value
+            return self
+
+    # Keys made up for the test.
+    builder = object_store.configure(Recorder(), "https://store.example:9000", "made-up-key", "made-up-secret")
+    assert builder.settings["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "true"
+    assert builder.settings["spark.hadoop.fs.s3a.access.key"] == "made-up-key"

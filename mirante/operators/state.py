@@ -11,7 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from ..session import run_dir
 from ..sources import store
@@ -66,17 +74,24 @@ def compact_latest(spark: SparkSession, state_dir: str, out_dir: str, cols: list
 
 
 def video_day_state(rows: DataFrame) -> DataFrame:
-    """State of each video over a batch of dates: first and last date, number of dates, and the
-    largest views plus one title/channel pair of its last date."""
+    """State of each video over a batch of rows: the dates it was seen, and the largest views plus
+    one title/channel pair of its last date (``_last``)."""
     daily = rows.groupBy("video_id", "extraction_date").agg(
         F.max("views").alias("views"), F.max(F.struct("title", "channel_id")).alias("_pick"))
-    return daily.groupBy("video_id").agg(
-        F.min("extraction_date").alias("first_seen"),
-        F.max("extraction_date").alias("last_seen"),
-        F.count(F.lit(1)).alias("days_seen"),
-        F.max(F.struct("extraction_date", "views", "_pick")).alias("_last"),
-    ).select("video_id", "first_seen", "last_seen", "days_seen", F.col("_last.views").alias("views"),
-             F.col("_last._pick.title").alias("title"), F.col("_last._pick.channel_id").alias("channel_id"))
+    state = daily.groupBy("video_id").agg(
+        F.array_sort(F.collect_set("extraction_date")).alias("_days"),
+        F.max(F.struct(F.col("extraction_date").alias("last_seen"), "views",
+                       F.col("_pick.title").alias("title"), F.col("_pick.channel_id").alias("channel_id")))
+        .alias("_last"),
+    )
+    return _with_summary(state)
+
+
+def _with_summary(state: DataFrame) -> DataFrame:
+    return state.select(
+        "video_id", F.array_min("_days").alias("first_seen"), F.col("_last.last_seen").alias("last_seen"),
+        F.size("_days").cast("bigint").alias("days_seen"), F.col("_last.views").alias("views"),
+        F.col("_last.title").alias("title"), F.col("_last.channel_id").alias("channel_id"), "_days", "_last")
 
 
 VIDEO_STATE = ["video_id", "first_seen", "last_seen", "days_seen", "views", "title", "channel_id"]
@@ -84,6 +99,11 @@ VIDEO_STATE_SCHEMA = StructType([
     StructField("video_id", StringType()), StructField("first_seen", DateType()),
     StructField("last_seen", DateType()), StructField("days_seen", LongType()),
     StructField("views", LongType()), StructField("title", StringType()), StructField("channel_id", StringType()),
+    StructField("_days", ArrayType(DateType())),
+    StructField("_last", StructType([
+        StructField("last_seen", DateType()), StructField("views", LongType()),
+        StructField("title", StringType()), StructField("channel_id", StringType()),
+    ])),
 ])
 
 
@@ -93,23 +113,16 @@ def state_schema(rows: StructType) -> StructType:
 
 
 def merge_video_state(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge the state of a batch of later days into the current state.
+    """Merge the state of a batch of days into the current state, per video.
 
-    Days are merged in date order: every date of ``batch`` is on or after the stored
-    ``last_seen`` of the video, and a date equal to it is counted once.
+    The state keeps the set of dates each video was seen (bounded by the days it trends), so the
+    merge is a union of date sets: days may be merged in any order, and merging a day twice
+    changes nothing. The later last date supplies views, title and channel_id; on the same last
+    date the larger views wins.
     """
-    both = state.select(*VIDEO_STATE, F.lit(0).alias("_src")).unionByName(
-        batch.select(*VIDEO_STATE, F.lit(1).alias("_src")))
+    both = state.select("video_id", "_days", "_last").unionByName(batch.select("video_id", "_days", "_last"))
     merged = both.groupBy("video_id").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("days_seen").alias("_days"),
-        F.max(F.when(F.col("_src") == 0, F.col("last_seen"))).alias("_old_last"),
-        F.min(F.when(F.col("_src") == 1, F.col("first_seen"))).alias("_new_first"),
-        F.max(F.struct("last_seen", "views", "title", "channel_id")).alias("_last"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_days")))).alias("_days"),
+        F.max("_last").alias("_last"),
     )
-    overlap = F.when(F.col("_old_last") == F.col("_new_first"), 1).otherwise(0)
-    return merged.select(
-        "video_id", "first_seen", "last_seen", (F.col("_days") - overlap).alias("days_seen"),
-        F.col("_last.views").alias("views"), F.col("_last.title").alias("title"),
-        F.col("_last.channel_id").alias("channel_id"))
+    return _with_summary(merged)

@@ -94,23 +94,21 @@ def first_trending(spark, tables_dir):
 
 
 def video_latest(spark, tables_dir, batches: int = 2):
-    """Current state of each trending video, kept as a table keyed by video_id and merged in date
-    order: gold is split into ``batches`` consecutive date ranges, merged one after another."""
+    """Current state of each trending video, kept as a table keyed by video_id and merged day by
+    day: gold is cut into ``batches`` groups of days, merged one after another (in any order)."""
     rows = A.with_video_id(_videos(spark, tables_dir))
     bounds = rows.agg(F.min("extraction_date"), F.max("extraction_date")).first()
-    if bounds[0] is None:
-        return spark.createDataFrame([], "video_id string, first_seen date, last_seen date, "
-                                     "days_seen bigint, views bigint, title string, channel_id string")
-    span = (bounds[1] - bounds[0]).days + 1
-    state_dir = None
-    for i in range(batches):
-        lo = bounds[0] + dt.timedelta(days=span * i // batches)
-        hi = bounds[0] + dt.timedelta(days=span * (i + 1) // batches)
-        batch = ST.video_day_state(rows.where((F.col("extraction_date") >= lo) & (F.col("extraction_date") < hi)))
-        state = batch if state_dir is None else ST.merge_video_state(
-            store.read_or_empty(spark, state_dir, ST.VIDEO_STATE_SCHEMA), batch)
-        state_dir = f"{run_dir(spark, 'video-latest')}/state"
-        store.overwrite(state, state_dir)
+    state_dir = f"{run_dir(spark, 'video-latest')}/state"
+    store.overwrite(spark.createDataFrame([], ST.VIDEO_STATE_SCHEMA), state_dir)
+    if bounds[0] is not None:
+        span = (bounds[1] - bounds[0]).days + 1
+        for i in reversed(range(batches)):
+            lo = bounds[0] + dt.timedelta(days=span * i // batches)
+            hi = bounds[0] + dt.timedelta(days=span * (i + 1) // batches)
+            batch = ST.video_day_state(rows.where((F.col("extraction_date") >= lo) & (F.col("extraction_date") < hi)))
+            merged = ST.merge_video_state(store.read_or_empty(spark, state_dir, ST.VIDEO_STATE_SCHEMA), batch)
+            state_dir = f"{run_dir(spark, 'video-latest')}/state"
+            store.overwrite(merged, state_dir)
     return store.read_or_empty(spark, state_dir, ST.VIDEO_STATE_SCHEMA).select(*ST.VIDEO_STATE)
 
 

@@ -351,3 +351,22 @@ def test_scd2_merge_equals_rebuild(spark):
         merged = merge_scd2(channel_scd2(gold.where(F.col("extraction_date") < cut)),
                             gold.where(F.col("extraction_date") >= cut))
         assert sorted(map(tuple, merged.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_video_state_merge_is_order_free_and_idempotent(spark):
+    from mirante.operators import state as ST
+
+    d = [dt.date(2025, 5, i) for i in range(1, 5)]
+    rows = spark.createDataFrame(
+        [("v1", d[0], 10, "t0", "c"), ("v1", d[1], 20, "t1", "c"), ("v1", d[1], 25, "t1b", "c"),
+         ("v1", d[3], None, "t3", "c"), ("v2", d[2], 5, None, None)],
+        "video_id string, extraction_date date, views bigint, title string, channel_id string")
+    whole = ST.video_day_state(rows)
+    parts = [ST.video_day_state(rows.where(F.col("extraction_date") == x)) for x in d]
+    state = parts[3]
+    for p in (parts[1], parts[0], parts[1], parts[2]):
+        state = ST.merge_video_state(state, p)
+    cols = ST.VIDEO_STATE
+    assert sorted(map(tuple, state.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
+    got = {r.video_id: r for r in state.collect()}
+    assert (got["v1"].days_seen, got["v1"].last_seen, got["v1"].views) == (3, d[3], None)

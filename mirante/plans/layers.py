@@ -207,16 +207,13 @@ def silver_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def describe_tables(spark: SparkSession, silver_dir: str) -> DataFrame:
-    parts = []
+    """One row per silver table and column: position, name, Spark SQL type and the table's rows."""
+    described = []
     for table, schema in TABLES.items():
-        count = store.read_layer(spark, f"{silver_dir}/{table}", schema).groupBy().agg(
-            F.count(F.lit(1)).alias("rows"))
-        cols = spark.createDataFrame(
-            [(table, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)],
-            "table_name string, position int, column_name string, data_type string",
-        )
-        parts.append(cols.crossJoin(count))
-    return parts[0].unionByName(parts[1])
+        rows = store.read_layer(spark, f"{silver_dir}/{table}", schema).count()
+        described += [(table, i + 1, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(
+        described, "table_name string, position int, column_name string, data_type string, rows bigint")
 
 
 def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,62 +38,62 @@ def _channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- daily video reports ---------------------------------------------------------------------
 
-def top_channels_daily(spark, tables_dir):
+def top_channels_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's ten channels with the most trending videos, ties at the cutoff kept."""
     return A.top_channels_daily(_videos(spark, tables_dir))
 
 
-def top_videos_by_views(spark, tables_dir):
+def top_videos_by_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's ten most viewed trending videos, ties at the cutoff kept."""
     return A.top_videos_by_views(_videos(spark, tables_dir))
 
 
-def engagement_ratios(spark, tables_dir):
+def engagement_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likes and comments per view of each channel's trending videos, per day."""
     return A.engagement_ratios(_videos(spark, tables_dir))
 
 
-def duration_distribution(spark, tables_dir):
+def duration_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trending videos per day and duration band."""
     return A.duration_distribution(_videos(spark, tables_dir))
 
 
-def family_safe_share(spark, tables_dir):
+def family_safe_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each day's trending videos flagged family-safe."""
     return A.family_safe_share(_videos(spark, tables_dir))
 
 
-def title_terms(spark, tables_dir):
+def title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of trending titles per day, as the number of distinct videos using them."""
     return A.title_term_counts(_videos(spark, tables_dir))
 
 
-def channel_day_summary(spark, tables_dir):
+def channel_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per channel and day: trending videos and their combined views."""
     return A.channel_day_summary(_videos(spark, tables_dir))
 
 
-def recapture_changes(spark, tables_dir):
+def recapture_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Videos captured more than once on a day with differing values."""
     return A.recapture_changes(_videos(spark, tables_dir))
 
 
-def video_daily_deltas(spark, tables_dir):
+def video_daily_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Growth of views, likes and comments between a video's consecutive observed days."""
     return A.video_daily_deltas(_videos(spark, tables_dir))
 
 
-def trending_streaks(spark, tables_dir):
+def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive days on which each video stayed trending."""
     return A.trending_streaks(_videos(spark, tables_dir))
 
 
-def first_trending(spark, tables_dir):
+def first_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each video first trended, and how long after publication."""
     return A.first_trending(_videos(spark, tables_dir))
 
 
-def video_latest(spark, tables_dir, batches: int = 2):
+def video_latest(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
     """Current state of each trending video, kept as a table keyed by video_id and merged day by
     day: gold is cut into ``batches`` groups of days, merged one after another (in any order)."""
     rows = A.with_video_id(_videos(spark, tables_dir))
@@ -112,27 +112,27 @@ def video_latest(spark, tables_dir, batches: int = 2):
     return store.read_or_empty(spark, state_dir, ST.VIDEO_STATE_SCHEMA).select(*ST.VIDEO_STATE)
 
 
-def approx_view_quantiles(spark, tables_dir):
+def approx_view_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trending views per day."""
     return K.approx_view_quantiles(_videos(spark, tables_dir))
 
 
-def approx_top_channels(spark, tables_dir):
+def approx_top_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channels holding a large share of all trending rows, in one pass."""
     return K.heavy_channels(_videos(spark, tables_dir))
 
 
-def near_duplicate_titles(spark, tables_dir):
+def near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of different videos with nearly the same title."""
     return S.near_duplicate_titles(_videos(spark, tables_dir))
 
 
-def views_growth_model(spark, tables_dir):
+def views_growth_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares model of next-day views from today's views, likes, comments and age."""
     return M.views_growth_model(spark, _videos(spark, tables_dir))
 
 
-def co_trending_rank(spark, tables_dir):
+def co_trending_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of channels in the graph of channels trending on the same days."""
     rows = _videos(spark, tables_dir).where(F.col("channel_link").isNotNull())
     membership = rows.select(channel_from_link("channel_link").alias("node"),
@@ -143,27 +143,27 @@ def co_trending_rank(spark, tables_dir):
 
 # --- channel reports -------------------------------------------------------------------------
 
-def tier_crossings(spark, tables_dir):
+def tier_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a channel moved into another subscriber tier."""
     return A.tier_crossings(_channels(spark, tables_dir))
 
 
-def location_share(spark, tables_dir):
+def location_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each day's trending channels are based."""
     return A.location_share(_channels(spark, tables_dir))
 
 
-def channel_age_at_trending(spark, tables_dir):
+def channel_age_at_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How old each channel was, and its subscribers, when it first trended."""
     return A.channel_age_at_trending(_channels(spark, tables_dir))
 
 
-def channel_daily_growth(spark, tables_dir):
+def channel_daily_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subscriber growth between a channel's consecutive observed days."""
     return A.channel_daily_growth(_channels(spark, tables_dir))
 
 
-def channel_scd2(spark, tables_dir, batches: int = 2):
+def channel_scd2(spark: SparkSession, tables_dir: str, batches: int = 2) -> DataFrame:
     """Type-2 history of channel names, icons, banners and locations, maintained by merge: gold is
     split into ``batches`` consecutive date ranges and each is merged into the stored table, closing
     open periods whose attributes change."""
@@ -184,7 +184,7 @@ def channel_scd2(spark, tables_dir, batches: int = 2):
     return table
 
 
-def channel_latest(spark, tables_dir):
+def channel_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of each channel, kept as an upsert target keyed by channel_id: the history's
     latest rows first, then the landed days upserted into it (only newer rows are written)."""
     cols = column_names(CHANNELS)
@@ -194,37 +194,37 @@ def channel_latest(spark, tables_dir):
     return ST.read_latest(spark, state_dir, cols, schema=ST.state_schema(CHANNELS))
 
 
-def channel_segments(spark, tables_dir):
+def channel_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channels grouped by size, output and reach (k-means of their latest snapshot)."""
     return M.channel_segments(_channels(spark, tables_dir))
 
 
-def tier_promotion_classifier(spark, tables_dir):
+def tier_promotion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each channel reaches its next subscriber tier within seven days."""
     return M.tier_promotion(spark, _channels(spark, tables_dir), _videos(spark, tables_dir))
 
 
-def null_profile_daily(spark, tables_dir):
+def null_profile_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and column, how many gold rows lack a value."""
     videos = A.null_profile(_videos(spark, tables_dir), "videos")
     channels = A.null_profile(_channels(spark, tables_dir).select(*column_names(CHANNELS)), "channels")
     return videos.unionByName(channels)
 
 
-def video_channel_enrich(spark, tables_dir):
+def video_channel_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each gold video row with its channel's same-day snapshot."""
     return A.video_channel_enrich(_videos(spark, tables_dir), _channels(spark, tables_dir))
 
 
 # --- identity graph --------------------------------------------------------------------------
 
-def channel_identity_components(spark, tables_dir):
+def channel_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel handles linked to channel ids through watch pages that carry both."""
     nodes, edges = G.identity_edges(read_captures(spark, tables_dir))
     return G.canonical_identifiers(G.connected_components(spark, nodes, edges))
 
 
-def handle_resolved_videos(spark, tables_dir):
+def handle_resolved_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold video rows with handle-only channels credited to their channel id."""
     ids = channel_identity_components(spark, tables_dir)
     videos = _videos(spark, tables_dir)
@@ -244,43 +244,43 @@ def handle_resolved_videos(spark, tables_dir):
 
 # --- crawl health ----------------------------------------------------------------------------
 
-def capture_errors_daily(spark, tables_dir):
+def capture_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily fetch health per page kind and outcome."""
     return C.capture_errors_daily(read_captures(spark, tables_dir))
 
 
-def late_captures(spark, tables_dir):
+def late_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captures fetched after their extraction day had ended, and how late."""
     return C.late_captures(read_captures(spark, tables_dir))
 
 
-def fetch_redundancy(spark, tables_dir):
+def fetch_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetches spent on already-fetched URLs per day and kind, and the most re-fetched URL."""
     return C.fetch_redundancy(read_captures(spark, tables_dir))
 
 
-def crawl_window(spark, tables_dir):
+def crawl_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each day's crawl of each page kind took, and its late fetches."""
     return C.crawl_window(read_captures(spark, tables_dir))
 
 
-def approx_distinct_videos(spark, tables_dir):
+def approx_distinct_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct videos fetched per day."""
     return K.approx_distinct_videos(read_captures(spark, tables_dir))
 
 
 # --- scheduler -------------------------------------------------------------------------------
 
-def failed_tasks(spark, tables_dir):
+def failed_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final state of every scheduled task run that did not end in success."""
     return T.failed_tasks(read_table(spark, tables_dir, "task_attempts"))
 
 
-def schedule_overruns(spark, tables_dir):
+def schedule_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date and job: how long its attempts ran and whether they overran the next job's slot."""
     return T.schedule_overruns(read_table(spark, tables_dir, "task_attempts"))
 
 
-def resume_points(spark, tables_dir):
+def resume_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date, the first task of the daily chain that has not succeeded."""
     return T.resume_points(read_table(spark, tables_dir, "task_attempts"))

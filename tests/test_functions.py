@@ -102,3 +102,24 @@ def test_video_id_and_terms(spark):
     assert got[0].t == ["café", "pão"]
     assert got[1].t == sorted(["ação", "acao", "2025"])
     assert got[2].t is None
+
+
+TAG = re.compile(r'<(meta|link) ((?:name|itemprop|property|rel)="[^"]*") ((?:content|href)="[^"]*")\s*/?>')
+fragments = st.sampled_from([
+    '<meta name="title" content="A &amp; B">', '<meta content="x" name="title"/>', '<link rel="x" href="h" />',
+    '<link itemprop="url" href="http://www.vidtube.example/@h">', '<META name="t" content="u">',
+    '<meta  name="a" content="b">', '<meta name="a" content="b"\n/>', '<meta property="og:title" content="">',
+    '<meta charset="utf-8">', "text ", "\n", " ", '"q"', "<p>", '<meta name="a" content="b" >',
+])
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(fragments, max_size=8).map("".join), min_size=1, max_size=20))
+def test_markup_normalise_matches_python(spark, pages):
+    from mirante.operators.markup import normalise_markup
+
+    df = spark.createDataFrame([(p,) for p in pages], "html string")
+    once = df.select(normalise_markup("html").alias("h"))
+    twice = once.select(normalise_markup("h").alias("h"))
+    for page, a, b in zip(pages, once.collect(), twice.collect()):
+        assert a.h == TAG.sub(r"<\1 \3 \2/>", page) == b.h

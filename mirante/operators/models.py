@@ -108,8 +108,8 @@ def tier_promotion(spark: SparkSession, gold_channels: DataFrame, gold_videos: D
                    holdout_days: int = 21) -> DataFrame:
     """Probability that each channel reaches its next tier within seven days of its latest day.
 
-    Trains a logistic regression on labelled days before a time cut and reports held-out AUC on the
-    labelled days after it. One row per channel (its latest observed day): ``channel_id``,
+    Trains a class-weighted logistic regression on labelled days before a time cut and reports
+    held-out AUC on the labelled days after it (NULL when those days hold only one class). One row per channel (its latest observed day): ``channel_id``,
     ``extraction_date``, ``tier``, ``probability``, ``predicted`` and the model's ``holdout_auc``.
     """
     feats = VectorAssembler(inputCols=PROMOTION_FEATURES, outputCol="features").transform(
@@ -120,8 +120,13 @@ def tier_promotion(spark: SparkSession, gold_channels: DataFrame, gold_videos: D
     test = labelled.where(F.col("_t") > (last or 0) - holdout_days)
     if train.where(F.col("label") == 1).limit(1).count() == 0:
         train = labelled
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
-                               regParam=0.01).fit(train)
+    # Promotions are rare: weight each class by the inverse of its share so both count equally.
+    positives, total = train.agg(F.sum("label"), F.count(F.lit(1))).first()
+    positives = positives or 0.0
+    weight = F.when(F.col("label") == 1, F.lit(total / (2.0 * positives) if positives else 1.0)).otherwise(
+        F.lit(total / (2.0 * (total - positives)) if total > positives else 1.0))
+    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="_weight", maxIter=50,
+                               regParam=0.01).fit(train.withColumn("_weight", weight))
     auc = None
     if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))

@@ -36,13 +36,12 @@ def day_folder(lake_dir: str, run_date: dt.date) -> str:
     return f"{lake_dir}/extract/day_{run_date.isoformat()}"
 
 
-def write_day_files(spark: SparkSession, extract_dir: str, lake_dir: str, run_date: dt.date) -> None:
-    """The day's extraction outputs as header CSV files ``day_<date>/<table>.csv``."""
-    for table in TABLES:
-        rows = store.read_layer(spark, f"{extract_dir}/{table}", extraction.crawl_schema(table)).where(
-            F.col("extraction_date") == F.lit(run_date)).select(*column_names(TABLES[table]))
-        (rows.write.mode("overwrite").options(**csvio.CSV_OPTIONS).option("emptyValue", "")
-         .csv(f"{day_folder(lake_dir, run_date)}/{CSV_NAMES[table]}"))
+def write_day_file(spark: SparkSession, extract_dir: str, lake_dir: str, table: str, run_date: dt.date) -> None:
+    """The day's extraction output of ``table`` as the header CSV file ``day_<date>/<table>.csv``."""
+    rows = store.read_layer(spark, f"{extract_dir}/{table}", extraction.crawl_schema(table)).where(
+        F.col("extraction_date") == F.lit(run_date)).select(*column_names(TABLES[table]))
+    (rows.write.mode("overwrite").options(**csvio.CSV_OPTIONS).option("emptyValue", "")
+     .csv(f"{day_folder(lake_dir, run_date)}/{CSV_NAMES[table]}"))
 
 
 def read_day_files(spark: SparkSession, lake_dir: str, run_date: dt.date) -> dict[str, DataFrame | None]:
@@ -92,11 +91,13 @@ def run_daily_chain(spark: SparkSession, tables_dir: str, lake_dir: str, run_dat
     for dag_id, task_id in DAILY_CHAIN[start:]:
         log.info("%s.%s for %s", dag_id, task_id, run_date)
         if task_id == "discover_trending":
-            continue  # the frontier is part of the extraction plan below
+            continue  # the frontier is part of the video extraction plan
         if task_id == "extract_videos":
-            extraction.extract_days(spark, read_captures(spark, tables_dir), extract_dir, [run_date])
+            extraction.extract_videos(spark, read_captures(spark, tables_dir), extract_dir, [run_date])
+            write_day_file(spark, extract_dir, lake_dir, "videos", run_date)
         elif task_id == "extract_channels":
-            write_day_files(spark, extract_dir, lake_dir, run_date)
+            extraction.extract_channels(spark, read_captures(spark, tables_dir), extract_dir, [run_date])
+            write_day_file(spark, extract_dir, lake_dir, "channels", run_date)
         elif task_id == "land_files":
             land(spark, read_day_files(spark, lake_dir, run_date), f"{lake_dir}/bronze")
         elif task_id == "bootstrap_tables":

@@ -70,25 +70,35 @@ def trending_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.trending_channels(read_captures(spark, tables_dir))
 
 
-def extract_days(spark: SparkSession, pages: DataFrame, out_dir: str, days: list | None = None) -> None:
-    """The daily extraction job: for each day (all days of ``pages`` when ``days`` is None),
-    follow the trending links to watch pages and the channel links to about pages, and write the
-    day's ``videos`` and ``channels`` outputs partitioned by extraction_date.
-
-    Only the days run are replaced; a requested day without links gets empty outputs. The channel
-    frontier is derived from the stored videos output, so both outputs of a day agree, and a rerun
-    writes the same rows.
-    """
+def extract_videos(spark: SparkSession, pages: DataFrame, out_dir: str, days: list | None = None) -> list:
+    """Write the trending video records of each day (all days of ``pages`` when ``days`` is None)
+    to ``out_dir/videos``, partitioned by extraction_date, replacing only those days; a day
+    without links gets an empty output. Returns the days written."""
     videos = crawl.trending_videos(pages, days)
     if days is None:
         days = [r[0] for r in pages.where(F.col("kind") == "trending").select("extraction_date").distinct().collect()]
     store.replace_partitions(videos, f"{out_dir}/videos", "extraction_date", days)
+    return days
+
+
+def extract_channels(spark: SparkSession, pages: DataFrame, out_dir: str, days: list) -> None:
+    """Write the channel records of the days' channel frontier, derived from the stored videos
+    output of those days, to ``out_dir/channels``, replacing only those days."""
     stored = store.read_layer(spark, f"{out_dir}/videos", crawl_schema("videos")).where(
         F.col("extraction_date").isin(days))
     channels = crawl.trending_channels(pages, stored.drop("url"), days)
     store.replace_partitions(channels, f"{out_dir}/channels", "extraction_date", days)
 
 
+def extract_days(spark: SparkSession, pages: DataFrame, out_dir: str, days: list | None = None) -> None:
+    """The daily extraction job: for each day, follow the trending links to watch pages and the
+    channel links to about pages, and write the day's ``videos`` and ``channels`` outputs. The
+    channel frontier comes from the stored videos output, so both outputs of a day agree, and a
+    rerun writes the same rows."""
+    days = extract_videos(spark, pages, out_dir, days)
+    extract_channels(spark, pages, out_dir, days)
+
+
 def crawl_schema(table: str):
     """Layout of a stored crawl output: the URL, then the table's columns."""
     return with_url(TABLES[table])

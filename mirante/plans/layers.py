@@ -245,12 +245,12 @@ def pending_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_gold(spark: SparkSession, silver: DataFrame, table: str, gold_dir: str) -> str:
     """Replace the gold table with the distinct silver rows (partitioned by extraction_date) and
-    export it as header CSV; returns the gold table's path."""
+    export it as one folder of header CSV files; returns the gold table's path."""
     rows = layers.gold_videos(silver) if table == "videos" else layers.gold_channels(silver)
     path = f"{gold_dir}/{table}"
     store.overwrite(rows, path, "extraction_date")
     layout = TABLES["videos"] if table == "videos" else _gold_channel_layout()
-    csvio.export_csv(store.read_layer(spark, path, layout), f"{gold_dir}/{table}_csv", "extraction_date")
+    csvio.export_csv(store.read_layer(spark, path, layout), f"{gold_dir}/{table}_csv")
     return path
 
 

@@ -79,14 +79,19 @@ def canonical_identifiers(components: DataFrame) -> DataFrame:
 
 
 def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: float = 0.85,
-                         tol: float = 1e-10, max_rounds: int = 300) -> DataFrame:
+                         rel_tol: float = 1e-7, max_rounds: int = 1000) -> DataFrame:
     """PageRank over channels linked by the days they trend together.
 
     ``membership`` holds distinct ``(node, day)`` pairs. The weight of ``a—b`` is the number of
     days both appear. Instead of listing pairs, each round routes score through day nodes:
     ``x(a) = score(a) / W(a)`` with ``W(a) = Σ_{d∋a} (|d| − 1)``, ``S_d = Σ_{a∈d} x(a)``, and ``b``
     receives ``Σ_{d∋b} (S_d − x(b))``. Nodes with ``W = 0`` spread their score evenly; teleport is
-    uniform. Stops when the largest change is below ``tol``.
+    uniform.
+
+    Stopping rule: after a round whose total (L1) change is ``δ``, every score is within
+    ``damping / (1 − damping) · δ`` of the fixed point, and every score is at least
+    ``(1 − damping) / n``; so stopping once ``δ ≤ rel_tol · (1 − damping)² / (damping · n)`` puts
+    each score within ``rel_tol`` relative of the exact fixed point.
     """
     folder = run_dir(spark, "pagerank")
     sizes = membership.groupBy("day").agg(F.count(F.lit(1)).alias("_size"))
@@ -105,6 +110,7 @@ def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: fl
                         f"{folder}/score-0")
     dangling = score.agg(F.sum(F.when(F.col("w") == 0, F.col("score")))).first()[0] or 0.0
     base = (1.0 - damping) / n
+    stop_at = rel_tol * (1.0 - damping) ** 2 / (damping * n)
     for round_no in range(1, max_rounds + 1):
         x = F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(F.lit(0.0))
         per_day = member.join(score.select("node", x.alias("x")), "node").groupBy("day").agg(F.sum("x").alias("s"))
@@ -114,9 +120,9 @@ def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: fl
         new = materialize(spark, score.join(reached, "node", "left").select(
             "node", "w", "days", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("_delta")),
             f"{folder}/score-{round_no}")
-        delta, dangling = new.agg(F.max("_delta"), F.sum(F.when(F.col("w") == 0, F.col("score")))).first()
+        delta, dangling = new.agg(F.sum("_delta"), F.sum(F.when(F.col("w") == 0, F.col("score")))).first()
         dangling = dangling or 0.0
         score = new.select("node", "w", "days", "score")
-        if delta is None or delta < tol:
+        if delta is None or delta <= stop_at:
             break
     return score.select("node", "score")

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..schemas import TIER_FLAGS
 from .analytics import channel_state, tier, video_day, with_video_id
 
 GROWTH_TERMS = ["intercept", "log_views", "log_likes", "log_comments", "age_days"]
@@ -71,12 +72,18 @@ def views_growth_model(spark: SparkSession, gold_videos: DataFrame) -> DataFrame
 # --- tier promotion --------------------------------------------------------------------------
 
 PROMOTION_HORIZON_DAYS = 7
-PROMOTION_FEATURES = ["log_subs", "growth_7d", "days_seen_7d", "trending_videos", "tier"]
+PROMOTION_FEATURES = ["log_gap", "growth_7d", "log_days_to_next", "days_seen_7d", "trending_videos"]
+# Days-to-next-tier estimates are capped here (a channel that is not growing never gets there).
+MAX_DAYS_TO_NEXT = 3650.0
 
 
 def promotion_features(gold_channels: DataFrame, gold_videos: DataFrame) -> DataFrame:
     """Per channel and day: features from the past week and whether a higher tier is reached within
-    the next seven days (label, NULL when those days are not observed yet)."""
+    the next seven days (label, NULL when those days are not observed yet).
+
+    Features read the same in every tier: ``log_gap`` is the log distance to the next threshold,
+    ``growth_7d`` the log growth over the past week, ``log_days_to_next`` the days to the next
+    threshold at that rate, plus how often the channel was seen and how many videos trended."""
     daily = (
         gold_channels.where(F.col("channel_id").isNotNull() & F.col("subscriptions").isNotNull())
         .groupBy("channel_id", "extraction_date").agg(F.max("subscriptions").alias("subs"))
@@ -88,13 +95,19 @@ def promotion_features(gold_channels: DataFrame, gold_videos: DataFrame) -> Data
         .groupBy("channel_id", "extraction_date").agg(F.countDistinct("video_id").alias("trending_videos"))
     )
     past = Window.partitionBy("channel_id").orderBy("_t").rangeBetween(-PROMOTION_HORIZON_DAYS, -1)
+    thresholds = [n for _, n in TIER_FLAGS]
+    next_threshold = F.coalesce(*[F.when(F.col("tier") == i, F.lit(float(n))) for i, n in enumerate(thresholds)],
+                                F.lit(float(thresholds[-1])))
     future = Window.partitionBy("channel_id").orderBy("_t").rangeBetween(1, PROMOTION_HORIZON_DAYS)
     last_day = daily.agg(F.max("_t")).scalar()
     feats = (
         daily.join(videos, ["channel_id", "extraction_date"], "left")
         .withColumn("trending_videos", F.coalesce("trending_videos", F.lit(0)).cast("double"))
-        .withColumn("log_subs", F.log1p("subs"))
         .withColumn("growth_7d", F.coalesce(F.log1p("subs") - F.log1p(F.min("subs").over(past)), F.lit(0.0)))
+        .withColumn("log_gap", F.log(next_threshold) - F.log1p("subs"))
+        .withColumn("log_days_to_next", F.log1p(F.least(
+            F.lit(MAX_DAYS_TO_NEXT),
+            F.col("log_gap") / F.greatest(F.col("growth_7d") / PROMOTION_HORIZON_DAYS, F.lit(1.0 / MAX_DAYS_TO_NEXT)))))
         .withColumn("days_seen_7d", F.count(F.lit(1)).over(past).cast("double"))
         .withColumn("_future_tier", F.max("tier").over(future))
         .withColumn("label", F.when(F.col("_t") + PROMOTION_HORIZON_DAYS <= last_day,

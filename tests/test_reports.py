@@ -370,3 +370,22 @@ def test_video_state_merge_is_order_free_and_idempotent(spark):
     assert sorted(map(tuple, state.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
     got = {r.video_id: r for r in state.collect()}
     assert (got["v1"].days_seen, got["v1"].last_seen, got["v1"].views) == (3, d[3], None)
+
+
+def test_promotion_model_held_out_accuracy(spark):
+    from mirante.operators.models import tier_promotion
+    from mirante.schemas import CHANNELS, VIDEOS
+
+    # Made-up channels: half grow 3% a day from 60 thousand subscribers, half stay flat.
+    start = dt.date(2025, 3, 1)
+    rows = []
+    for c in range(40):
+        for day in range(40):
+            subs = int(60_000 * 1.03 ** day) if c % 2 == 0 else 50_000 + c
+            rows.append((f"UC{c:03d}", None, None, None, subs, None, None, None, None, start + dt.timedelta(days=day)))
+    channels = spark.createDataFrame(rows, CHANNELS)
+    videos = spark.createDataFrame([], VIDEOS)
+    out = tier_promotion(spark, channels, videos, holdout_days=21)
+    auc = out.select("holdout_auc").first()[0]
+    assert auc is not None and auc >= 0.8
+    assert out.count() == 40

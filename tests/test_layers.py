@@ -183,3 +183,24 @@ def test_page_archive_rewrites_one_day_and_prunes(spark, tmp_path):
         back.where((F.col("extraction_date") == day) & (F.col("kind") == "video")).explain("formatted")
     filters = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
     assert filters and "extraction_date" in filters[0] and "kind" in filters[0]
+
+
+def test_load_order_does_not_matter(spark, tmp_path):
+    from .conftest import tables_dir
+
+    root = tables_dir("sf0.01")
+    landed = jobs.landed(spark, root, "videos")
+    days = sorted(r[0] for r in landed.select("day").distinct().collect())
+    groups = [days[i::3] for i in range(3)]
+    results = []
+    for order in ([0, 1, 2], [2, 0, 1, 2]):
+        silver_dir = str(tmp_path / f"silver-{len(results)}")
+        store.overwrite(jobs.history(spark, root, "videos"), f"{silver_dir}/videos", "extraction_date")
+        for g in order:
+            jobs.load_silver(spark, landed.where(F.col("day").isin(groups[g])), silver_dir, "videos")
+        silver = store.read_layer(spark, f"{silver_dir}/videos", VIDEOS)
+        results.append((sorted(map(repr, silver.collect())), sorted(map(repr, layers.gold_videos(silver).collect()))))
+    assert results[0] == results[1]
+    one_shot = jobs.silver_load_videos(spark, root)
+    assert results[0][0] == sorted(map(repr, one_shot.collect()))
+    assert results[0][1] == sorted(map(repr, jobs.gold_video_rows(spark, root).collect()))

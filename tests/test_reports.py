@@ -389,3 +389,20 @@ def test_promotion_model_held_out_accuracy(spark):
     auc = out.select("holdout_auc").first()[0]
     assert auc is not None and auc >= 0.8
     assert out.count() == 40
+
+
+def test_channel_segments_recover_clear_groups(spark):
+    from mirante.operators.models import channel_segments
+    from mirante.schemas import CHANNELS
+
+    # Made-up channels in three clearly separated size groups, plus one without counts.
+    day = dt.date(2025, 5, 1)
+    sizes = {"small": (1_000, 10, 50_000), "mid": (200_000, 300, 20_000_000), "big": (20_000_000, 3_000, 5_000_000_000)}
+    rows = [(f"{name}{i}", None, None, None, s * (1 + i % 3), v + i, w * (1 + i % 2), None, None, day)
+            for name, (s, v, w) in sizes.items() for i in range(6)]
+    rows.append(("empty", None, None, None, None, None, None, None, None, day))
+    out = {r.channel_id: r.segment for r in channel_segments(spark.createDataFrame(rows, CHANNELS), k=3).collect()}
+    assert "empty" not in out and len(out) == 18
+    for name in sizes:
+        assert len({out[f"{name}{i}"] for i in range(6)}) == 1
+    assert out["small0"] < out["mid0"] < out["big0"]

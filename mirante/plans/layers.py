@@ -308,27 +308,25 @@ def archive_pages(pages: DataFrame, archive_dir: str, days: list[dt.date] | None
     """Store captures partitioned by day and kind; rewriting a day replaces all of that day's pages
     and nothing else.
 
-    ``days`` are the days being rewritten (default: the days of ``pages``). Spark replaces the
-    (day, kind) partitions that receive rows; a kind a rewritten day no longer has is replaced by
-    an empty partition. The rows are persisted while written, and only the partition values of the
-    rewritten days are read from the archive.
+    ``days`` are the days being rewritten (default: the days of ``pages``, found from the
+    ``extraction_date`` column alone). Their stored (day, kind) partitions are first replaced by
+    empty ones, then Spark writes the new rows (dynamic partition overwrite), so the pages are read
+    once and never cached.
     """
     spark = pages.sparkSession
-    rows = pages.select(*PAGES.fieldNames()).persist()
-    written = {(r[0], r[1]) for r in rows.select("extraction_date", "kind").distinct().collect()}
-    days = set(days) if days is not None else {d for d, _ in written}
-    stale = set()
-    if days and store.path_exists(spark, archive_dir):
-        old = (spark.read.schema(PAGES).parquet(archive_dir).where(F.col("extraction_date").isin(list(days)))
-               .select("extraction_date", "kind").distinct().collect())
-        stale = {(r[0], r[1]) for r in old} - written
-    (rows.hint("rebalance", "extraction_date", "kind").write.mode("overwrite")
+    if days is None:
+        days = [r[0] for r in pages.select("extraction_date").distinct().collect()]
+    stale = []
+    stored_days = store.partition_values(spark, archive_dir, "extraction_date")
+    for day in sorted(days):
+        if day.isoformat() in stored_days:
+            folder = f"{archive_dir}/extraction_date={day.isoformat()}"
+            stale += [f"extraction_date={day.isoformat()}/kind={k}"
+                      for k in sorted(store.partition_values(spark, folder, "kind"))]
+    store.clear_partitions(pages.select(*PAGES.fieldNames()), archive_dir, stale)
+    (pages.select(*PAGES.fieldNames()).hint("rebalance", "extraction_date", "kind").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("extraction_date", "kind").parquet(archive_dir))
-    empty = rows.limit(0).drop("extraction_date", "kind")
-    for day, kind in sorted(stale):
-        empty.write.mode("overwrite").parquet(f"{archive_dir}/extraction_date={day.isoformat()}/kind={kind}")
-    rows.unpersist()
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

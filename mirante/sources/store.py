@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark import StorageLevel
 from pyspark.sql.types import StructType
 
 
@@ -78,21 +77,42 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Non
         df.write.mode("overwrite").parquet(path)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of ``column`` that have a partition folder under ``path`` (one listing, no job)."""
+    if not path_exists(spark, path):
+        return set()
+    sc = getattr(spark, "sparkContext", None)
+    jvm = getattr(sc, "_jvm", None) if sc is not None else None
+    if jvm is None:
+        return {str(r[0]) for r in spark.read.parquet(path).select(column).distinct().collect()}
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(root)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+
+
+def clear_partitions(df: DataFrame, path: str, folders: list[str]) -> None:
+    """Replace partition folders (relative to ``path``) with empty ones of ``df``'s data columns."""
+    if not folders:
+        return
+    partition_cols = [part.split("=", 1)[0] for part in folders[0].split("/")]
+    empty = df.limit(0).drop(*partition_cols)
+    for folder in folders:
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
                        days: list[dt.date] | None = None) -> None:
     """Replace only the partitions ``df`` has rows for (dynamic overwrite).
 
-    ``days`` lists partitions the caller is rewriting; those without rows in ``df`` are replaced by
-    an empty partition, so an emptied day leaves no stale rows. Spark performs each replacement.
-    The rows are persisted while written so the days they cover are read without recomputing them.
+    ``days`` lists partitions the caller is rewriting: those already stored are first replaced by
+    empty ones, so a day that now has no rows leaves no stale rows. ``df`` is read once, by the
+    write; the stored partitions are found by listing the table's folder.
     """
     if days:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = partition_values(df.sparkSession, path, partition_col)
+        clear_partitions(df, path, [f"{partition_col}={d.isoformat()}" for d in sorted(days)
+                                    if d.isoformat() in stored])
     (by_partition(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
-    if days:
-        present = {r[0] for r in df.select(partition_col).distinct().collect()}
-        empty = df.limit(0).drop(partition_col)
-        for day in sorted(set(days) - present):
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition_col}={day.isoformat()}")
-        df.unpersist()

@@ -9,7 +9,7 @@ would carry the joined plan's size estimate forward and let it grow round after
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.patterns import DEFAULT_SITE, Site, field_patterns
@@ -45,6 +45,37 @@ def identity_edges(pages: DataFrame, site: Site = DEFAULT_SITE) -> tuple[DataFra
     return nodes, edges
 
 
+def id_handle_pairs(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Distinct ``(channel_id, handle, extraction_date)`` from watch pages naming both the channel
+    id and the author-link handle (written ``@handle``)."""
+    p = field_patterns("videos", site)["channel_id"]
+    found = (
+        pages.where((F.col("kind") == "video") & F.col("html").isNotNull())
+        .select("extraction_date", normalise_markup("html").alias("_page"))
+        .select("extraction_date", first_match("_page", p[:1]).alias("channel_id"),
+                first_match("_page", p[1:]).alias("_handle"))
+    )
+    return found.where(F.col("channel_id").isNotNull() & F.col("_handle").isNotNull()).select(
+        "channel_id", F.concat(F.lit("@"), "_handle").alias("handle"), "extraction_date").distinct()
+
+
+def handle_changes(pairs: DataFrame) -> DataFrame:
+    """Days on which a channel's handle differs from its previous observed day.
+
+    A channel's handle on a day is the smallest handle its pages gave that day. One row per change:
+    ``channel_id, extraction_date, prev_date, old_handle, new_handle``. The window per channel holds
+    one row per day it was seen.
+    """
+    daily = pairs.groupBy("channel_id", "extraction_date").agg(F.min("handle").alias("new_handle"))
+    w = Window.partitionBy("channel_id").orderBy("extraction_date")
+    return (
+        daily.withColumn("prev_date", F.lag("extraction_date").over(w))
+        .withColumn("old_handle", F.lag("new_handle").over(w))
+        .where(F.col("prev_date").isNotNull() & (F.col("old_handle") != F.col("new_handle")))
+        .select("channel_id", "extraction_date", "prev_date", "old_handle", "new_handle")
+    )
+
+
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
                          max_rounds: int = 100) -> DataFrame:
     """``(id, component)``: each node labelled with the smallest id of its component.

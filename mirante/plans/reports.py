@@ -224,6 +224,11 @@ def channel_identity_components(spark: SparkSession, tables_dir: str) -> DataFra
     return G.canonical_identifiers(G.connected_components(spark, nodes, edges))
 
 
+def channel_handle_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a channel's handle changed, from watch pages carrying both id and handle."""
+    return G.handle_changes(G.id_handle_pairs(read_captures(spark, tables_dir)))
+
+
 def handle_resolved_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold video rows with handle-only channels credited to their channel id."""
     ids = channel_identity_components(spark, tables_dir)

@@ -406,3 +406,38 @@ def test_channel_segments_recover_clear_groups(spark):
     for name in sizes:
         assert len({out[f"{name}{i}"] for i in range(6)}) == 1
     assert out["small0"] < out["mid0"] < out["big0"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_channel_handle_changes(spark, folder):
+    con = duck_for(tables_dir(folder))
+    daily = collections.defaultdict(dict)
+    for day, html in con.execute(
+            "SELECT extraction_date, html FROM page_captures WHERE kind = 'video' AND html IS NOT NULL").fetchall():
+        page = py_normalise(html)
+        m1 = re.search(r'"externalChannelId":"([^"]{1,50})"', page)
+        m2 = re.search(r'<link href="http://www\.vidtube\.example/@(.{1,30}?)"', page)
+        if m1 and m2:
+            handle = "@" + m2.group(1)
+            seen = daily[m1.group(1)]
+            seen[day] = min(seen.get(day, handle), handle)
+    want = set()
+    for cid, days in daily.items():
+        ordered = sorted(days)
+        for prev, day in zip(ordered, ordered[1:]):
+            if days[prev] != days[day]:
+                want.add((cid, day, prev, days[prev], days[day]))
+    got = {tuple(r) for r in reports.channel_handle_changes(spark, tables_dir(folder)).collect()}
+    assert got == want
+
+
+def test_handle_changes_on_built_pages(spark):
+    from mirante.operators.graph import handle_changes
+
+    d = [dt.date(2025, 5, i) for i in range(1, 5)]
+    # Made-up handles: a rename, a same-day pair (smallest wins), and a channel that never renames.
+    pairs = spark.createDataFrame(
+        [("UC1", "@old", d[0]), ("UC1", "@new", d[2]), ("UC1", "@new", d[3]), ("UC1", "@abc", d[3]),
+         ("UC2", "@same", d[0]), ("UC2", "@same", d[1])], "channel_id string, handle string, extraction_date date")
+    got = sorted(map(tuple, handle_changes(pairs).collect()))
+    assert got == [("UC1", d[2], d[0], "@old", "@new"), ("UC1", d[3], d[2], "@new", "@abc")]

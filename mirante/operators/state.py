@@ -21,7 +21,6 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ..session import run_dir
 from ..sources import store
 
 STATE_BUCKETS = 64

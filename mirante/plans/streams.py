@@ -10,15 +10,25 @@ from pyspark.sql.types import LongType, StructField, StructType
 from ..schemas import CHANNELS, PAGES, VIDEOS, column_names
 from ..session import run_dir
 from ..operators.state import read_latest, state_schema
-from ..sources.store import read_or_empty
+from ..sources.store import is_folder, read_or_empty
+from ..sources.tables import table_path
 from ..streaming import jobs
 
 
+def _source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Where a table streams from: its own folder when it is one, else the tables folder with a
+    file-name filter for the table's single file."""
+    path = table_path(tables_dir, table)
+    if is_folder(spark, path):
+        return path, None
+    return tables_dir, f"{table}.parquet"
+
+
 def stream_video_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watch pages parsed continuously as captures arrive; one record per capture_id."""
     folder = run_dir(spark, "stream-video-records")
-    jobs.video_records_stream(spark, tables_dir, f"{folder}/records", f"{folder}/checkpoint",
-                              files="page_captures.parquet")
+    source, files = _source(spark, tables_dir, "page_captures")
+    jobs.video_records_stream(spark, source, f"{folder}/records", f"{folder}/checkpoint", files=files)
     layout = StructType([PAGES["capture_id"]] + VIDEOS.fields)
     return read_or_empty(spark, f"{folder}/records", layout).select(
         "capture_id", "title", "channel_id", "channel_link", "likes", "views", "comments", "duration",
@@ -28,16 +38,16 @@ def stream_video_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_channel_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state of every channel, upserted as landed channel rows stream in."""
     folder = run_dir(spark, "stream-channel-latest")
-    jobs.channel_latest_stream(spark, tables_dir, f"{folder}/state", f"{folder}/checkpoint",
-                               files="channel_landing.parquet")
+    source, files = _source(spark, tables_dir, "channel_landing")
+    jobs.channel_latest_stream(spark, source, f"{folder}/state", f"{folder}/checkpoint", files=files)
     return read_latest(spark, f"{folder}/state", column_names(CHANNELS), schema=state_schema(CHANNELS))
 
 
 def stream_trending_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day counts of on-time watch and about pages, and of late captures left out."""
     folder = run_dir(spark, "stream-trending-counts")
-    jobs.trending_counts_stream(spark, tables_dir, f"{folder}/out", f"{folder}/checkpoint",
-                                files="page_captures.parquet")
+    source, files = _source(spark, tables_dir, "page_captures")
+    jobs.trending_counts_stream(spark, source, f"{folder}/out", f"{folder}/checkpoint", files=files)
     layout = StructType([StructField(c, LongType(), True) for c in ("video_urls", "channel_urls", "dropped")]
                         + [PAGES["extraction_date"]])
     return read_or_empty(spark, f"{folder}/out/counts", layout).select(

@@ -77,6 +77,17 @@ def overwrite(df: DataFrame, path: str, partition_col: str | None = None) -> Non
         df.write.mode("overwrite").parquet(path)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder (as opposed to a single file)."""
+    sc = getattr(spark, "sparkContext", None)
+    jvm = getattr(sc, "_jvm", None) if sc is not None else None
+    if jvm is None:
+        return not path.rstrip("/").endswith(".parquet")
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
     """Values of ``column`` that have a partition folder under ``path`` (one listing, no job)."""
     if not path_exists(spark, path):

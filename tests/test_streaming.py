@@ -122,3 +122,18 @@ def test_upsert_writes_only_newer_versions(spark, tmp_path):
     upsert_latest(spark, later, state, cols)
     assert spark.read.parquet(state).count() == 3
     assert sorted(map(tuple, read_latest(spark, state, cols).collect())) == [("a", "A2", d2), ("b", "B1", d1)]
+
+
+def test_stream_queries_read_folder_tables(spark, tmp_path):
+    from mirante.plans import streams
+    from mirante.operators.records import parse_videos
+
+    # The same tables stored as folders of part files instead of single files.
+    root = tmp_path / "tables"
+    for table in ("page_captures", "channel_landing"):
+        spark.read.parquet(f"{tables_dir('sf0.01')}/{table}.parquet").repartition(3).write.parquet(
+            str(root / f"{table}.parquet"))
+    got = streams.stream_video_records(spark, str(root))
+    want = parse_videos(spark.read.parquet(str(root / "page_captures.parquet")))
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    assert streams.stream_channel_latest(spark, str(root)).count() > 0

@@ -86,3 +86,25 @@ def trending_channels(pages: DataFrame, videos: DataFrame | None = None, days: l
     if videos is None:
         videos = trending_videos(pages, days, site)
     return follow(channel_frontier(videos), picked_channel_records(pages, days, site), CHANNEL_FIELDS)
+
+
+def frontier_coverage(pages: DataFrame, days: list | None = None, site: Site = DEFAULT_SITE) -> DataFrame:
+    """Per day and page kind: frontier URLs, how many have no usable capture, and their share.
+
+    The video frontier is the day's trending links; the channel frontier comes from the video
+    records of the captured watch pages. Counting is a left join of each frontier to the picked
+    captures on ``(url, extraction_date)``, aggregated per day.
+    """
+    video_frontier = trending_urls(pages, days, site)
+    picked_videos = picked_video_records(pages, days, site)
+    videos = video_frontier.join(picked_videos.select(*KEY, F.lit(True).alias("_got")), KEY, "left")
+    channel_urls = channel_frontier(follow(video_frontier, picked_videos, VIDEO_FIELDS))
+    picked_channels = pick_captures(_of_kind(pages, "channel", days).select(
+        *_PICK_COLUMNS, "extraction_date", F.col("html").isNotNull().alias("_body")), has_body=F.col("_body"))
+    channels = channel_urls.join(picked_channels.select(*KEY, F.lit(True).alias("_got")), KEY, "left")
+    both = videos.select("extraction_date", F.lit("video").alias("kind"), "_got").unionByName(
+        channels.select("extraction_date", F.lit("channel").alias("kind"), "_got"))
+    return both.groupBy("extraction_date", "kind").agg(
+        F.count(F.lit(1)).alias("frontier_urls"),
+        F.count(F.when(F.col("_got").isNull(), 1)).alias("missing_urls"),
+    ).withColumn("missing_share", (F.col("missing_urls") / F.col("frontier_urls")).cast("double"))

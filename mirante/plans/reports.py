@@ -15,6 +15,7 @@ from ..functions.conform import conform
 from ..functions.ids import channel_from_link
 from ..operators import analytics as A
 from ..operators import captures as C
+from ..operators import crawl as CR
 from ..operators import graph as G
 from ..operators import models as M
 from ..operators import similarity as S
@@ -264,6 +265,11 @@ def fetch_redundancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.fetch_redundancy(read_captures(spark, tables_dir))
 
 
+def frontier_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and page kind: frontier URLs without a usable capture, and their share."""
+    return CR.frontier_coverage(read_captures(spark, tables_dir))
+
+
 def crawl_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each day's crawl of each page kind took, and its late fetches."""
     return C.crawl_window(read_captures(spark, tables_dir))

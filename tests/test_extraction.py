@@ -303,3 +303,28 @@ def test_markup_and_sections_match_brute_force(spark):
     for r in extraction.trending_section(spark, root).collect():
         m = re.search(r"FEtrending.*FEtrending", py_normalise(rows[r.capture_id]["html"]))
         assert r.section == (m.group(0) if m else None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frontier_coverage_matches_brute_force(spark, folder):
+    from mirante.plans import reports
+
+    rows = captures(spark, folder)
+    frontier = py_frontier(rows)
+    picks = py_picks(rows)
+    video_pick = {k: v for k, v in picks.items() if v["kind"] == "video"}
+    channel_pick = {k for k, v in picks.items() if v["kind"] == "channel"}
+    about = set()
+    for (url, day) in frontier:
+        if (url, day) in video_pick:
+            link = py_video(video_pick[(url, day)]["html"])["channel_link"]
+            if link:
+                about.add((link + "/about", day))
+    want = {}
+    for kind, urls, have in (("video", frontier, video_pick.keys()), ("channel", about, channel_pick)):
+        for url, day in urls:
+            total, missing = want.get((day, kind), (0, 0))
+            want[(day, kind)] = (total + 1, missing + ((url, day) not in have))
+    got = {(r.extraction_date, r.kind): (r.frontier_urls, r.missing_urls)
+           for r in reports.frontier_coverage(spark, tables_dir(folder)).collect()}
+    assert got == want

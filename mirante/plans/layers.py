@@ -153,10 +153,13 @@ def bootstrap_silver(spark: SparkSession, silver_dir: str) -> dict[str, bool]:
     }
 
 
-def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, table: str) -> None:
+def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, table: str,
+                base: DataFrame | None = None) -> None:
     """Append to silver the conformed rows of ``batch`` (landed rows with ``day``) not yet stored.
 
-    Reruns and re-landings add nothing; a missing batch is reported and skipped.
+    ``base`` is an optional read-only part of silver kept elsewhere (such as an existing history
+    table); its rows count as stored. Reruns and re-landings add nothing; a missing batch is
+    reported and skipped.
     """
     if batch is None:
         log.warning("no landed %s to load; skipped", table)
@@ -168,8 +171,10 @@ def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, t
     # The batch's dates (bounded by the calendar) prune silver to the partitions a row can match.
     days = [r[0] for r in conformed.select("extraction_date").distinct().collect()]
     dated = [d for d in days if d is not None]
-    stored = store.read_layer(spark, path, schema).where(
-        F.col("extraction_date").isin(dated) | F.col("extraction_date").isNull())
+    same_days = F.col("extraction_date").isin(dated) | F.col("extraction_date").isNull()
+    stored = store.read_layer(spark, path, schema).where(same_days)
+    if base is not None:
+        stored = stored.unionByName(base.select(*column_names(schema)).where(same_days))
     new_rows = layers.rows_to_append(conformed, stored, schema)
     staged = f"{run_dir(spark, 'silver-stage')}/{table}"
     store.overwrite(new_rows, staged)
@@ -178,10 +183,12 @@ def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, t
 
 
 def _silver_load(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Silver after loading every landed day: the existing history (kept where it is, read-only)
+    plus the rows appended to a new silver folder."""
     silver_dir = f"{run_dir(spark, 'silver')}/silver"
-    store.overwrite(history(spark, tables_dir, table), f"{silver_dir}/{table}", "extraction_date")
-    load_silver(spark, landed(spark, tables_dir, table), silver_dir, table)
-    return store.read_layer(spark, f"{silver_dir}/{table}", TABLES[table])
+    base = history(spark, tables_dir, table)
+    load_silver(spark, landed(spark, tables_dir, table), silver_dir, table, base=base)
+    return base.unionByName(store.read_layer(spark, f"{silver_dir}/{table}", TABLES[table]))
 
 
 def silver_load_videos(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,16 +71,20 @@ def outcome(status: Column | str) -> Column:
 
 
 def capture_errors_daily(pages: DataFrame) -> DataFrame:
-    """Fetch health per day, page kind and outcome."""
-    return (
+    """Fetch health per day, page kind and outcome.
+
+    Counts are taken per URL first (partially aggregated, so a URL fetched very often is one row),
+    then per day, kind and outcome, where the distinct URLs are simply the per-URL rows."""
+    per_url = (
         pages.select("extraction_date", "kind", "url", outcome("status").alias("outcome"),
                      F.col("html").isNotNull().alias("_body"))
-        .groupBy("extraction_date", "kind", "outcome")
-        .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.countDistinct("url").alias("urls"),
-            F.count(F.when(F.col("_body"), 1)).alias("with_html"),
-        )
+        .groupBy("extraction_date", "kind", "outcome", "url")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("_body"), 1)).alias("_with_html"))
+    )
+    return per_url.groupBy("extraction_date", "kind", "outcome").agg(
+        F.sum("_n").alias("attempts"),
+        F.count(F.lit(1)).alias("urls"),
+        F.sum("_with_html").alias("with_html"),
     )
 
 

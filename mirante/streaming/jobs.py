@@ -145,9 +145,12 @@ def _close_micros(day: dt.date) -> int:
 def _day_counts(spark: SparkSession, seen_dir: str, late_dir: str, days: list) -> DataFrame:
     seen = store.read_layer(spark, seen_dir, SEEN).where(F.col("extraction_date").isin(days))
     late = store.read_layer(spark, late_dir, LATE).where(F.col("extraction_date").isin(days))
-    on_time = seen.groupBy("extraction_date").agg(
-        F.countDistinct(F.when((F.col("kind") == "video") & F.col("body"), F.col("url"))).alias("video_urls"),
-        F.countDistinct(F.when((F.col("kind") == "channel") & F.col("body"), F.col("url"))).alias("channel_urls"))
+    with_body = seen.where(F.col("body")).select("extraction_date", "kind", "url").distinct()
+    on_time = seen.select("extraction_date").distinct().join(
+        with_body.groupBy("extraction_date").agg(
+            F.count(F.when(F.col("kind") == "video", 1)).alias("video_urls"),
+            F.count(F.when(F.col("kind") == "channel", 1)).alias("channel_urls")),
+        "extraction_date", "left")
     dropped = late.groupBy("extraction_date").agg(F.count(F.lit(1)).alias("dropped"))
     return on_time.join(dropped, "extraction_date", "full").select(
         "extraction_date", F.coalesce("video_urls", F.lit(0)).alias("video_urls"),

@@ -14,16 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import DEFAULT_SITE, Site, field_patterns
 from ..functions.text import first_match
-from ..session import run_dir
+from ..session import drop_dir, materialize, run_dir
 from .markup import normalise_markup
 
 
-def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def identity_edges(pages: DataFrame, site: Site = DEFAULT_SITE) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges of the channel-identity graph from watch pages.
 
@@ -76,30 +70,49 @@ def handle_changes(pairs: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
-    """``(id, component)``: each node labelled with the smallest id of its component.
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, component)``: each node labelled with the smallest id of its component."""
+    stars = component_stars(spark, edges.select("src", "dst"))
+    return nodes.select("id").join(stars, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component"))
+
+
+def component_stars(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``(id, component)`` for every node that has an edge and is not its component's smallest id.
 
-    Min-label propagation over both edge directions; each round every node takes the smallest
-    label among itself and its neighbours, until no label changes.
+    Alternating star steps: a *large star* links every larger neighbour of a node to the smallest id
+    around it, a *small star* does the same with its smaller neighbours. The edges of a component
+    shrink to one star around its smallest id in about log(n) rounds, whatever the length of its
+    longest chain; the loop ends only when a round changes nothing. Both steps are aggregations and
+    equi-joins, so a node with very many edges is split by adaptive execution.
     """
     folder = run_dir(spark, "components")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(spark, both, f"{folder}/edges")
-    labels = materialize(spark, nodes.select("id", F.col("id").alias("component")), f"{folder}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        offers = both.join(labels, both["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("component").alias("offer"))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("component", F.coalesce("offer", "component")).alias("component"),
-            (F.col("offer") < F.col("component")).alias("_moved"))
-        updated = materialize(spark, updated, f"{folder}/labels-{round_no}")
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.select("id", "component")
-        if moved == 0:
+    current = materialize(spark, edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct(), f"{folder}/0")
+    seen, round_no = _edge_digest(current), 0
+    while seen[0]:
+        round_no += 1
+        both = current.unionByName(current.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        low = both.groupBy("src").agg(F.min("dst").alias("_low")).select(
+            "src", F.least("src", "_low").alias("_low"))
+        large = both.join(low, "src").where(F.col("dst") > F.col("src")).select(
+            F.col("dst").alias("src"), F.col("_low").alias("dst")).distinct()
+        low = large.groupBy("src").agg(F.min("dst").alias("_low"))
+        small = large.join(low, "src").select(F.explode(F.array(
+            F.struct("src", F.col("_low").alias("dst")), F.struct(F.col("dst").alias("src"), F.col("_low").alias("dst"))
+        )).alias("e")).select("e.src", "e.dst").where(F.col("src") != F.col("dst")).distinct()
+        current = materialize(spark, small, f"{folder}/{round_no}")
+        drop_dir(spark, f"{folder}/{round_no - 1}")
+        digest = _edge_digest(current)
+        if digest == seen:
             break
-    return labels
+        seen = digest
+    return current.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+
+
+def _edge_digest(edges: DataFrame) -> tuple:
+    """Number of edges and an order-free checksum of them."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(20,0)"))).first())
 
 
 def canonical_identifiers(components: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .licenses import find_licenses
+from .main_text import main_texts
 from .mixing import mix_documents
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_documents
@@ -75,3 +76,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_pattern = F.filter("spans", lambda s: s["kind"] != "tagged")
     return found.select("doc_id", of("assign").alias("n_assign"), of("access").alias("n_access"), of("hex").alias("n_hex"),
                         F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_texts(spark, read_table(spark, tables_dir, "pages"))

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize, run_dir
+
 #: Fields of a record's header line after its URL, by the version that the file's first record states.
 ARC_FIELDS = {b"1": ["ip", "date", "content_type", "length"],
               b"2": ["ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"]}
@@ -102,6 +104,8 @@ def mark_revisits(records: DataFrame, order: Column, least_bytes: int = 0) -> Da
     big = F.col("payload_bytes") >= least_bytes
     first = records.where(big).groupBy("payload_digest").agg(
         F.max(F.struct(order.alias("order"), "record_id"))["record_id"].alias("_original"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n")
+    spark = records.sparkSession
+    first = materialize(spark, first, f"{run_dir(spark, 'revisits')}/originals")  # else the archives are parsed once more
     if first.count() <= BROADCAST_PAYLOADS:
         first = F.broadcast(first)
     other = big & F.col("_original").isNotNull() & (F.col("_original") != F.col("record_id"))

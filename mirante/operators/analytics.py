@@ -32,18 +32,11 @@ def tier(subscriptions: Column | str) -> Column:
 def top_k_with_ties(scores: DataFrame, group: list[str], value: str, k: int) -> DataFrame:
     """Rows whose ``rank = 1 + #rows of the group with a larger value`` is at most ``k``.
 
-    Ranks come from a per-group histogram of values (one row per distinct value), so no task sorts
-    all rows of a group; the few values that make the cut are broadcast back (at most ``k`` per
-    group). Adds an INT ``rank`` column.
+    Spark drops rows beyond the ``k``-th rank in every task before the shuffle, so a large group sends
+    few rows to the task that ranks it. Adds an INT ``rank`` column.
     """
-    hist = scores.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*group).orderBy(F.col(value).desc())
-    cut = (
-        hist.withColumn("rank", (F.sum("_n").over(w) - F.col("_n") + 1).cast("int"))
-        .where(F.col("rank") <= k)
-        .select(*group, value, "rank")
-    )
-    return scores.join(F.broadcast(cut), [*group, value], "inner")
+    return scores.where(F.col(value).isNotNull()).withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
 
 
 # --- videos ----------------------------------------------------------------------------------

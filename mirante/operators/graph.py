@@ -9,6 +9,8 @@ would carry the joined plan's size estimate forward and let it grow round after
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +125,7 @@ def canonical_identifiers(components: DataFrame) -> DataFrame:
 
 
 def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: float = 0.85,
-                         rel_tol: float = 1e-7, max_rounds: int = 1000) -> DataFrame:
+                         rel_tol: float = 1e-7) -> DataFrame:
     """PageRank over channels linked by the days they trend together.
 
     ``membership`` holds distinct ``(node, day)`` pairs. The weight of ``a—b`` is the number of
@@ -132,10 +134,9 @@ def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: fl
     receives ``Σ_{d∋b} (S_d − x(b))``. Nodes with ``W = 0`` spread their score evenly; teleport is
     uniform.
 
-    Stopping rule: after a round whose total (L1) change is ``δ``, every score is within
-    ``damping / (1 − damping) · δ`` of the fixed point, and every score is at least
-    ``(1 − damping) / n``; so stopping once ``δ ≤ rel_tol · (1 − damping)² / (damping · n)`` puts
-    each score within ``rel_tol`` relative of the exact fixed point.
+    Stopping rule: changes shrink by about ``damping`` a round, so what is still to come is about
+    ``damping / (1 - damping)`` times the last change. The loop ends when that is within ``rel_tol`` of every
+    channel's own score; the test does not depend on how many channels there are.
     """
     folder = run_dir(spark, "pagerank")
     sizes = membership.groupBy("day").agg(F.count(F.lit(1)).alias("_size"))
@@ -154,19 +155,20 @@ def pagerank_co_trending(spark: SparkSession, membership: DataFrame, damping: fl
                         f"{folder}/score-0")
     dangling = score.agg(F.sum(F.when(F.col("w") == 0, F.col("score")))).first()[0] or 0.0
     base = (1.0 - damping) / n
-    stop_at = rel_tol * (1.0 - damping) ** 2 / (damping * n)
-    for round_no in range(1, max_rounds + 1):
+    stop_at = rel_tol * (1.0 - damping) / damping
+    for round_no in itertools.count(1):
         x = F.when(F.col("w") > 0, F.col("score") / F.col("w")).otherwise(F.lit(0.0))
         per_day = member.join(score.select("node", x.alias("x")), "node").groupBy("day").agg(F.sum("x").alias("s"))
         reached = member.join(per_day, "day").groupBy("node").agg(F.sum("s").alias("_sum_s"))
         inflow = F.coalesce(F.col("_sum_s"), F.lit(0.0)) - F.col("days") * x
         new_score = F.lit(base) + F.lit(damping) * (inflow + F.lit(dangling / n))
         new = materialize(spark, score.join(reached, "node", "left").select(
-            "node", "w", "days", new_score.alias("score"), F.abs(new_score - F.col("score")).alias("_delta")),
+            "node", "w", "days", new_score.alias("score"), F.abs(new_score / F.col("score") - 1).alias("_delta")),
             f"{folder}/score-{round_no}")
-        delta, dangling = new.agg(F.sum("_delta"), F.sum(F.when(F.col("w") == 0, F.col("score")))).first()
+        delta, dangling = new.agg(F.max("_delta"), F.sum(F.when(F.col("w") == 0, F.col("score")))).first()
         dangling = dangling or 0.0
         score = new.select("node", "w", "days", "score")
+        drop_dir(spark, f"{folder}/score-{round_no - 1}")
         if delta is None or delta <= stop_at:
             break
     return score.select("node", "score")

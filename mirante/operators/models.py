@@ -128,11 +128,18 @@ def tier_promotion(spark: SparkSession, gold_channels: DataFrame, gold_videos: D
     feats = VectorAssembler(inputCols=PROMOTION_FEATURES, outputCol="features").transform(
         promotion_features(gold_channels, gold_videos))
     labelled = feats.where(F.col("label").isNotNull())
-    last = labelled.agg(F.max("_t")).first()[0]
-    train = labelled.where(F.col("_t") <= (last or 0) - holdout_days)
-    test = labelled.where(F.col("_t") > (last or 0) - holdout_days)
-    if train.where(F.col("label") == 1).limit(1).count() == 0:
+    last = labelled.agg(F.max("_t")).first()[0] or 0
+    # Labels look a promotion horizon ahead, so training ends that long before the held-out days begin.
+    train = labelled.where(F.col("_t") <= last - holdout_days - PROMOTION_HORIZON_DAYS)
+    test = labelled.where(F.col("_t") > last - holdout_days)
+    held_out = train.select("label").distinct().count() == 2
+    if not held_out:  # too little history for both: fit on all of it and report no held-out figure
         train = labelled
+    latest = channel_state(feats, ["channel_id", "extraction_date", "_t"]).select("channel_id", "_t")
+    if train.select("label").distinct().count() < 2:  # nothing to learn from yet
+        return feats.join(latest, ["channel_id", "_t"]).select(
+            "channel_id", "extraction_date", F.col("tier").cast("int").alias("tier"), F.lit(None).cast("double").alias("probability"),
+            F.lit(None).cast("boolean").alias("predicted"), F.lit(None).cast("double").alias("holdout_auc"))
     # Promotions are rare: weight each class by the inverse of its share so both count equally.
     positives, total = train.agg(F.sum("label"), F.count(F.lit(1))).first()
     positives = positives or 0.0
@@ -141,9 +148,8 @@ def tier_promotion(spark: SparkSession, gold_channels: DataFrame, gold_videos: D
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="_weight", maxIter=50,
                                regParam=0.01).fit(train.withColumn("_weight", weight))
     auc = None
-    if test.select("label").distinct().count() == 2:
+    if held_out and test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
-    latest = channel_state(feats, ["channel_id", "extraction_date", "_t"]).select("channel_id", "_t")
     scored = model.transform(feats.join(latest, ["channel_id", "_t"]))
     return scored.select(
         "channel_id", "extraction_date", F.col("tier").cast("int").alias("tier"),

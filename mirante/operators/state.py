@@ -48,7 +48,7 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, state_dir: str, cols:
     """
     incoming = latest_rows(updates.select(*cols), cols, key, order)
     if store.path_exists(spark, state_dir):
-        stored = (read_latest(spark, state_dir, cols, key, order)
+        stored = (read_latest(spark, state_dir, cols, key, order, incoming.schema)
                   .join(incoming.select(key), key, "left_semi")
                   .select(key, F.col(order).alias("_stored")))
         incoming = incoming.join(stored, key, "left").where(

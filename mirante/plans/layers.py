@@ -26,7 +26,7 @@ from ..schemas import (
 )
 from ..session import run_dir
 from ..sources import csvio, store
-from ..sources.tables import read_captures, read_table
+from ..sources.tables import read_captures, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -204,20 +204,16 @@ def silver_load_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver tables checked and created when absent, described column by column with row counts.
 
-    The existing history tables are the silver tables; bootstrapping leaves them untouched.
+    The history tables of ``tables_dir`` are the silver tables. Each is checked where it lies and neither copied nor
+    changed; an absent one is created empty in the run folder.
     """
-    silver_dir = f"{run_dir(spark, 'silver-bootstrap')}/silver"
-    for table in TABLES:
-        store.overwrite(history(spark, tables_dir, table), f"{silver_dir}/{table}", "extraction_date")
-    bootstrap_silver(spark, silver_dir)
-    return describe_tables(spark, silver_dir)
-
-
-def describe_tables(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """One row per silver table and column: position, name, Spark SQL type and the table's rows."""
-    described = []
+    folder, described = run_dir(spark, "silver-bootstrap"), []
     for table, schema in TABLES.items():
-        rows = store.read_layer(spark, f"{silver_dir}/{table}", schema).count()
+        path = table_path(tables_dir, HISTORY[table])
+        if not store.path_exists(spark, path):
+            path = f"{folder}/silver/{table}"
+            store.create_if_absent(spark, path, schema, "extraction_date")
+        rows = store.read_layer(spark, path, schema).count()
         described += [(table, i + 1, f.name, f.dataType.simpleString(), rows) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(
         described, "table_name string, position int, column_name string, data_type string, rows bigint")
@@ -290,9 +286,7 @@ def gold_day_refresh(spark: SparkSession, tables_dir: str, run_date: str = "2025
     """Gold channels of one date, refreshed from silver without touching other dates."""
     day = dt.date.fromisoformat(run_date)
     gold_path = f"{run_dir(spark, 'gold-refresh')}/gold/channels"
-    silver = silver_rows(spark, tables_dir, "channels")
-    store.overwrite(layers.gold_channels(silver), gold_path, "extraction_date")
-    refresh_gold_day(spark, silver, gold_path, day)
+    refresh_gold_day(spark, silver_rows(spark, tables_dir, "channels"), gold_path, day)
     gold = store.read_layer(spark, gold_path, _gold_channel_layout())
     return gold.where(F.col("extraction_date") == F.lit(day)).select(*GOLD_CHANNELS.fieldNames())
 
@@ -316,24 +310,11 @@ def archive_pages(pages: DataFrame, archive_dir: str, days: list[dt.date] | None
     and nothing else.
 
     ``days`` are the days being rewritten (default: the days of ``pages``, found from the
-    ``extraction_date`` column alone). Their stored (day, kind) partitions are first replaced by
-    empty ones, then Spark writes the new rows (dynamic partition overwrite), so the pages are read
-    once and never cached.
+    ``extraction_date`` column alone). The pages are read once and never cached.
     """
-    spark = pages.sparkSession
     if days is None:
         days = [r[0] for r in pages.select("extraction_date").distinct().collect()]
-    stale = []
-    stored_days = store.partition_values(spark, archive_dir, "extraction_date")
-    for day in sorted(days):
-        if day.isoformat() in stored_days:
-            folder = f"{archive_dir}/extraction_date={day.isoformat()}"
-            stale += [f"extraction_date={day.isoformat()}/kind={k}"
-                      for k in sorted(store.partition_values(spark, folder, "kind"))]
-    store.clear_partitions(pages.select(*PAGES.fieldNames()), archive_dir, stale)
-    (pages.select(*PAGES.fieldNames()).hint("rebalance", "extraction_date", "kind").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("extraction_date", "kind").parquet(archive_dir))
+    store.replace_partitions(pages.select(*PAGES.fieldNames()), archive_dir, ["extraction_date", "kind"], days)
 
 
 def read_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -103,27 +103,43 @@ def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
             if st.isDirectory() and st.getPath().getName().startswith(prefix)}
 
 
-def clear_partitions(df: DataFrame, path: str, folders: list[str]) -> None:
-    """Replace partition folders (relative to ``path``) with empty ones of ``df``'s data columns."""
-    if not folders:
-        return
-    partition_cols = [part.split("=", 1)[0] for part in folders[0].split("/")]
-    empty = df.limit(0).drop(*partition_cols)
+def partition_folders(spark: SparkSession, path: str, columns: list[str], first: set[str]) -> list[str]:
+    """Stored partition folders, relative to ``path``, whose first column has one of the values ``first``."""
+    found = [f"{columns[0]}={v}" for v in sorted(partition_values(spark, path, columns[0]) & first)]
+    for column in columns[1:]:
+        found = [f"{f}/{column}={v}" for f in found for v in sorted(partition_values(spark, f"{path}/{f}", column))]
+    return found
+
+
+def file_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the data files directly in a folder (one listing, no job)."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return {st.getPath().getName() for st in fs.listStatus(hadoop_path)} if fs.exists(hadoop_path) else set()
+
+
+def write_empty(df: DataFrame, path: str, folders: list[str], columns: list[str]) -> None:
+    """Make each partition folder hold no rows, in ``df``'s layout."""
+    empty = df.sparkSession.createDataFrame([], df.drop(*columns).schema)
     for folder in folders:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{folder}")
+        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       days: list[dt.date] | None = None) -> None:
-    """Replace only the partitions ``df`` has rows for (dynamic overwrite).
+def replace_partitions(df: DataFrame, path: str, partition_cols: str | list[str], days: list[dt.date] | None = None) -> None:
+    """Replace only the partitions that ``df`` has rows for (dynamic overwrite).
 
-    ``days`` lists partitions the caller is rewriting: those already stored are first replaced by
-    empty ones, so a day that now has no rows leaves no stale rows. ``df`` is read once, by the
-    write; the stored partitions are found by listing the table's folder.
+    ``days`` lists the values of the first partition column that the caller rewrites. New rows are written
+    first; only then are stored partitions of those days emptied that this write did not touch. So a write that
+    fails leaves the old rows, and ``df`` may read the partitions it replaces. With one partition column, a day
+    without rows gets an empty partition.
     """
-    if days:
-        stored = partition_values(df.sparkSession, path, partition_col)
-        clear_partitions(df, path, [f"{partition_col}={d.isoformat()}" for d in sorted(days)
-                                    if d.isoformat() in stored])
-    (by_partition(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    spark, path = df.sparkSession, path.rstrip("/")
+    columns = [partition_cols] if isinstance(partition_cols, str) else partition_cols
+    listed = {d.isoformat() for d in days or []}
+    before = {f: file_names(spark, f"{path}/{f}") for f in partition_folders(spark, path, columns, listed)} if listed else {}
+    (df.hint("rebalance", *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*columns).parquet(path))
+    stale = [f for f, names in before.items() if names == file_names(spark, f"{path}/{f}")]
+    if len(columns) == 1:
+        stale += [f"{columns[0]}={v}" for v in sorted(listed - partition_values(spark, path, columns[0]))]
+    write_empty(df, path, stale, columns)

@@ -40,10 +40,14 @@ def _run(query_builder, checkpoint_dir: str, once: bool = True) -> None:
         query.awaitTermination()
 
 
-def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1,
+def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None,
                 files: str | None = None) -> DataFrame:
-    """A folder of Parquet files as a stream; ``files`` is an optional glob over the file names."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """A folder of Parquet files as a stream; ``files`` is an optional glob over the file names.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if files:
         reader = reader.option("pathGlobFilter", files)
     return reader.parquet(source)
@@ -56,7 +60,7 @@ def _in_dates(spark: SparkSession, path: str, schema: StructType, batch: DataFra
 
 
 def video_records_stream(spark: SparkSession, source: str, target: str, checkpoint_dir: str,
-                         files_per_batch: int = 1, once: bool = True, files: str | None = None) -> None:
+                         files_per_batch: int | None = None, once: bool = True, files: str | None = None) -> None:
     """Parse watch-page captures arriving in ``source`` into the records table at ``target``."""
     parsed = parse_videos(read_stream(spark, source, PAGES, files_per_batch, files))
     schema = StructType([f for f in parsed.schema.fields])
@@ -72,7 +76,7 @@ def video_records_stream(spark: SparkSession, source: str, target: str, checkpoi
 
 
 def channel_latest_stream(spark: SparkSession, source: str, state_dir: str, checkpoint_dir: str,
-                          files_per_batch: int = 1, once: bool = True, files: str | None = None) -> None:
+                          files_per_batch: int | None = None, once: bool = True, files: str | None = None) -> None:
     """Upsert landed channel rows arriving in ``source`` into the current-state table."""
     cols = column_names(CHANNELS)
     rows = conform(read_stream(spark, source, bronze_schema("channels"), files_per_batch, files), CHANNELS).where(
@@ -94,11 +98,12 @@ PROGRESS = StructType([StructField("batch_id", LongType(), True), PAGES["fetched
 
 
 def trending_counts_stream(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1, once: bool = True, files: str | None = None) -> None:
+                           files_per_batch: int | None = None, once: bool = True, files: str | None = None,
+                           now: dt.datetime | None = None) -> None:
     """Per-day counts of on-time watch and about pages, late captures counted as dropped.
 
-    A day is emitted once the stream's event time (the latest ``fetched_at`` seen) has passed
-    01:00 UTC of the following day; until then its captures are only kept in the state tables. A
+    A day is emitted once the clock (``now``, by default the current time) or the stream's event time
+    (the latest ``fetched_at`` seen) has passed 01:00 UTC of the following day; until then its captures are only kept in the state tables. A
     closed day is rewritten if more of its captures arrive later, so its counts stay complete.
     """
     pages = read_stream(spark, source, PAGES, files_per_batch, files).where(F.col("kind").isin("video", "channel"))
@@ -106,9 +111,10 @@ def trending_counts_stream(spark: SparkSession, source: str, out_dir: str, check
     progress_dir, counts_dir = f"{out_dir}/progress", f"{out_dir}/counts"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("_late", is_late("fetched_at", "extraction_date", GRACE_HOURS)).persist()
+        batch = batch.select("capture_id", "kind", "url", "extraction_date", "fetched_at", F.col("html").isNotNull().alias("body"),
+                             is_late("fetched_at", "extraction_date", GRACE_HOURS).alias("_late")).persist()
         seen = batch.where(~F.col("_late")).select(
-            "kind", "url", "extraction_date", F.col("html").isNotNull().alias("body")).distinct()
+            "kind", "url", "extraction_date", "body").distinct()
         late = batch.where(F.col("_late")).select("capture_id", "extraction_date").distinct()
         if store.path_exists(spark, seen_dir):
             seen = seen.join(_in_dates(spark, seen_dir, SEEN, seen), ["kind", "url", "extraction_date", "body"],
@@ -123,8 +129,8 @@ def trending_counts_stream(spark: SparkSession, source: str, out_dir: str, check
             spark.createDataFrame([(batch_id, newest)], PROGRESS).write.mode("append").parquet(progress_dir)
         watermark = store.read_or_empty(spark, progress_dir, PROGRESS).agg(
             F.max(F.unix_micros("fetched_at"))).first()[0]
-        if watermark is None:
-            return
+        clock = int((now or dt.datetime.now(dt.timezone.utc)).timestamp() * 1_000_000)
+        watermark = max(watermark or 0, clock)
         emitted = {r[0] for r in store.read_or_empty(spark, counts_dir, COUNTS).select("extraction_date").distinct()
                    .collect()}
         known = {r[0] for r in store.read_or_empty(spark, seen_dir, SEEN).select("extraction_date")

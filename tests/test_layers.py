@@ -204,3 +204,25 @@ def test_load_order_does_not_matter(spark, tmp_path):
     one_shot = jobs.silver_load_videos(spark, root)
     assert results[0][0] == sorted(map(repr, one_shot.collect()))
     assert results[0][1] == sorted(map(repr, jobs.gold_video_rows(spark, root).collect()))
+
+
+def test_partition_rewrites_are_safe(spark, tmp_path):
+    path, day = str(tmp_path / "table"), dt.date(2025, 5, 1)
+    rows = spark.createDataFrame([(1, day), (2, day + dt.timedelta(days=1))], "x int, d date")
+    store.replace_partitions(rows, path, "d")
+    stored = lambda: sorted(r.x for r in spark.read.schema(rows.schema).parquet(path).collect())
+    # A day rewritten from itself keeps its rows.
+    store.replace_partitions(spark.read.schema(rows.schema).parquet(path).where(F.col("d") == F.lit(day)), path, "d", [day])
+    assert stored() == [1, 2]
+    # A write that fails leaves the old day.
+    with pytest.raises(Exception):
+        store.replace_partitions(rows.withColumn("x", F.raise_error(F.lit("stop")).cast("int")), path, "d", [day])
+    assert stored() == [1, 2]
+    # A day that has no rows any more loses its old ones; one that never had any gets an empty partition.
+    store.replace_partitions(rows.where("false"), path, "d", [day, dt.date(2025, 6, 1)])
+    assert stored() == [2] and store.partition_values(spark, path, "d") == {"2025-05-01", "2025-05-02", "2025-06-01"}
+
+
+def test_bootstrap_creates_an_absent_table(spark, tmp_path):
+    rows = {r.table_name: r.rows for r in jobs.silver_bootstrap(spark, str(tmp_path)).collect()}
+    assert rows == {"videos": 0, "channels": 0}

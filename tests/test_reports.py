@@ -376,12 +376,12 @@ def test_promotion_model_held_out_accuracy(spark):
     from mirante.operators.models import tier_promotion
     from mirante.schemas import CHANNELS, VIDEOS
 
-    # Made-up channels: half grow 3% a day from 60 thousand subscribers, half stay flat.
+    # Made-up channels: half grow 3% a day and pass 100 thousand subscribers one after another, half stay flat.
     start = dt.date(2025, 3, 1)
     rows = []
     for c in range(40):
-        for day in range(40):
-            subs = int(60_000 * 1.03 ** day) if c % 2 == 0 else 50_000 + c
+        for day in range(70):
+            subs = int(100_000 * 1.03 ** (day - 10 - c)) if c % 2 == 0 else 50_000 + c
             rows.append((f"UC{c:03d}", None, None, None, subs, None, None, None, None, start + dt.timedelta(days=day)))
     channels = spark.createDataFrame(rows, CHANNELS)
     videos = spark.createDataFrame([], VIDEOS)
@@ -389,6 +389,11 @@ def test_promotion_model_held_out_accuracy(spark):
     auc = out.select("holdout_auc").first()[0]
     assert auc is not None and auc >= 0.8
     assert out.count() == 40
+    # Without earlier promotions there is nothing to hold out against, and one day gives nothing to learn.
+    short = tier_promotion(spark, channels.where("extraction_date < '2025-03-20'"), videos)
+    assert short.count() == 40 and short.where("holdout_auc is not null").isEmpty()
+    one_day = tier_promotion(spark, channels.where("extraction_date = '2025-03-02'"), videos)
+    assert one_day.count() == 40 and one_day.where("probability is not null").isEmpty()
 
 
 def test_channel_segments_recover_clear_groups(spark):

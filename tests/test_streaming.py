@@ -97,16 +97,30 @@ def test_trending_counts_wait_for_the_close(spark, tmp_path):
         return dt.datetime.combine(day, dt.time()) + dt.timedelta(hours=hours)
 
     os.makedirs(source)
+    clock = at(24.5).replace(tzinfo=dt.timezone.utc)  # before the day's close
     deliver("a", [(1, "video", "u1", "<p/>", 200, None, day, at(10)),
                   (2, "video", "u2", None, None, "ReadTimeout", day, at(24.5))])
-    jobs.trending_counts_stream(spark, str(source), out, ckpt, files_per_batch=100)
+    jobs.trending_counts_stream(spark, str(source), out, ckpt, now=clock)
     assert not os.path.exists(f"{out}/counts") or spark.read.parquet(f"{out}/counts").count() == 0
     deliver("b", [(3, "channel", "u3", "<p/>", 200, None, day, at(25.5)),
                   (4, "video", "u4", "<p/>", 200, None, day + dt.timedelta(days=1), at(26))])
-    jobs.trending_counts_stream(spark, str(source), out, ckpt, files_per_batch=100)
+    jobs.trending_counts_stream(spark, str(source), out, ckpt, now=clock)
     got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)
            for r in spark.read.parquet(f"{out}/counts").collect()}
     assert got == {day: (1, 0, 1)}
+    # By the clock both days are over, although no later fetch says so.
+    jobs.trending_counts_stream(spark, str(source), str(tmp_path / "all"), str(tmp_path / "ckpt-all"))
+    got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)
+           for r in spark.read.parquet(str(tmp_path / "all" / "counts")).collect()}
+    assert got == {day: (1, 0, 1), day + dt.timedelta(days=1): (1, 0, 0)}
+
+
+def test_latest_state_starts_with_an_empty_update(spark, tmp_path):
+    cols, state = ["channel_id", "extraction_date"], str(tmp_path / "state")
+    rows = spark.createDataFrame([("UC1", dt.date(2025, 5, 1))], "channel_id string, extraction_date date")
+    upsert_latest(spark, rows.where("false"), state, cols)
+    upsert_latest(spark, rows, state, cols)
+    assert [tuple(r) for r in read_latest(spark, state, cols).collect()] == [("UC1", dt.date(2025, 5, 1))]
 
 
 def test_upsert_writes_only_newer_versions(spark, tmp_path):

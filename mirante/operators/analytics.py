@@ -178,6 +178,42 @@ def trending_streaks(gold_videos: DataFrame) -> DataFrame:
              (F.datediff("streak_end", "streak_start") + 1).cast("int").alias("days"))
 
 
+def channel_trending_share(gold_videos: DataFrame) -> DataFrame:
+    """Per channel: days on which it trended, their share of all observed days, and its longest run of them.
+
+    A missing calendar day ends a run. Rows are reduced to one per channel and day before any window.
+    """
+    rows = gold_videos.where(F.col("extraction_date").isNotNull())
+    observed = rows.agg(F.count_distinct("extraction_date").alias("_observed"))  # one row
+    days = rows.where(F.col("channel_id").isNotNull()).select("channel_id", "extraction_date").distinct()
+    w = Window.partitionBy("channel_id").orderBy("extraction_date")
+    runs = days.withColumn("_run", F.date_sub("extraction_date", F.row_number().over(w).cast("int"))).groupBy(
+        "channel_id", "_run").agg(F.count(F.lit(1)).alias("_length"))
+    return runs.groupBy("channel_id").agg(F.sum("_length").alias("days"), F.max("_length").cast("int").alias("longest_run")).join(
+        F.broadcast(observed)).select("channel_id", "days", (F.col("days") / F.col("_observed")).alias("share"), "longest_run")
+
+
+def tier_reach(gold_videos: DataFrame, gold_channels: DataFrame) -> DataFrame:
+    """Videos, channels and views per month and subscriber tier, with subtotals under ``all``.
+
+    A video counts once in every row that covers it, with its largest views there. Rows are first reduced to one per
+    month, tier, channel and video; only those are repeated for the four kinds of row.
+    """
+    rows = with_video_id(gold_videos).where(
+        F.col("video_id").isNotNull() & F.col("channel_id").isNotNull() & F.col("extraction_date").isNotNull())
+    s = F.col("subscriptions")
+    tier = F.when(s >= 10_000_000, "diamond").when(s >= 1_000_000, "gold").when(s >= 100_000, "silver").when(s.isNotNull(), "none").otherwise("unknown")
+    reduced = rows.join(channel_day_subscriptions(gold_channels), ["channel_id", "extraction_date"], "left").groupBy(
+        F.date_format("extraction_date", "yyyy-MM").alias("month"), tier.alias("tier"), "channel_id", "video_id").agg(F.max("views").alias("views"))
+    covered = reduced.select("channel_id", "video_id", "views", F.explode(F.array(*[
+        F.struct(m.alias("month"), t.alias("tier")) for m in (F.col("month"), F.lit("all")) for t in (F.col("tier"), F.lit("all"))])).alias("g")
+    ).select("g.*", "channel_id", "video_id", "views")
+    videos = covered.groupBy("month", "tier", "video_id").agg(F.max("views").alias("views")).groupBy("month", "tier").agg(
+        F.count(F.lit(1)).alias("videos"), F.coalesce(F.sum("views"), F.lit(0)).alias("views"))
+    channels = covered.select("month", "tier", "channel_id").distinct().groupBy("month", "tier").agg(F.count(F.lit(1)).alias("channels"))
+    return videos.join(channels, ["month", "tier"]).select("month", "tier", "videos", "channels", "views")
+
+
 def first_trending(gold_videos: DataFrame) -> DataFrame:
     per_day = with_video_id(gold_videos).groupBy("video_id", "extraction_date").agg(
         F.min("date").alias("_pub"), F.min("channel_id").alias("_ch"))

@@ -89,6 +89,16 @@ def trending_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.trending_streaks(_videos(spark, tables_dir))
 
 
+def channel_trending_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How steadily each channel trends: its share of the observed days and its longest run of days."""
+    return A.channel_trending_share(_videos(spark, tables_dir))
+
+
+def tier_reach_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who reaches trending: videos, channels and views per month and subscriber tier, with subtotals."""
+    return A.tier_reach(_videos(spark, tables_dir), _channels(spark, tables_dir))
+
+
 def first_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each video first trended, and how long after publication."""
     return A.first_trending(_videos(spark, tables_dir))

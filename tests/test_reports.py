@@ -446,3 +446,43 @@ def test_handle_changes_on_built_pages(spark):
          ("UC2", "@same", d[0]), ("UC2", "@same", d[1])], "channel_id string, handle string, extraction_date date")
     got = sorted(map(tuple, handle_changes(pairs).collect()))
     assert got == [("UC1", d[2], d[0], "@old", "@new"), ("UC1", d[3], d[2], "@new", "@abc")]
+
+
+def test_trending_share_and_tier_reach_equal_plain_python(spark):
+    from collections import defaultdict
+
+    from mirante.operators.analytics import with_video_id
+    from mirante.plans.layers import gold_channel_rows, gold_video_rows
+
+    root = tables_dir("sf0.001")
+    rows = [r for r in with_video_id(gold_video_rows(spark, root)).collect() if r.extraction_date]
+    observed = len({r.extraction_date for r in gold_video_rows(spark, root).collect() if r.extraction_date})
+    days = defaultdict(set)
+    for r in gold_video_rows(spark, root).collect():
+        if r.channel_id is not None and r.extraction_date:
+            days[r.channel_id].add(r.extraction_date.toordinal())
+    run = lambda d, start: next(n for n in range(1, 999) if start + n not in d)
+    want = {c: (len(d), len(d) / observed, max(run(d, x) for x in d)) for c, d in days.items()}
+    got = reports.channel_trending_share(spark, root).collect()
+    assert {r.channel_id: (r.days, r.share, r.longest_run) for r in got} == want
+
+    subs = {}
+    for r in gold_channel_rows(spark, root).collect():
+        if r.subscriptions is not None:
+            key = (r.channel_id, r.extraction_date)
+            subs[key] = max(subs.get(key, r.subscriptions), r.subscriptions)
+    cells = defaultdict(list)
+    for r in rows:
+        if r.video_id is not None and r.channel_id is not None:
+            n = subs.get((r.channel_id, r.extraction_date))
+            tier = "unknown" if n is None else "diamond" if n >= 10**7 else "gold" if n >= 10**6 else "silver" if n >= 10**5 else "none"
+            for month in (r.extraction_date.strftime("%Y-%m"), "all"):
+                for t in (tier, "all"):
+                    cells[month, t].append(r)
+    for key, covered in cells.items():
+        views = defaultdict(int)
+        for r in covered:
+            views[r.video_id] = max(views[r.video_id], r.views or 0)
+        cells[key] = (len(views), len({r.channel_id for r in covered}), sum(views.values()))
+    got = reports.tier_reach_report(spark, root).collect()
+    assert {(r.month, r.tier): (r.videos, r.channels, r.views) for r in got} == dict(cells)

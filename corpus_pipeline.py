@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mirante.llm.mixing import mix_documents
 from mirante.llm.near_duplicates import without_near_duplicates
 from mirante.llm.packing import pack_documents
-from mirante.llm.queries import MIX_LEVELS, MIX_WEIGHTS
+from mirante.llm.queries import MIX_WEIGHTS, mix_levels
 from mirante.llm.repetition import without_repetitive
 from mirante.llm.secrets import without_secrets
 from mirante.session import materialize, run_dir
@@ -35,7 +35,7 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mix_documents(spark, docs, MIX_LEVELS, MIX_WEIGHTS, MIX_SHARE, max_epochs=1).select(*docs.columns)
+    return mix_documents(spark, docs, mix_levels(), MIX_WEIGHTS, MIX_SHARE, max_epochs=1).select(*docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

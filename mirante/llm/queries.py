@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -18,12 +18,16 @@ from .vectors import nearest
 
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-#: The mixture's tree: how each level is read off a document, and the weights of its values among siblings.
-MIX_LEVELS = {"domain": F.when(F.contains(F.col("text"), F.lit(" | ")), "tables").otherwise("prose"),
-              "lang": F.col("lang"), "source": F.col("source")}
+#: Weights of the mixture's values among their siblings.
 MIX_WEIGHTS = {"domain": {"prose": 0.95, "tables": 0.05}, "lang": {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}}
 
 
+def mix_levels() -> dict[str, Column]:
+    """The mixture's tree from the top: how each level is read off a document."""
+    domain = F.when(F.contains(F.col("text"), F.lit(" | ")), "tables").otherwise("prose")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL allowed or blocked. A page's URL ends in the number of the document it shows, which gives its label:
     rejected are documents of low quality or toxic ones."""
@@ -42,8 +46,8 @@ def repetition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weighted_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents of a training mixture as large as the corpus, with the pass that takes each."""
     docs = read_table(spark, tables_dir, "documents")
-    mixed = mix_documents(spark, docs, MIX_LEVELS, MIX_WEIGHTS)
-    return mixed.select("doc_id", MIX_LEVELS["domain"].alias("domain"), "lang", "source", "epoch")
+    mixed = mix_documents(spark, docs, mix_levels(), MIX_WEIGHTS)
+    return mixed.select("doc_id", mix_levels()["domain"].alias("domain"), "lang", "source", "epoch")
 
 
 def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,6 +42,18 @@ def trending_urls(pages: DataFrame, days: list | None = None, site: Site = DEFAU
     return frontier_from_sections(picked, site)
 
 
+def feed_sections(pages: DataFrame) -> DataFrame:
+    """The trending section of every feed and day whose picked capture is a trending page.
+
+    A URL may also have captures of another kind, which then decide the pick; only URLs that were captured as a
+    feed are looked at."""
+    feeds = pages.where(F.col("kind") == "trending").select(*KEY).distinct()
+    captures = pages.select(*_PICK_COLUMNS, "extraction_date", "html").join(feeds, KEY, "left_semi").select(
+        *_PICK_COLUMNS, "extraction_date", F.col("html").isNotNull().alias("_body"),
+        F.when(F.col("kind") == "trending", trending_section(normalise_markup("html"))).alias("section"))
+    return pick_captures(captures, ["section"], has_body=F.col("_body")).where(F.col("kind") == "trending")
+
+
 def picked_video_records(pages: DataFrame, days: list | None = None, site: Site = DEFAULT_SITE) -> DataFrame:
     """Parsed record of the picked watch capture of every ``(url, extraction_date)``."""
     parsed = parse_videos(

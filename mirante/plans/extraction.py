@@ -14,7 +14,7 @@ from ..operators.captures import pick_captures
 from ..operators.layers import with_tiers
 from ..operators.markup import normalise_pages
 from ..operators.records import parse_channels, parse_videos
-from ..operators.trending import trending_sections
+from ..operators.trending import positions, trending_sections
 from ..schemas import TABLES, column_names, with_url
 from ..session import run_dir
 from ..sources import store
@@ -45,6 +45,11 @@ def trending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return crawl.trending_urls(read_captures(spark, tables_dir))
 
 
+def trending_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each video stood in each trending feed and day, and where it stood before."""
+    return positions(crawl.feed_sections(read_captures(spark, tables_dir)))
+
+
 def video_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every captured watch page parsed into the typed video columns, one row per capture."""
     return parse_videos(read_captures(spark, tables_dir))

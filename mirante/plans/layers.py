@@ -12,6 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.conform import conform, unfit_cells
 from ..operators import layers
@@ -24,7 +25,7 @@ from ..schemas import (
     column_names,
     partition_last,
 )
-from ..session import run_dir
+from ..session import run_dir, store_root
 from ..sources import csvio, store
 from ..sources.tables import read_captures, read_table, table_path
 
@@ -92,12 +93,14 @@ def landing_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- bronze ----------------------------------------------------------------------------------
 
-def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: str) -> DataFrame:
+def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: str,
+         days: list[dt.date] | None = None) -> DataFrame:
     """Land daily files into all-string bronze tables partitioned by ``day``.
 
     ``files`` maps ``videos``/``channels`` to that table's landed rows (``day`` plus its columns),
     or None when the file is missing: that table is reported and skipped, the other still lands.
-    Each landed day replaces the day's earlier landing; values land byte for byte.
+    Each landed day replaces the day's earlier landing; values land byte for byte. ``days`` lists days that are
+    landed even if they hold no rows.
     Returns per ``(table_name, day)`` the rows landed and the number of data columns.
     """
     reports = []
@@ -109,7 +112,7 @@ def land(spark: SparkSession, files: dict[str, DataFrame | None], bronze_dir: st
         schema = bronze_schema(table)
         typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = f"{bronze_dir}/{table}"
-        store.replace_partitions(typed, path, "day")
+        store.replace_partitions(typed, path, "day", days)
         stored = store.read_layer(spark, path, partition_last(schema, "day"))
         reports.append(
             stored.groupBy("day").agg(F.count(F.lit(1)).alias("rows")).select(
@@ -252,11 +255,15 @@ def publish_gold(spark: SparkSession, silver: DataFrame, table: str, gold_dir: s
     rows = layers.gold_videos(silver) if table == "videos" else layers.gold_channels(silver)
     path = f"{gold_dir}/{table}"
     store.overwrite(rows, path, "extraction_date")
-    layout = TABLES["videos"] if table == "videos" else _gold_channel_layout()
-    csvio.export_csv(store.read_layer(spark, path, layout), f"{gold_dir}/{table}_csv")
+    csvio.export_csv(store.read_layer(spark, path, gold_layout(table)), f"{gold_dir}/{table}_csv")
     return path
 
 
+def gold_layout(table: str) -> StructType:
+    """Columns of a stored gold table, its partition column last."""
+    return TABLES["videos"] if table == "videos" else partition_last(GOLD_CHANNELS, "extraction_date")
+
+
 def gold_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated videos published from the whole silver history."""
     gold_dir = f"{run_dir(spark, 'gold')}/gold"
@@ -268,11 +275,7 @@ def gold_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deduplicated channel snapshots with subscriber-tier flags."""
     gold_dir = f"{run_dir(spark, 'gold')}/gold"
     path = publish_gold(spark, silver_rows(spark, tables_dir, "channels"), "channels", gold_dir)
-    return store.read_layer(spark, path, _gold_channel_layout()).select(*GOLD_CHANNELS.fieldNames())
-
-
-def _gold_channel_layout():
-    return partition_last(GOLD_CHANNELS, "extraction_date")
+    return store.read_layer(spark, path, gold_layout("channels")).select(*GOLD_CHANNELS.fieldNames())
 
 
 def refresh_gold_day(spark: SparkSession, silver: DataFrame, gold_path: str, day: dt.date) -> None:
@@ -287,7 +290,7 @@ def gold_day_refresh(spark: SparkSession, tables_dir: str, run_date: str = "2025
     day = dt.date.fromisoformat(run_date)
     gold_path = f"{run_dir(spark, 'gold-refresh')}/gold/channels"
     refresh_gold_day(spark, silver_rows(spark, tables_dir, "channels"), gold_path, day)
-    gold = store.read_layer(spark, gold_path, _gold_channel_layout())
+    gold = store.read_layer(spark, gold_path, gold_layout("channels"))
     return gold.where(F.col("extraction_date") == F.lit(day)).select(*GOLD_CHANNELS.fieldNames())
 
 
@@ -336,7 +339,6 @@ def object_store_io(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The store root is the session setting ``mirante.store.root`` (for example ``s3a://lake``, with
     the S3A settings of :mod:`mirante.sources.object_store`); without it, the shared folder."""
-    root = spark.conf.get("mirante.store.root", None) or run_dir(spark, "store")
-    archive_dir = f"{root.rstrip('/')}/bronze/pages"
+    archive_dir = f"{store_root(spark, 'store')}/bronze/pages"
     archive_pages(read_captures(spark, tables_dir), archive_dir)
     return read_archive(spark, archive_dir)

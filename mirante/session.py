@@ -29,6 +29,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/mirante-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def store_root(spark: SparkSession, job: str) -> str:
+    """The folder that holds every layer: the session setting ``mirante.store.root`` (such as ``s3a://lake``), or a new
+    run folder of ``job`` where it is unset."""
+    return (spark.conf.get("mirante.store.root", None) or run_dir(spark, job)).rstrip("/")
+
+
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and read it back."""
     df.write.mode("overwrite").parquet(path)

@@ -35,6 +35,8 @@ NEVER = {"head", "script", "style", "noscript", "template", "nav", "aside", "foo
 NOT_ARTICLE = {"ad", "ads", "advert", "advertisement", "banner", "sponsored", "promo", "cookie", "cookies", "consent", "notice", "alert", "popup", "modal",
                "newsletter", "subscribe", "sidebar", "aside", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "header", "footer", "comment",
                "comments", "replies", "disqus", "share", "social", "related", "pagination", "contentinfo", "complementary", "search"}
+#: Of these words, those that also mark an ``article`` element as something else than the page's article.
+ASIDE_ARTICLE = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "comment", "comments", "replies", "related"}
 #: Elements that continue a line; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -45,18 +47,26 @@ PARTS = {"article", "main", "section", "div", "header", "table", "ul", "ol", "dl
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>", re.S | re.I)
+_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def element_name(tag: str, attributes: str) -> str:
-    """The tag with the words of its class, id and role, digits left out: ``div.ad``."""
-    words = sorted({w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w}) if attributes else []
+    """The tag with the words of its class, id and role, digits left out: ``div.ad``, ``div.box.comment`` for ``commentBox``."""
+    words = sorted({w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}) if attributes else []
     return ".".join([tag, *words])
 
 
 def is_boilerplate(name: str, in_article: bool) -> bool:
+    """Whether an element's tag or words rule it out as text; a header within the article holds its title and stays."""
     tag, *words = name.split(".")
-    return tag in NEVER or (tag == "header" and not in_article) or (tag not in ("body", "html", "article", "main") and not NOT_ARTICLE.isdisjoint(words))
+    if tag in ("body", "html", "main"):
+        return False
+    if tag == "article":
+        return not ASIDE_ARTICLE.isdisjoint(words)
+    if in_article:
+        words = [w for w in words if w != "header"]
+    return tag in NEVER or (tag == "header" and not in_article) or not NOT_ARTICLE.isdisjoint(words)
 
 
 def walk(page: str) -> Iterator[tuple[str, str]]:
@@ -132,8 +142,9 @@ def host_templates(pages: DataFrame) -> DataFrame:
     members = template.groupBy("host", "vector").agg(F.count(F.lit(1)).alias("members"))
     template = template.join(members, ["host", "vector"])
     tag = F.substring_index("name", ".", 1)
+    other = F.arrays_overlap(F.split("name", r"\."), F.array(*map(F.lit, sorted(ASIDE_ARTICLE))))
     return template.groupBy("host").agg(
-        F.max_by("name", F.when((F.col("most") == 1) & tag.isin("article", "main"), F.struct(tag == "article", "members", "size", "name"))).alias("article"),
+        F.max_by("name", F.when((F.col("most") == 1) & tag.isin("article", "main") & ~other, F.struct(tag == "article", "members", "size", "name"))).alias("article"),
         F.max(F.when(tag.isin("article", "main", "body"), F.col("texts"))).alias("_articles"),
         F.collect_list(F.when((F.col("texts") == 1) & (F.col("pages") >= FIXED_PAGES) & ~tag.isin("article", "main", "body"), F.col("name"))).alias("fixed"),
     ).select("host", "article", F.when(F.col("_articles") >= FIXED_PAGES, F.col("fixed")).otherwise(F.array().cast("array<string>")).alias("fixed"))
@@ -148,7 +159,7 @@ def extract(page: str, article: str | None, fixed: set[str]) -> str:
     steps = list(walk(page))
     names = {value for kind, value in steps if kind == "open"}
     if article not in names:
-        own = sorted((n for n in names if n.split(".")[0] in ("article", "main")), key=lambda n: (not n.startswith("article"), n))
+        own = sorted((n for n in names if n.split(".")[0] in ("article", "main") and not is_boilerplate(n, False)), key=lambda n: (not n.startswith("article"), n))
         article = own[0] if own else None
     inside, dropped, open_, out = int(article is None), 0, [], []
     for kind, value in steps:

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -261,15 +263,18 @@ def tagged_spans(column: pa.Array, field: Field) -> list[list[tuple[int, int]]]:
     tags = field.tag(tokens)
     hit = np.flatnonzero(tags != OUTSIDE)
     out: list[list[tuple[int, int]]] = [[] for _ in range(len(column))]
-    chars = lambda a, b: int(np.count_nonzero((data[a:b] & 0xC0) != 0x80))
+    if not len(hit):
+        return out
+    before = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))  # code points before each byte
     last = -2
     for i in hit.tolist():
         text = int(tokens.text[i])
-        end = chars(offsets[text], tokens.end[i])
+        origin = before[offsets[text]]
+        end = int(before[tokens.end[i]] - origin)
         if tags[i] == INSIDE and last == i - 1 and out[text]:
             out[text][-1] = (out[text][-1][0], end)
         else:
-            out[text].append((chars(offsets[text], tokens.start[i]), end))
+            out[text].append((int(before[tokens.start[i]] - origin), end))
         last = i
     return out
 
@@ -279,9 +284,10 @@ def find_secrets(column: pa.Array, field: Field | None) -> list[list[tuple[int,
     tagged = tagged_spans(column, field) if field else [[]] * len(column)
     out = []
     for text, more in zip(column.to_pylist(), tagged):
-        found = find_patterns(text or "")
-        found += [(a, len(PATTERNS), b) for a, b in more if not any(a < end and start < b for start, _, end in found)]
-        out.append(sorted(found))
+        found = sorted(find_patterns(text or ""))
+        starts, reach = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
+        free = [(a, len(PATTERNS), b) for a, b in more if not (n := bisect_left(starts, b)) or reach[n - 1] <= a]
+        out.append(sorted(found + free))
     return out
 
 

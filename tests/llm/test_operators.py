@@ -210,6 +210,16 @@ def test_main_text_keeps_the_article_only(spark):
     assert got == {1: ("Title & One two three <b>", 25), 2: ("", 0), 3: ("", 0), 4: ("plain text", 10), 5: ("yes", 3)}
 
 
+def test_main_text_tells_article_headers_from_page_headers_and_comments(spark):
+    def page(i):
+        return (f'<body><div class="siteHeader">no</div><article class="post"><header class="entry-header"><h1>Title {i}</h1></header><p>Text {i * i}</p>'
+                f'<article class="comment">no {i}</article></article><article class="comment">no, {"longer than the article " * 9}</article>'
+                f'<div class="commentList">no {i}</div></body>')
+    rows = [(i, f"http://h/{i}", page(i)) for i in range(8)] + [(9, "http://alone/", page(9))]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark, spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i} Text {i * i}" for i in [*range(8), 9]}
+
+
 def test_empty_tables(spark, documents):
     none = documents.where("false")
     assert repetition.repetition_measures(none).isEmpty() and secrets.secret_spans(none).isEmpty() and find_licenses(none).isEmpty()

@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, run_dir
@@ -139,8 +139,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
     sizes = pages.groupBy("host").agg(F.count("html").alias("of"))
     template = found.join(sizes, "host").where(F.col("pages") >= TEMPLATE_SHARE * F.col("of"))
     # A class is worth as much of the template as it has members; within the article's class the innermost element with most text wins.
-    members = template.groupBy("host", "vector").agg(F.count(F.lit(1)).alias("members"))
-    template = template.join(members, ["host", "vector"])
+    template = template.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("host", "vector")))
     tag = F.substring_index("name", ".", 1)
     other = F.arrays_overlap(F.split("name", r"\."), F.array(*map(F.lit, sorted(ASIDE_ARTICLE))))
     return template.groupBy("host").agg(

@@ -72,9 +72,7 @@ def views_growth_model(spark: SparkSession, gold_videos: DataFrame) -> DataFrame
 # --- tier promotion --------------------------------------------------------------------------
 
 PROMOTION_HORIZON_DAYS = 7
-PROMOTION_FEATURES = ["log_gap", "growth_7d", "log_days_to_next", "days_seen_7d", "trending_videos"]
-# Days-to-next-tier estimates are capped here (a channel that is not growing never gets there).
-MAX_DAYS_TO_NEXT = 3650.0
+PROMOTION_FEATURES = ["log_gap", "growth_7d", "share_of_way", "days_seen_7d", "trending_videos"]
 
 
 def promotion_features(gold_channels: DataFrame, gold_videos: DataFrame) -> DataFrame:
@@ -82,8 +80,9 @@ def promotion_features(gold_channels: DataFrame, gold_videos: DataFrame) -> Data
     the next seven days (label, NULL when those days are not observed yet).
 
     Features read the same in every tier: ``log_gap`` is the log distance to the next threshold,
-    ``growth_7d`` the log growth over the past week, ``log_days_to_next`` the days to the next
-    threshold at that rate, plus how often the channel was seen and how many videos trended."""
+    ``growth_7d`` the log growth over the past week, ``share_of_way`` the past week's growth
+    as a share of itself and the gap (0.5 and more when another such week suffices), plus how often the
+    channel was seen and how many videos trended."""
     daily = (
         gold_channels.where(F.col("channel_id").isNotNull() & F.col("subscriptions").isNotNull())
         .groupBy("channel_id", "extraction_date").agg(F.max("subscriptions").alias("subs"))
@@ -105,9 +104,8 @@ def promotion_features(gold_channels: DataFrame, gold_videos: DataFrame) -> Data
         .withColumn("trending_videos", F.coalesce("trending_videos", F.lit(0)).cast("double"))
         .withColumn("growth_7d", F.coalesce(F.log1p("subs") - F.log1p(F.min("subs").over(past)), F.lit(0.0)))
         .withColumn("log_gap", F.log(next_threshold) - F.log1p("subs"))
-        .withColumn("log_days_to_next", F.log1p(F.least(
-            F.lit(MAX_DAYS_TO_NEXT),
-            F.col("log_gap") / F.greatest(F.col("growth_7d") / PROMOTION_HORIZON_DAYS, F.lit(1.0 / MAX_DAYS_TO_NEXT)))))
+        .withColumn("share_of_way", F.coalesce(
+            F.greatest("growth_7d", F.lit(0.0)) / F.nullif(F.greatest("growth_7d", F.lit(0.0)) + F.col("log_gap"), F.lit(0.0)), F.lit(0.0)))
         .withColumn("days_seen_7d", F.count(F.lit(1)).over(past).cast("double"))
         .withColumn("_future_tier", F.max("tier").over(future))
         .withColumn("label", F.when(F.col("_t") + PROMOTION_HORIZON_DAYS <= last_day,

@@ -4,7 +4,7 @@ The latest-row table is merge-on-read: Parquet partitioned by ``_bucket = pmod(x
 buckets)`` holding versions of rows. An upsert appends only rows newer than the stored version of
 their key, so unchanged keys are never rewritten and applying the same update twice appends
 nothing; reading takes the latest version per key (one aggregation with a map-side step).
-:func:`compact_latest` rewrites the table with one version per key when versions pile up.
+An upsert reads only the buckets of its keys, and compacts those in which files have piled up.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from pyspark.sql.types import (
 from ..sources import store
 
 STATE_BUCKETS = 64
+# A bucket holding more files than this after an upsert is rewritten with one version per key.
+MAX_BUCKET_FILES = 16
 
 
 def bucket_of(key: str, buckets: int = STATE_BUCKETS):
@@ -46,14 +48,18 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, state_dir: str, cols:
     A later ``order`` replaces the stored row; an equal or earlier one never does, so merging days
     in any order gives the same ``order`` per key. Only the new versions are written.
     """
-    incoming = latest_rows(updates.select(*cols), cols, key, order)
+    updates = updates.select(*cols).where(F.col(key).isNotNull())
+    touched = [r[0] for r in updates.select(bucket_of(key, buckets)).distinct().collect()]
+    incoming = latest_rows(updates, cols, key, order)
     if store.path_exists(spark, state_dir):
-        stored = (read_latest(spark, state_dir, cols, key, order, incoming.schema)
-                  .join(incoming.select(key), key, "left_semi")
-                  .select(key, F.col(order).alias("_stored")))
+        versions = store.read_layer(spark, state_dir, state_schema(incoming.schema)).where(F.col("_bucket").isin(touched))
+        stored = latest_rows(versions.select(key, order), [key, order], key, order).withColumnRenamed(order, "_stored")
         incoming = incoming.join(stored, key, "left").where(
             F.col("_stored").isNull() | (F.col(order) > F.col("_stored"))).drop("_stored")
     store.append(incoming.withColumn("_bucket", bucket_of(key, buckets)), state_dir, "_bucket")
+    crowded = [b for b in touched if len(store.file_names(spark, f"{state_dir}/_bucket={b}")) > MAX_BUCKET_FILES]
+    if crowded:
+        compact_latest(spark, state_dir, crowded, incoming.schema, key, order)
 
 
 def read_latest(spark: SparkSession, state_dir: str, cols: list[str], key: str = "channel_id",
@@ -64,12 +70,12 @@ def read_latest(spark: SparkSession, state_dir: str, cols: list[str], key: str =
     return latest_rows(versions.select(*cols), cols, key, order)
 
 
-def compact_latest(spark: SparkSession, state_dir: str, out_dir: str, cols: list[str],
-                   key: str = "channel_id", order: str = "extraction_date",
-                   buckets: int = STATE_BUCKETS) -> None:
-    """Write the table's current rows, one version per key, to ``out_dir``."""
-    current = read_latest(spark, state_dir, cols, key, order)
-    store.overwrite(current.withColumn("_bucket", bucket_of(key, buckets)), out_dir, "_bucket")
+def compact_latest(spark: SparkSession, state_dir: str, crowded: list[int], rows: StructType,
+                   key: str = "channel_id", order: str = "extraction_date") -> None:
+    """Rewrite the ``crowded`` buckets of the table, whose rows look like ``rows``, with one version per key."""
+    versions = store.read_layer(spark, state_dir, state_schema(rows)).where(F.col("_bucket").isin(crowded))
+    current = latest_rows(versions, [*rows.fieldNames(), "_bucket"], key, order)
+    store.replace_partitions(current, state_dir, "_bucket")
 
 
 def video_day_state(rows: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, t
     schema = TABLES[table]
     path = f"{silver_dir}/{table}"
     store.create_if_absent(spark, path, schema, "extraction_date")
-    conformed = layers.conformed_batch(batch, table).persist()
+    conformed = layers.conformed_batch(batch, table)
     # The batch's dates (bounded by the calendar) prune silver to the partitions a row can match.
     days = [r[0] for r in conformed.select("extraction_date").distinct().collect()]
     dated = [d for d in days if d is not None]
@@ -178,11 +178,8 @@ def load_silver(spark: SparkSession, batch: DataFrame | None, silver_dir: str, t
     stored = store.read_layer(spark, path, schema).where(same_days)
     if base is not None:
         stored = stored.unionByName(base.select(*column_names(schema)).where(same_days))
-    new_rows = layers.rows_to_append(conformed, stored, schema)
-    staged = f"{run_dir(spark, 'silver-stage')}/{table}"
-    store.overwrite(new_rows, staged)
-    conformed.unpersist()
-    store.append(store.read_layer(spark, staged, schema), path, "extraction_date")
+    # The files to read are fixed before the append writes new ones.
+    store.append(layers.rows_to_append(conformed, stored, schema), path, "extraction_date")
 
 
 def _silver_load(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mirante.functions.conform import conform
 from mirante.operators.records import parse_videos
 from mirante.schemas import CHANNELS
+from mirante.operators import state as state_table
 from mirante.operators.state import read_latest, upsert_latest
 from mirante.streaming import jobs
 
@@ -151,3 +152,14 @@ def test_stream_queries_read_folder_tables(spark, tmp_path):
     want = parse_videos(spark.read.parquet(str(root / "page_captures.parquet")))
     assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
     assert streams.stream_channel_latest(spark, str(root)).count() > 0
+
+
+def test_crowded_buckets_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_table, "MAX_BUCKET_FILES", 2)
+    path, cols = str(tmp_path / "state"), ["channel_id", "channel_name", "extraction_date"]
+    for day in range(1, 7):
+        rows = spark.createDataFrame([("a", f"A{day}", dt.date(2025, 5, day))] + [("b", "B", dt.date(2025, 5, 1))] * (day == 1),
+                                     "channel_id string, channel_name string, extraction_date date")
+        state_table.upsert_latest(spark, rows, path, cols)
+    assert spark.read.parquet(path).where("channel_id = 'a'").count() <= 2
+    assert sorted(r.channel_name for r in read_latest(spark, path, cols).collect()) == ["A6", "B"]

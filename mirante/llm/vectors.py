@@ -3,7 +3,8 @@
 The tree is fitted on a bounded sample; then every vector is put into its leaf. A query keeps a priority
 queue of tree nodes, always opens the one whose centre it points to most, and so lists leaves in the order
 in which they promise neighbours. How many leaves to visit is calibrated: a sample of queries is answered
-exactly over all vectors, and visits widen until the wanted recall is reached.
+exactly over all vectors, and visits widen until the wanted recall is reached. A query whose leaves hold too few
+vectors goes on to further ones.
 
 Queries then meet vectors shard by shard (neighbouring leaves, some thousand vectors). A leaf that is
 larger than a shard is split, and so are the queries of a popular shard, so no task holds more than one
@@ -67,13 +68,14 @@ class Tree:
                 open_nodes += [(child, rows[near == c]) for c, child in enumerate(self.children[node])]
         return found
 
-    def visit(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves, best bin first."""
-        score, order, queue = self.centres @ query, [], [(0.0, 0)]
-        while queue and len(order) < most:
+    def visit(self, query: np.ndarray, visits: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves, best bin first, and more until they hold ``least`` vectors by their ``sizes``."""
+        score, order, queue, held = self.centres @ query, [], [(0.0, 0)], 0
+        while queue and (len(order) < visits or held < least):
             node = heapq.heappop(queue)[1]
             if self.leaf[node] >= 0:
                 order.append(self.leaf[node])
+                held += 0 if sizes is None else int(sizes[self.leaf[node]])
             for child in self.children[node]:
                 heapq.heappush(queue, (-score[child], child))
         return order
@@ -163,8 +165,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
             vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest vectors by inner product, itself excluded.
 
-    ``recall`` is the calibrated share of true neighbours found. Ties go to the smaller id; with fewer than ``k``
-    vectors all of them are returned. Vectors that are null, zero, or hold null or non-finite components take no
+    ``recall`` is the calibrated share of true neighbours found. Ties go to the smaller id; with ``k`` or
+    fewer other vectors all of them are returned. Vectors that are null, zero, or hold null or non-finite components take no
     part, as queries or as candidates. All vectors must have one length. An empty side gives no rows.
     """
     rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
@@ -183,10 +185,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
     visits = _calibrate(tree, leafed, asked, n_queries, k, recall)
 
     # Neighbouring leaves share a shard; a leaf larger than a shard has several to itself.
-    size = {r["leaf"]: r["count"] for r in leafed.groupBy("leaf").count().collect()}
+    sizes = np.zeros(tree.leaves, np.int64)
+    for r in leafed.groupBy("leaf").count().collect():
+        sizes[r["leaf"]] = r["count"]
     first, parts, shard, held = np.zeros(tree.leaves, np.int32), np.ones(tree.leaves, np.int32), 0, 0
     for leaf in range(tree.leaves):
-        n = size.get(leaf, 0)
+        n = int(sizes[leaf])
         if held and held + n > SHARD_ROWS:
             shard, held = shard + 1, 0
         first[leaf], parts[leaf], held = shard, max(1, -(-n // SHARD_ROWS)), held + n
@@ -205,7 +209,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
         for batch in batches:
             row, shards, leaves = [], [], []
             for i, q in enumerate(_matrix(batch.column("vector"))):
-                seen = np.array(tree.visit(q, visits), np.int32)
+                seen = np.array(tree.visit(q, visits, sizes, k + 1), np.int32)  # one may be the query itself
                 goes = np.repeat(first[seen], parts[seen]) + np.concatenate([np.arange(n) for n in parts[seen]])
                 for s in np.unique(goes):
                     row.append(i)

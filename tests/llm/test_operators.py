@@ -202,6 +202,18 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert vectors.nearest(table, table.where("vec_id = 2000")).isEmpty()
 
 
+def test_queries_in_sparse_regions_get_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    dense = np.eye(64)[rng.integers(0, 40, 3000)] * 10 + rng.normal(size=(3000, 64)) * 0.01
+    sparse = np.eye(64)[np.arange(40) % 20 + 44] * 50
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(np.concatenate([dense, sparse]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vectors.nearest(table, table.where("vec_id % 20 = 0")).groupBy("query_id").count().collect()
+    assert len(found) == 152 and {r["count"] for r in found} == {20}
+    few = vectors.nearest(table.where("vec_id >= 3028"), table.where("vec_id >= 3028")).groupBy("query_id").count().collect()
+    assert len(few) == 12 and {r["count"] for r in few} == {11}
+
+
 def test_main_text_keeps_the_article_only(spark):
     page = ('<html><head><title>no</title></head><body><header>no</header><nav>no</nav><div class="cookie-notice">no</div><article><h1>T<i>i</i>tle &amp</h1>'
             '<p title="a>b">One\n two<br>three &lt;b&gt;<script>no("</p>")</script><form>no</form><div id="comments">no</div></article><footer>no')

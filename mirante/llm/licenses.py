@@ -1,7 +1,8 @@
 """Licence recognition by sentences: known sentences get identifiers, ordered rules read sequences of them.
 
-A text is cut into sentences, which are normalised to plain lower-case words. Those equal to a known licence
-sentence give its identifier. Rules are tried in order on each document's sequence of identifiers, the longer and
+Texts and known sentences are normalised alike to plain lower-case words, with marks where a sentence ends or may
+end: at a line end it often only goes on. What lies between two marks and equals a known licence sentence gives its
+identifier, however the lines are wrapped. Rules are tried in order on each document's sequence of identifiers, the longer and
 more specific first; what a rule has matched is used up, so a full licence text is not also reported as a mention.
 """
 
@@ -74,19 +75,36 @@ RULES = [
 ]
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-case words (letters, digits, dots between digits) with single spaces; ``licence`` is spelled ``license``."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.*]+|\.(?!\d)", " ")
-    return F.trim(F.regexp_replace(F.regexp_replace(words, " +", " "), "licence", "license"))
+#: Marks that normalised texts hold between words: a sentence ends here, or it may end here.
+END, MAYBE = "\f", "\n"
+#: What may stand before the words of a line: signs of lists, comments and quotes, and numbers such as ``(1)`` or ``a)``.
+_LINE_MARKS = r"(?:[-*#;%>•·–—|+]{1,80}|/{2,80}|/\*{1,80}|\(?(?:\d{1,2}|[a-zA-Z]|[ivx]{1,4})\))"
 
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text: it is cut at line ends and after ``. ; : ! ?`` before white space.
+def normalised(text: Column) -> Column:
+    """Lower-case words (letters, digits, dots before digits) with single spaces and marks; ``licence`` is spelled ``license``.
 
-    A line end is not a cut where the next line goes on in lower case or in capitals, as wrapped licence texts do.
+    ``END`` stands at empty lines and after ``. ; : ! ?`` before white space. ``MAYBE`` stands at other line ends and after
+    a dot before a lower-case word or after a single letter, as in abbreviations. Lines that go on in lower case are joined.
     """
-    joined = F.regexp_replace(text, r"(?<![.;:!?\s])[ \t]*\r?\n[ \t]*(?=[a-z]|[A-Z]{2})", " ")
-    return F.split(joined, r"\r?\n|(?<=[.;:!?])\s+")
+    steps = [
+        (r"[^\S\n]+", " "),
+        (rf"(?<![^\n]) ?(?:{_LINE_MARKS}(?: |(?=\n)|\z)){{1,3}}", "\t"),  # a tab keeps marked lines apart from those that go on
+        (r"[ \t]*\n[ \t]*\n[ \t\n]*|(?<=[;:!?])[ \t\n]+|(?<=\.)(?<!\b\p{L}\.)[ \t\n]++(?![a-z])", END),
+        (r"(?<=\.)[ \t\n]+", "\n\t"),
+        (r" ?\n ?(?=[a-z])", " "),
+        (rf"\f{_LINE_MARKS} ", END),
+    ]
+    for pattern, instead in steps:
+        text = F.regexp_replace(text, pattern, instead)
+    words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}.\n\f]+|\.(?!\d)", " ")
+    words = F.regexp_replace(F.regexp_replace(words, r" *\n[ \n]*", " \n "), r"[ \n]*\f[ \n\f]*", " \f ")
+    return F.trim(F.regexp_replace(F.regexp_replace(words, " +", " "), "licence", "license"))
+
+
+def _plain(sentence: Column) -> Column:
+    """A normalised sentence without its outer marks and those that only may end it."""
+    return F.regexp_replace(F.regexp_replace(sentence, r"^[ \f\n]+|[ \f\n]+$", ""), r" \n ", " ")
 
 
 def find_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES,
@@ -96,21 +114,26 @@ def find_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     Both are empty arrays for texts without a known sentence, and for null texts. Licences are listed once each, in the
     order of the rules. Rows that repeat an id get a row each. Sentences with ``*`` match any words in its place.
     """
-    lookup = F.create_map(*[c for i, s in known.items() if "*" not in s for c in (normalised(F.lit(s)), F.lit(i))])
-    open_ended = [(i, s.split("*")) for i, s in known.items() if "*" in s]
+    plain = {i: [_plain(normalised(F.lit(part))) for part in s.split("*")] for i, s in known.items()}
+    lookup = F.create_map(*[c for i, parts in plain.items() if len(parts) == 1 for c in (parts[0], F.lit(i))])
+    longest_first = sorted(plain, key=lambda i: -len(known[i]))
+    written = F.concat_ws("|", *[F.concat_ws("*", *plain[i]) for i in longest_first])
+    for part, pattern in ((".", "[.]"), (" \f ", "\t"), (" ", r"[ \n]+"), ("\t", r" \f "), ("*", r"[ \n][^\f]*?[ \n]")):
+        written = F.replace(written, F.lit(part), F.lit(pattern))
+    pattern = F.concat(F.lit(r"(?<=[\n\f] )(?:"), written, F.lit(r")(?= [\n\f])"))
 
     def identify(sentence: Column) -> Column:
-        plain = normalised(sentence)
-        found = F.try_element_at(lookup, plain)
-        for sentence_id, (start, end) in open_ended:
-            fits = plain.startswith(normalised(F.lit(start))) & plain.endswith(normalised(F.lit(end)))
-            found = F.coalesce(found, F.when(fits, F.lit(sentence_id)))
+        found = F.try_element_at(lookup, sentence)
+        for sentence_id, parts in plain.items():
+            if len(parts) > 1:
+                fits = sentence.startswith(parts[0]) & sentence.endswith(parts[-1])
+                found = F.coalesce(found, F.when(fits, F.lit(sentence_id)))
         return found
 
     # A sentence can only be known if it has one of the words that all known sentences share among them.
     telling = r"(?i)licen[sc]|permi|redistribut|copyright|rights reserved|public domain|endorse"
-    parts = F.filter(sentences(F.col(text_col)), lambda s: s.rlike(telling))
-    ids = F.filter(F.transform(parts, identify), lambda x: x.isNotNull())
+    marked = F.concat(F.lit(f"{END} "), normalised(F.col(text_col)), F.lit(f" {END}"))
+    ids = F.filter(F.transform(F.regexp_extract_all(marked, pattern, F.lit(0)), lambda s: identify(_plain(s))), lambda x: x.isNotNull())
     worth = F.col(text_col).rlike(telling)
     found = docs.select(id_col, F.when(worth, ids).otherwise(F.array().cast("array<string>")).alias("sentence_ids"))
     found = found.withColumn("sentence_ids", F.coalesce("sentence_ids", F.array().cast("array<string>")))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirante.llm import main_text, packing, repetition, secrets, vectors, web_archives
-from mirante.llm.licenses import SENTENCES, find_licenses
+from mirante.llm.licenses import RULES, SENTENCES, find_licenses
 from mirante.llm.mixing import mix_documents
 from mirante.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from mirante.llm.url_rules import judge_urls, mine_rules
@@ -153,6 +153,64 @@ def test_licenses_by_sentence_sequences(spark):
     assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: []}
 
 
+#: Licence notices as published, line ends included.
+NOTICES = {
+    "GPL-3.0-or-later": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,""",
+    "GPL-2.0-or-later": """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version 2 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,""",
+    "MPL-2.0": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */""",
+    "Apache-2.0": """Copyright 2020 A. Name
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+   * Neither the name of Name Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+(2) Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.""",
+    "ISC": """Copyright (c) 2020 A Name
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+}
+
+
+def test_licenses_find_notices_as_published(spark):
+    rows = [(name, text) for name, text in NOTICES.items()]
+    rows += [(" ".join(ids), "\n".join(SENTENCES[i].replace("*", "A. Name") for i in ids)) for _, ids in RULES]
+    found = {r.doc_id: r.licenses for r in find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert found == {name: [name] for name in NOTICES} | {" ".join(ids): [name] for name, ids in RULES}
+
+
 def test_url_rules_listed_then_mined(spark):
     labelled = spark.createDataFrame([(f"http://site{i % 7}.example.com/{'win-casino' if i % 4 == 0 else 'news'}/{i}", i % 4 == 0) for i in range(400)],
                                      "url string, bad boolean")

@@ -1,7 +1,7 @@
 """URL filters: listed host and path rules first, then rules mined from labelled URLs.
 
-FP-growth finds combinations of URL tokens that occur mostly in rejected documents. Such a rule is kept when its
-support and confidence are high enough and no rule with fewer tokens does as well. Rules are matched through an inverted
+FP-growth finds combinations of tokens that rejected URLs share; how many other URLs have them gives their confidence.
+Such a rule is kept when it is sure enough and no rule with fewer tokens does as well. Rules are matched through an inverted
 index: each stands under its rarest token, so a URL meets only rules that share a telling token with it.
 """
 
@@ -11,11 +11,12 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BAD = "label=bad"
-#: Token combinations must occur in this share of the labelled URLs, and in rejected ones this often among them.
-MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.9
-#: Fewer labelled URLs than this prove nothing, whatever their share.
-MIN_ROWS = 20
+from ..session import materialize, run_dir
+
+#: Token combinations must occur in so many rejected URLs, whatever the size of the table, and in rejected ones this often.
+MIN_ROWS, MIN_CONFIDENCE = 20, 0.9
+#: So many token combinations at most are sent to all executors to be counted; more are joined by shuffle.
+BROADCAST_SETS = 500_000
 #: Tokens in more than this share of the URLs say nothing about one of them and are not mined.
 MAX_TOKEN_SHARE = 0.5
 
@@ -59,18 +60,41 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     """
     rows = labelled.where(F.col("bad").isNotNull()).select(url_tokens(F.col("url")).alias("tokens"), "bad")
     total, bad = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0))).first()
-    if not bad:
+    if bad < MIN_ROWS:
         return rows.select("tokens", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).where(F.lit(False))
-    counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    common = [r["token"] for r in counts.where(F.col("count") > MAX_TOKEN_SHARE * total).collect()]  # some ten at most
-    telling = F.array_except("tokens", F.array(*map(F.lit, common)).cast("array<string>"))
-    items = rows.select(F.concat(telling, F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min(1.0, max(MIN_SUPPORT, MIN_ROWS / total)), minConfidence=MIN_CONFIDENCE).fit(items)
-    rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BAD))).select(
-        F.col("antecedent").alias("tokens"), "confidence", "support")
-    general = rules.select(F.col("tokens").alias("_fewer"), F.col("confidence").alias("_as_sure"))
-    covered = (F.size("_fewer") < F.size("tokens")) & (F.size(F.array_except("_fewer", "tokens")) == 0) & (F.col("_as_sure") >= F.col("confidence"))
-    return rules.join(general, covered & F.arrays_overlap("_fewer", "tokens"), "left_anti")
+    spark, folder = labelled.sparkSession, run_dir(labelled.sparkSession, "url-rules")
+    counts = rows.select(F.explode("tokens").alias("token"), "bad").groupBy("token").agg(
+        F.count_if("bad").alias("rejected"), F.count_if(~F.col("bad")).alias("accepted"))
+    seen = F.col("rejected") + F.col("accepted")
+    counts = materialize(spark, counts.where((F.col("rejected") >= MIN_ROWS) & (seen <= MAX_TOKEN_SHARE * total)), f"{folder}/tokens")
+
+    # A token that only rejected URLs have is a rule that no longer one can better, so it is not combined with others.
+    sure = counts.where("accepted = 0").select(F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("rejected") / total).alias("support"))
+    unsure = counts.where("accepted > 0")
+    items = rows.where("bad").select(F.monotonically_increasing_id().alias("url"), F.explode("tokens").alias("token")).join(
+        F.broadcast(unsure), "token").groupBy("url").agg(F.collect_list("token").alias("items"))
+    items = materialize(spark, items, f"{folder}/items")
+    n = items.count()
+    if n < MIN_ROWS:
+        return sure
+    model = FPGrowth(itemsCol="items", minSupport=(MIN_ROWS - 0.5) / n).fit(items)
+    sets = materialize(spark, model.freqItemsets.select(F.array_sort("items").alias("set"), F.col("freq").alias("rejected")), f"{folder}/sets")
+
+    # Accepted URLs look for sets under the token that fewest of them have.
+    index = sets.select("set", F.explode("set").alias("token")).join(F.broadcast(unsure), "token").groupBy("set").agg(
+        F.min(F.struct("accepted", "token"))["token"].alias("token"))
+    if sets.count() <= BROADCAST_SETS:
+        index = F.broadcast(index)
+    accepted = rows.where(~F.col("bad")).groupBy("tokens").agg(F.count(F.lit(1)).alias("urls")).select("tokens", "urls", F.explode("tokens").alias("token"))
+    accepted = accepted.join(index, "token").where(F.size(F.array_except("set", "tokens")) == 0).groupBy("set").agg(F.sum("urls").alias("accepted"))
+    confidence = F.col("rejected") / (F.col("rejected") + F.coalesce("accepted", F.lit(0)))
+    rules = sets.join(accepted, "set", "left").select(F.col("set").alias("tokens"), confidence.alias("confidence"), (F.col("rejected") / total).alias("support"))
+    rules = materialize(spark, rules.where(F.col("confidence") >= MIN_CONFIDENCE), f"{folder}/rules")
+
+    general = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("as_sure"), F.col("tokens")[0].alias("token"))
+    covered = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(general, "token").where(
+        (F.size("fewer") < F.size("tokens")) & (F.col("as_sure") >= F.col("confidence")) & (F.size(F.array_except("fewer", "tokens")) == 0))
+    return rules.join(covered.select("tokens").distinct(), "tokens", "left_anti").unionByName(sure)
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:

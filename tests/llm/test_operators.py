@@ -222,6 +222,12 @@ def test_url_rules_listed_then_mined(spark):
     assert mine_rules(labelled.where("bad is null")).isEmpty()
 
 
+def test_small_rejected_host_gives_a_rule_in_a_large_table(spark):
+    url = F.when(F.col("id") < 30, "http://spam.example.com/").otherwise(F.concat(F.lit("http://site"), F.col("id") % 50, F.lit(".example.com/")))
+    labelled = spark.range(20_000).select(url.alias("url"), ((F.col("id") < 30) | (F.col("id") % 3 == 0)).alias("bad"))
+    assert [(r.tokens, r.confidence) for r in mine_rules(labelled).collect()] == [(["spam"], 1.0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     def arc(version, records):
         about = f"{version} 0 test\nfields\n".encode()

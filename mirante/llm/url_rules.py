@@ -17,8 +17,6 @@ from ..session import materialize, run_dir
 MIN_ROWS, MIN_CONFIDENCE = 20, 0.9
 #: So many token combinations at most are sent to all executors to be counted; more are joined by shuffle.
 BROADCAST_SETS = 500_000
-#: Tokens in more than this share of the URLs say nothing about one of them and are not mined.
-MAX_TOKEN_SHARE = 0.5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,13 +63,14 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     spark, folder = labelled.sparkSession, run_dir(labelled.sparkSession, "url-rules")
     counts = rows.select(F.explode("tokens").alias("token"), "bad").groupBy("token").agg(
         F.count_if("bad").alias("rejected"), F.count_if(~F.col("bad")).alias("accepted"))
-    seen = F.col("rejected") + F.col("accepted")
-    counts = materialize(spark, counts.where((F.col("rejected") >= MIN_ROWS) & (seen <= MAX_TOKEN_SHARE * total)), f"{folder}/tokens")
+    # A token that every labelled URL has cannot change a rule's confidence.
+    telling = F.col("rejected") + F.col("accepted") < total
+    counts = materialize(spark, counts.where((F.col("rejected") >= MIN_ROWS) & telling), f"{folder}/tokens")
 
     # A token that only rejected URLs have is a rule that no longer one can better, so it is not combined with others.
     sure = counts.where("accepted = 0").select(F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("rejected") / total).alias("support"))
     unsure = counts.where("accepted > 0")
-    items = rows.where("bad").select(F.monotonically_increasing_id().alias("url"), F.explode("tokens").alias("token")).join(
+    items = rows.where("bad").withColumn("url", F.monotonically_increasing_id()).select("url", F.explode("tokens").alias("token")).join(
         F.broadcast(unsure), "token").groupBy("url").agg(F.collect_list("token").alias("items"))
     items = materialize(spark, items, f"{folder}/items")
     n = items.count()

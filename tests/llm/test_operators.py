@@ -228,6 +228,15 @@ def test_small_rejected_host_gives_a_rule_in_a_large_table(spark):
     assert [(r.tokens, r.confidence) for r in mine_rules(labelled).collect()] == [(["spam"], 1.0)]
 
 
+def test_url_rules_use_tokens_that_most_urls_have(spark):
+    # Shops under .com are rejected, most others are not; two thirds of all URLs are under .com.
+    kinds = [("http://a.com/shop", True, 95), ("http://a.com/shop", False, 5), ("http://a.org/shop", False, 40), ("http://a.com/news", False, 180), ("http://a.org/news", False, 100)]
+    labelled = spark.createDataFrame([(url, bad) for url, bad, n in kinds for _ in range(n)], "url string, bad boolean")
+    assert [(sorted(r.tokens), r.confidence) for r in mine_rules(labelled).collect()] == [(["com", "shop"], 0.95)]
+    most = spark.createDataFrame([("http://casino.a/", True)] * 60 + [("http://b.a/", False)] * 40, "url string, bad boolean")
+    assert [r.tokens for r in mine_rules(most).collect()] == [["casino"]]
+
+
 def test_archives_round_trip(spark, tmp_path):
     def arc(version, records):
         about = f"{version} 0 test\nfields\n".encode()

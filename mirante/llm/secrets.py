@@ -33,8 +33,8 @@ PATTERNS = [
 ]
 KINDS = [kind for kind, *_ in PATTERNS] + ["tagged"]
 
-#: Texts that the field is trained on, at most, and the made-up lines written into each.
-TRAINING_TEXTS, LINES_PER_TEXT = 240, 6
+#: Texts that the field is trained on, at most and at least, and the made-up lines written into each.
+TRAINING_TEXTS, FEWEST_TEXTS, LINES_PER_TEXT = 240, 60, 6
 KEY_WORDS = ["password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "bearer", "credential", "credentials",
              "access_key", "client_secret", "private_key", "passphrase"]
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
@@ -244,13 +244,25 @@ def training_sequences(texts: list[str], seed: int = 0, length: int = 24) -> lis
     return out
 
 
-def train_field(docs: DataFrame, text_col: str = "text") -> Field | None:
-    """The field fitted on at most ``TRAINING_TEXTS`` texts of the corpus; None when it has no text to write into."""
+def made_up_prose(rng: random.Random) -> str:
+    """A hundred random lower-case words."""
+    return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 10))) for _ in range(100))
+
+
+def train_field(docs: DataFrame, text_col: str = "text") -> Field:
+    """The field fitted on at most ``TRAINING_TEXTS`` texts of the corpus.
+
+    Where long texts are few, short ones are joined to passages, and made-up prose adds what is still missing.
+    """
     some = docs.where(F.length(text_col) >= 200).select(F.substring(text_col, 1, 4000).alias("t"))
     texts = [r["t"] for r in some.where(F.pmod(F.xxhash64("t"), F.lit(8)) == 0).limit(TRAINING_TEXTS).collect()] or [
         r["t"] for r in some.limit(TRAINING_TEXTS).collect()]
-    sequences = training_sequences(texts)
-    return fit_field(sequences) if sequences else None
+    if len(texts) < FEWEST_TEXTS:
+        short = [r["t"] for r in docs.where(F.length(text_col).between(1, 199)).select(F.col(text_col).alias("t")).limit(20 * FEWEST_TEXTS).collect()]
+        texts += [" \n ".join(short[a:a + 20]) for a in range(0, len(short), 20)]
+        rng = random.Random(1)
+        texts += [made_up_prose(rng) for _ in range(FEWEST_TEXTS - len(texts))]
+    return fit_field(training_sequences(texts))
 
 
 def tagged_spans(column: pa.Array, field: Field) -> list[list[tuple[int, int]]]:
@@ -279,11 +291,10 @@ def tagged_spans(column: pa.Array, field: Field) -> list[list[tuple[int, int]]]:
     return out
 
 
-def find_secrets(column: pa.Array, field: Field | None) -> list[list[tuple[int, int, int]]]:
+def find_secrets(column: pa.Array, field: Field) -> list[list[tuple[int, int, int]]]:
     """``(start, kind number, end)`` of every text, sorted: all pattern matches, and tagged secrets that no match overlaps."""
-    tagged = tagged_spans(column, field) if field else [[]] * len(column)
     out = []
-    for text, more in zip(column.to_pylist(), tagged):
+    for text, more in zip(column.to_pylist(), tagged_spans(column, field)):
         found = sorted(find_patterns(text or ""))
         starts, reach = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
         free = [(a, len(PATTERNS), b) for a, b in more if not (n := bisect_left(starts, b)) or reach[n - 1] <= a]

@@ -1,8 +1,8 @@
 """Near duplicates by word shingles: HyperMinHash sketches propose, full sets decide.
 
 Each document's distinct word shingles are hashed; 128 buckets keep their smallest hash, stored as
-its number of leading zeros and ten bits after them (16 bits a register). Four neighbouring registers
-make a band, and documents that agree on a band are compared: first by the Jaccard similarity that
+its number of leading zeros and ten bits after them (16 bits a register). Up to four neighbouring registers
+make a band, fewer for low thresholds, and documents that agree on a band are compared: first by the Jaccard similarity that
 their registers suggest, corrected for chance collisions, then exactly on their full shingle sets.
 
 How it holds at scale:
@@ -14,7 +14,7 @@ How it holds at scale:
   different texts costs arithmetic, not rows, and no link is lost to a cap.
 * Shingle sets travel only for documents that pass the sketch.
 
-At the default 0.8, a pair at the threshold shares no band with a probability under one in 100,000.
+A pair at the threshold shares no band with a probability under one in 100,000.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from ..operators.graph import component_stars
 from ..session import drop_dir, materialize, run_dir
 from .words import blocks, find_words, mix, shingle_sets
 
-BUCKETS, BAND, MANTISSA = 128, 4, 10
-#: The sketch may err by this much (four and a half standard deviations at 0.8) before it costs a comparison.
-SKETCH_MARGIN = 4.5 * (0.16 / BUCKETS) ** 0.5
+BUCKETS, MANTISSA = 128, 10
+#: Chance at most that a pair at the threshold shares no band.
+MISSED = 1e-5
 #: Documents, and shingles of their sets, that one side of a block holds on average at most.
 BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 19
 #: So many ids at most (8 bytes each) are sent to all executors to pick texts; more are joined by shuffle.
@@ -97,16 +97,27 @@ def sketches(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) ->
         sketch, f"id {id_type}, n_shingles long, fingerprint binary, registers binary")
 
 
-def bands(sketched: DataFrame) -> DataFrame:
+def band_width(percent: int) -> int:
+    """The most registers a band may have for ``MISSED`` to hold; 0 if even one is too many, then all share one band."""
+    return next((w for w in (4, 2, 1) if (1 - (percent / 100) ** w) ** (BUCKETS // w) <= MISSED), 0)
+
+
+def sketch_margin(threshold: float) -> float:
+    """How far the sketch may err (four and a half standard deviations, as at 0.8 or more) before it costs a comparison."""
+    return 4.5 * (max(0.16, threshold * (1 - threshold)) / BUCKETS) ** 0.5
+
+
+def bands(sketched: DataFrame, width: int) -> DataFrame:
     """``(band, id)``: a row for each band of each sketch, the band as a 64-bit hash of place and values."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = BUCKETS // BAND
+        n = BUCKETS // width if width else 1
         place = mix(np.arange(1, n + 1, dtype=np.uint64))
         for batch in batches:
             for a in range(0, batch.num_rows, 4096):
                 part = batch.slice(a, 4096)
-                rows = np.frombuffer(b"".join(part.column("registers").to_pylist()), "<u8").reshape(-1, n)
+                rows = np.zeros((len(part), 1), np.uint64) if not width else np.frombuffer(
+                    b"".join(part.column("registers").to_pylist()), f"<u{2 * width}").reshape(-1, n).astype(np.uint64)
                 ids = part.column("id").take(pa.array(np.repeat(np.arange(len(rows)), n)))
                 yield pa.RecordBatch.from_arrays([pa.array(mix(rows ^ place).view(np.int64).ravel()), ids],
                                                  names=["band", "id"])
@@ -124,7 +135,7 @@ def _near_by_sketch(pairs: DataFrame, sketched: DataFrame, threshold: float) ->
         for batch in batches:
             a, b = (np.frombuffer(b"".join(batch.column(f"r_{x}").to_pylist()), "<u2").reshape(-1, BUCKETS) for x in "ab")
             n_a, n_b = (batch.column(f"n_{x}").to_numpy().astype(float) for x in "ab")
-            likely = similarity(a, b, n_a, n_b) >= threshold - SKETCH_MARGIN
+            likely = similarity(a, b, n_a, n_b) >= threshold - sketch_margin(threshold)
             possible = np.minimum(n_a, n_b) >= threshold * np.maximum(n_a, n_b) * (1 - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(likely & possible))
 
@@ -170,7 +181,7 @@ def _likely_matrix(payloads: list[bytes], sizes: np.ndarray, rows: np.ndarray, c
     for k in range(BUCKETS):
         agree += r[rows, k][:, None] == r[cols, k][None, :]
     small, large = np.minimum.outer(sizes[rows], sizes[cols]), np.maximum.outer(sizes[rows], sizes[cols])
-    return (agree >= (percent / 100 - SKETCH_MARGIN) * BUCKETS) & (100 * small >= percent * large)
+    return (agree >= (percent / 100 - sketch_margin(percent / 100)) * BUCKETS) & (100 * small >= percent * large)
 
 
 def _linked_matrix(payloads: list[bytes], sizes: np.ndarray, rows: np.ndarray, cols: np.ndarray, percent: int) -> np.ndarray:
@@ -256,7 +267,7 @@ def near_duplicate_classes(spark: SparkSession, docs: DataFrame, shingle_words:
     leads = worded.join(copies, "id", "left_anti").dropDuplicates(["id"])
 
     # Bands that two or more classes share; every member meets the smallest id.
-    cut = bands(leads)
+    cut = bands(leads, band_width(percent))
     shared = cut.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("pivot")).where("size > 1")
     members = materialize(spark, cut.join(shared, "band").select("band", "id", "pivot", "size"), f"{folder}/members")
     pairs = members.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()

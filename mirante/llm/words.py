@@ -112,7 +112,8 @@ def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
         h = h * np.uint64(_BASE) + words.hash[k:k + count]
     inside = np.ones(count + n, bool)
     for k in range(1, n):  # a run may not cross the first word of a later text
-        inside[np.maximum(words.first[1:] - k, 0)] = False
+        at = words.first[1:] - k
+        inside[at[at >= 0]] = False
     first = np.flatnonzero(inside[:count])
     return first, mix(h[first])
 

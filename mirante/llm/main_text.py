@@ -37,6 +37,10 @@ NOT_ARTICLE = {"ad", "ads", "advert", "advertisement", "banner", "sponsored", "p
                "comments", "replies", "disqus", "share", "social", "related", "pagination", "contentinfo", "complementary", "search"}
 #: Of these words, those that also mark an ``article`` element as something else than the page's article.
 ASIDE_ARTICLE = {"ad", "ads", "advert", "advertisement", "sponsored", "promo", "comment", "comments", "replies", "related"}
+#: Of these words, those that are common in the names of an article's own sections.
+OWN_SECTION = {"header", "search", "banner"}
+#: A form around one of these is the whole page's form, not a part to fill in.
+PAGE_PARTS = {"article", "main", "header", "nav", "footer", "aside"}
 #: Elements that continue a line; all others end a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
           "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -44,16 +48,19 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that can hold parts of a page; paragraphs and the like are text, not template.
 PARTS = {"article", "main", "section", "div", "header", "table", "ul", "ol", "dl", "body"} | NEVER
 
+#: Each alternative matches up to the end of the page at the latest and never tries a run twice, so a cut-off page takes linear time.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe)\b[^>]*>.*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: Class names that tell what lies inside or beside an element, such as ``has-sidebar``, say nothing of the element itself.
+_LAYOUT = re.compile(r"(?<!\S)(?:has|with|without|no|is)[-_]\S+", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 
 def element_name(tag: str, attributes: str) -> str:
     """The tag with the words of its class, id and role, digits left out: ``div.ad``, ``div.box.comment`` for ``commentBox``."""
-    words = sorted({w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}) if attributes else []
+    words = sorted({w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(_LAYOUT.sub("", m[1] or m[2] or m[3] or ""))}) if attributes else []
     return ".".join([tag, *words])
 
 
@@ -65,7 +72,7 @@ def is_boilerplate(name: str, in_article: bool) -> bool:
     if tag == "article":
         return not ASIDE_ARTICLE.isdisjoint(words)
     if in_article:
-        words = [w for w in words if w != "header"]
+        words = [w for w in words if w not in OWN_SECTION]
     return tag in NEVER or (tag == "header" and not in_article) or not NOT_ARTICLE.isdisjoint(words)
 
 
@@ -74,7 +81,7 @@ def walk(page: str) -> Iterator[tuple[str, str]]:
 
     Elements left open are closed by the end of the one around them; end tags without a start are only a break.
     """
-    at, stack = 0, []
+    at, stack, held = 0, [], Counter()
     for m in _MARKUP.finditer(page):
         if m.start() > at:
             yield "text", page[at:m.start()]
@@ -88,10 +95,12 @@ def walk(page: str) -> Iterator[tuple[str, str]]:
             continue
         if not m[2]:
             stack.append((tag, element_name(tag, m[4])))
+            held[tag] += 1
             yield "open", stack[-1][1]
-        elif any(t == tag for t, _ in stack):
+        elif held[tag]:
             while stack:
                 t, name = stack.pop()
+                held[t] -= 1
                 yield "close", name
                 if t == tag:
                     break
@@ -149,6 +158,19 @@ def host_templates(pages: DataFrame) -> DataFrame:
     ).select("host", "article", F.when(F.col("_articles") >= FIXED_PAGES, F.col("fixed")).otherwise(F.array().cast("array<string>")).alias("fixed"))
 
 
+def forms_around_pages(steps: list[tuple[str, str]]) -> set[int]:
+    """Positions of the forms that hold whole parts of the page, as some site builders put one around everything."""
+    found, forms = set(), []
+    for at, (kind, value) in enumerate(steps):
+        tag = value.split(".")[0] if kind in ("open", "close") else ""
+        if kind == "open" and tag in PAGE_PARTS:
+            found.update(forms)
+            forms = [None] * len(forms)
+        if tag == "form":
+            forms = [*forms, at] if kind == "open" else forms[:-1]
+    return found - {None}
+
+
 def extract(page: str, article: str | None, fixed: set[str]) -> str:
     """Text of a page inside its article, without the parts that are not article or never change.
 
@@ -160,16 +182,16 @@ def extract(page: str, article: str | None, fixed: set[str]) -> str:
     if article not in names:
         own = sorted((n for n in names if n.split(".")[0] in ("article", "main") and not is_boilerplate(n, False)), key=lambda n: (not n.startswith("article"), n))
         article = own[0] if own else None
-    inside, dropped, open_, out = int(article is None), 0, [], []
-    for kind, value in steps:
+    inside, dropped, open_, out, page_forms = int(article is None), 0, [], [], forms_around_pages(steps)
+    for at, (kind, value) in enumerate(steps):
         if kind == "open":
-            enters = value == article
-            drops = not enters and (value in fixed or is_boilerplate(value, inside > 0 and article is not None))
-            open_.append((enters, drops))
-            inside, dropped = inside + enters, dropped + drops
+            open_.append((inside, dropped))
+            if value == article:  # what lies around the article cannot remove it
+                inside, dropped = inside + 1, 0
+            elif at not in page_forms:
+                dropped += value in fixed or is_boilerplate(value, inside > 0 and article is not None)
         elif kind == "close":
-            enters, drops = open_.pop()
-            inside, dropped = inside - enters, dropped - drops
+            inside, dropped = open_.pop()
         elif inside and not dropped:
             out.append(" " if kind == "break" else html.unescape(value))
     return " ".join("".join(out).split())

@@ -1,7 +1,7 @@
 """URL filters: listed host and path rules first, then rules mined from labelled URLs.
 
 FP-growth finds combinations of tokens that rejected URLs share; how many other URLs have them gives their confidence.
-Such a rule is kept when it is sure enough and no rule with fewer tokens does as well. Rules are matched through an inverted
+Such a rule is kept when it is sure enough and no rule with one token less does as well. Rules are matched through an inverted
 index: each stands under its rarest token, so a URL meets only rules that share a telling token with it.
 """
 
@@ -51,60 +51,76 @@ def listed_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(*found) if found else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
+def sized(rows: DataFrame, most: int = BROADCAST_SETS) -> DataFrame:
+    """A stored table marked for broadcast if it has at most ``most`` rows, else left to a shuffle join."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """``tokens, confidence, support``: token combinations that mark rejected URLs.
 
-    ``labelled``: ``url, bad`` (boolean). Null labels are left out; without any rejected URL there are no rules.
+    ``labelled``: ``url, bad`` (boolean). Null labels are left out; without any rejected URL there are no rules. Tokens
+    that occur in exactly the same labelled URLs cannot be told apart: each may be a rule of its own, but in longer rules
+    only the alphabetically first stands for them, which keeps long URLs that repeat from giving every combination of
+    their tokens. A rule is dropped if leaving out one of its tokens gives one that is as sure.
     """
     rows = labelled.where(F.col("bad").isNotNull()).select(url_tokens(F.col("url")).alias("tokens"), "bad")
     total, bad = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0))).first()
     if bad < MIN_ROWS:
         return rows.select("tokens", F.lit(0.0).alias("confidence"), F.lit(0.0).alias("support")).where(F.lit(False))
     spark, folder = labelled.sparkSession, run_dir(labelled.sparkSession, "url-rules")
-    counts = rows.select(F.explode("tokens").alias("token"), "bad").groupBy("token").agg(
-        F.count_if("bad").alias("rejected"), F.count_if(~F.col("bad")).alias("accepted"))
+    # Equal sums of two hashes over the URLs that have a token mean the same URLs.
+    urls_with = [F.sum(F.xxhash64("tokens", F.lit(seed)).cast("decimal(20,0)")).alias(f"urls{seed}") for seed in (1, 2)]
+    counts = rows.select("tokens", F.explode("tokens").alias("token"), "bad").groupBy("token").agg(
+        F.count_if("bad").alias("rejected"), F.count_if(~F.col("bad")).alias("accepted"), *urls_with)
     # A token that every labelled URL has cannot change a rule's confidence.
     telling = F.col("rejected") + F.col("accepted") < total
     counts = materialize(spark, counts.where((F.col("rejected") >= MIN_ROWS) & telling), f"{folder}/tokens")
 
+    confidence = F.col("rejected") / (F.col("rejected") + F.col("accepted"))
+    single = counts.where(confidence >= MIN_CONFIDENCE).select(
+        F.array("token").alias("tokens"), confidence.alias("confidence"), (F.col("rejected") / total).alias("support"))
     # A token that only rejected URLs have is a rule that no longer one can better, so it is not combined with others.
-    sure = counts.where("accepted = 0").select(F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), (F.col("rejected") / total).alias("support"))
-    unsure = counts.where("accepted > 0")
+    unsure = materialize(spark, counts.where("accepted > 0").groupBy("rejected", "accepted", "urls1", "urls2").agg(F.min("token").alias("token")),
+                         f"{folder}/unsure")
+    unsure_tokens = sized(unsure.select("token", F.col("accepted").alias("seen")))
     items = rows.where("bad").withColumn("url", F.monotonically_increasing_id()).select("url", F.explode("tokens").alias("token")).join(
-        F.broadcast(unsure), "token").groupBy("url").agg(F.collect_list("token").alias("items"))
+        unsure_tokens, "token").groupBy("url").agg(F.collect_list("token").alias("items"))
     items = materialize(spark, items, f"{folder}/items")
     n = items.count()
     if n < MIN_ROWS:
-        return sure
+        return single
     model = FPGrowth(itemsCol="items", minSupport=(MIN_ROWS - 0.5) / n).fit(items)
     sets = materialize(spark, model.freqItemsets.select(F.array_sort("items").alias("set"), F.col("freq").alias("rejected")), f"{folder}/sets")
 
     # Accepted URLs look for sets under the token that fewest of them have.
-    index = sets.select("set", F.explode("set").alias("token")).join(F.broadcast(unsure), "token").groupBy("set").agg(
-        F.min(F.struct("accepted", "token"))["token"].alias("token"))
+    index = sets.select("set", F.explode("set").alias("token")).join(unsure_tokens, "token").groupBy("set").agg(
+        F.min(F.struct("seen", "token"))["token"].alias("token"))
     if sets.count() <= BROADCAST_SETS:
         index = F.broadcast(index)
     accepted = rows.where(~F.col("bad")).groupBy("tokens").agg(F.count(F.lit(1)).alias("urls")).select("tokens", "urls", F.explode("tokens").alias("token"))
     accepted = accepted.join(index, "token").where(F.size(F.array_except("set", "tokens")) == 0).groupBy("set").agg(F.sum("urls").alias("accepted"))
-    confidence = F.col("rejected") / (F.col("rejected") + F.coalesce("accepted", F.lit(0)))
-    rules = sets.join(accepted, "set", "left").select(F.col("set").alias("tokens"), confidence.alias("confidence"), (F.col("rejected") / total).alias("support"))
+    rules = sets.join(accepted, "set", "left").withColumn("accepted", F.coalesce("accepted", F.lit(0))).select(
+        F.col("set").alias("tokens"), confidence.alias("confidence"), (F.col("rejected") / total).alias("support"))
     rules = materialize(spark, rules.where(F.col("confidence") >= MIN_CONFIDENCE), f"{folder}/rules")
 
-    general = rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("as_sure"), F.col("tokens")[0].alias("token"))
-    covered = rules.select("tokens", "confidence", F.explode("tokens").alias("token")).join(general, "token").where(
-        (F.size("fewer") < F.size("tokens")) & (F.col("as_sure") >= F.col("confidence")) & (F.size(F.array_except("fewer", "tokens")) == 0))
-    return rules.join(covered.select("tokens").distinct(), "tokens", "left_anti").unionByName(sure)
+    shorter = F.transform("tokens", lambda t: F.array_remove("tokens", t))
+    covered = rules.where(F.size("tokens") > 1).select("tokens", "confidence", F.explode(shorter).alias("fewer")).join(
+        rules.select(F.col("tokens").alias("fewer"), F.col("confidence").alias("as_sure")), "fewer").where("as_sure >= confidence")
+    longer = rules.where(F.size("tokens") > 1).join(covered.select("tokens").distinct(), "tokens", "left_anti")
+    return longer.unionByName(single)
 
 
 def matched_rules(urls: DataFrame, rules: DataFrame, id_col: str) -> DataFrame:
     """``id_col, mined_rule, confidence``: the surest mined rule of each URL that meets one."""
-    rules = rules.withColumn("_rule", F.array_sort("tokens"))
+    spark = urls.sparkSession
+    rules = materialize(spark, rules.select(F.array_sort("tokens").alias("_rule"), "confidence"), f"{run_dir(spark, 'url-rules')}/found")
+    mark = F.broadcast if rules.count() <= BROADCAST_SETS else (lambda rows: rows)
     postings = urls.select(id_col, F.explode("tokens").alias("_token"), "tokens")
-    frequency = postings.groupBy("_token").count().join(
-        F.broadcast(rules.select(F.explode("tokens").alias("_token")).distinct()), "_token")
+    frequency = postings.groupBy("_token").count().join(mark(rules.select(F.explode("_rule").alias("_token")).distinct()), "_token")
     index = rules.select("_rule", "confidence", F.explode("_rule").alias("_token")).join(frequency, "_token").groupBy(
         "_rule", "confidence").agg(F.min(F.struct("count", "_token"))["_token"].alias("_token"))
-    hits = postings.join(F.broadcast(index), "_token").where(F.size(F.array_except("_rule", "tokens")) == 0)
+    hits = postings.join(mark(index), "_token").where(F.size(F.array_except("_rule", "tokens")) == 0)
     best = F.max(F.struct("confidence", F.array_join("_rule", " ").alias("mined_rule"))).alias("best")
     return hits.groupBy(id_col).agg(best).select(id_col, "best.mined_rule", "best.confidence")
 

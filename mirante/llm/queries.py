@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .collocations import collocations
 from .licenses import find_licenses
 from .main_text import main_texts
 from .mixing import mix_documents
@@ -85,3 +86,8 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return main_texts(spark, read_table(spark, tables_dir, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language of the documents."""
+    return collocations(spark, read_table(spark, tables_dir, "documents"))

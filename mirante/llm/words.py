@@ -71,8 +71,9 @@ class Words:
         return self.sums((self.data & 0xC0) != 0x80)
 
 
-def find_words(column: pa.Array, lower: bool = False) -> Words:
-    """The words of a block; null texts have none. ``lower`` folds A-Z before hashing."""
+def find_words(column: pa.Array, lower: bool = False, separator: np.ndarray = _SEPARATOR) -> Words:
+    """The words of a block; null texts have none. ``lower`` folds A-Z before hashing; ``separator`` says for each of the
+    256 bytes whether it parts words (ASCII characters only)."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     raw = column.buffers()[2]
@@ -80,7 +81,7 @@ def find_words(column: pa.Array, lower: bool = False) -> Words:
     offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
-    gap = _SEPARATOR[data]
+    gap = separator[data]
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = gap[:-1], gap[1:]
     filled = offsets[:-1] < offsets[1:]

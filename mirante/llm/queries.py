@@ -12,6 +12,7 @@ from .main_text import main_texts
 from .mixing import mix_documents
 from .near_duplicates import near_duplicate_classes
 from .packing import pack_documents
+from .personal_data import KINDS, personal_spans
 from .repetition import repetition_measures
 from .secrets import secret_spans
 from .url_rules import judge_urls
@@ -91,3 +92,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two or three words in each language of the documents."""
     return collocations(spark, read_table(spark, tables_dir, "documents"))
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: counts by pattern, a digest of the pattern matches, and all spans as text."""
+    found = personal_spans(spark, read_table(spark, tables_dir, "documents"))
+    of = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+    name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1)
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", name(s), s["start"], s["end"])), ",")
+    by_pattern = F.filter("spans", lambda s: s["kind"] != KINDS.index("term"))
+    return found.select("doc_id", *map(of, KINDS[:4]), F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))

@@ -11,7 +11,8 @@ second pass as one bitmap of bounded size; a fuller bitmap lets more phrases thr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from .words import blocks, find_words, mix
 #: Shards of the corpus. More shards lower the support asked of each, which lets more rare phrases through.
 SHARDS = 3
 #: Text that a task reads before it merges its counts, and phrase occurrences of one hash range.
-CHUNK_BYTES, RANGE_ROWS = 16 << 20, 16 << 20
+CHUNK_BYTES, RANGE_ROWS = 8 << 20, 8 << 20
 #: The bitmap of candidates has at least and at most so many bits (the most is 64 MB).
 FEWEST_BITS, MOST_BITS = 1 << 20, 1 << 29
 #: Parts into which a language's phrases are dealt before the best are ranked.
@@ -57,16 +58,21 @@ class Phrases:
             if count <= 0:
                 break
             run = mix(run[:count] + np.uint64(n)) + words.hash[n - 1:]
-            inside = np.flatnonzero(piece[:count] == piece[n - 1:])
+            inside = np.flatnonzero(piece[:count] == piece[n - 1:]).astype(np.int32)
             self.first.append(inside)
             self.hash.append(mix(run[inside]))
-            self.size.append(np.full(len(inside), n, np.int64))
+            self.size.append(np.full(len(inside), n, np.int8))
         join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-        self.first, self.size, self.hash = join(self.first, np.int64), join(self.size, np.int64), join(self.hash, np.uint64)
+        self.first, self.size, self.hash = join(self.first, np.int32), join(self.size, np.int8), join(self.hash, np.uint64)
+
+    def keep(self, which: np.ndarray) -> Phrases:
+        """Forget all phrases but ``which``."""
+        self.first, self.size, self.hash = self.first[which], self.size[which], self.hash[which]
+        return self
 
     def written(self, which: np.ndarray) -> pa.Array:
         """The phrases as text, their words joined by one space."""
-        words, first, size = self.words, self.first[which], self.size[which]
+        words, first, size = self.words, self.first[which].astype(np.int64), self.size[which].astype(np.int64)
         word = _ranges(first, size)
         length = words.end[word] - words.start[word] + 1  # with the space after it
         data = np.append(words.data, np.uint8(0x20))
@@ -83,13 +89,14 @@ def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[Phrases]]:
-    """Phrases of the task's texts in groups of about ``CHUNK_BYTES``."""
+def _chunks(batches: Iterator[pa.RecordBatch], most: int, take: Callable[[Phrases], Any]) -> Iterator[list]:
+    """What ``take`` keeps of each block's phrases, in groups of about ``CHUNK_BYTES`` of text."""
     held, size = [], 0
     for batch in batches:
         for block in blocks(batch, "text"):
-            held.append(Phrases(block.column("text"), block.column("lang"), most))
-            size += len(held[-1].words.data)
+            phrases = Phrases(block.column("text"), block.column("lang"), most)
+            size += len(phrases.words.data)
+            held.append(take(phrases))
             if size >= CHUNK_BYTES:
                 yield held
                 held, size = [], 0
@@ -103,8 +110,8 @@ def _candidates(texts: DataFrame, support: int, most: int, ranges: int, bits: in
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() % SHARDS
-        for chunk in _chunks(batches, most):
-            found, times = np.unique(np.concatenate([p.hash for p in chunk]), return_counts=True)
+        for hashes in _chunks(batches, most, lambda p: p.hash):
+            found, times = np.unique(np.concatenate(hashes), return_counts=True)
             found = np.repeat(found, np.minimum(times, lowered))
             # A hash is its range (from the upper half) and 32 bits within it.
             at = ((found >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
@@ -146,21 +153,22 @@ def phrase_counts(spark: SparkSession, docs: DataFrame, support: int = 10, most:
     bits = max(min(MOST_BITS, max(FEWEST_BITS, power(size / 6))), 64 * ranges)
     bitmap = spark.sparkContext.broadcast(_candidates(texts, support, most, ranges, bits))
 
+    def candidates(p: Phrases) -> Phrases:
+        at = ((p.hash >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+        bit = p.hash.astype(np.uint32) % np.uint32(bits // ranges)
+        return p.keep(np.flatnonzero(bitmap.value[at, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1))
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, most):
-            table, hashes, owner, place = bitmap.value, [], [], []
+        for chunk in _chunks(batches, most, candidates):
             words: dict[str, int] = {}
-            for i, p in enumerate(chunk):
+            for p in chunk:
                 for lang, n in zip(p.langs.to_pylist(), np.bincount(p.lang, minlength=len(p.langs)).tolist()):
                     words[lang] = words.get(lang, 0) + n
-                at = ((p.hash >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
-                bit = p.hash.astype(np.uint32) % np.uint32(bits // ranges)
-                hit = np.flatnonzero(table[at, bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1)
-                hashes.append(p.hash[hit])
-                owner.append(np.full(len(hit), i, np.int32))
-                place.append(hit)
+            hashes = [p.hash for p in chunk]
+            owner = np.repeat(np.arange(len(chunk), dtype=np.int32), [len(h) for h in hashes])
+            place = np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes])
             _, one, times = np.unique(np.concatenate(hashes), return_index=True, return_counts=True)
-            owner, place = np.concatenate(owner)[one], np.concatenate(place)[one]
+            owner, place = owner[one], place[one]
             yield pa.RecordBatch.from_arrays([pa.array(words.keys(), pa.string()), pa.nulls(len(words), pa.string()), pa.array(words.values(), pa.int64())],
                                              names=["lang", "phrase", "count"])
             for i, p in enumerate(chunk):

@@ -193,6 +193,12 @@ def channel_trending_share(gold_videos: DataFrame) -> DataFrame:
         F.broadcast(observed)).select("channel_id", "days", (F.col("days") / F.col("_observed")).alias("share"), "longest_run")
 
 
+def tier_name(subscriptions: str) -> Column:
+    """Name of the highest subscriber tier reached, ``none`` below the first and ``unknown`` without a count."""
+    s = F.col(subscriptions)
+    return F.when(s >= 10_000_000, "diamond").when(s >= 1_000_000, "gold").when(s >= 100_000, "silver").when(s.isNotNull(), "none").otherwise("unknown")
+
+
 def tier_reach(gold_videos: DataFrame, gold_channels: DataFrame) -> DataFrame:
     """Videos, channels and views per month and subscriber tier, with subtotals under ``all``.
 
@@ -201,10 +207,8 @@ def tier_reach(gold_videos: DataFrame, gold_channels: DataFrame) -> DataFrame:
     """
     rows = with_video_id(gold_videos).where(
         F.col("video_id").isNotNull() & F.col("channel_id").isNotNull() & F.col("extraction_date").isNotNull())
-    s = F.col("subscriptions")
-    tier = F.when(s >= 10_000_000, "diamond").when(s >= 1_000_000, "gold").when(s >= 100_000, "silver").when(s.isNotNull(), "none").otherwise("unknown")
     reduced = rows.join(channel_day_subscriptions(gold_channels), ["channel_id", "extraction_date"], "left").groupBy(
-        F.date_format("extraction_date", "yyyy-MM").alias("month"), tier.alias("tier"), "channel_id", "video_id").agg(F.max("views").alias("views"))
+        F.date_format("extraction_date", "yyyy-MM").alias("month"), tier_name("subscriptions").alias("tier"), "channel_id", "video_id").agg(F.max("views").alias("views"))
     covered = reduced.select("channel_id", "video_id", "views", F.explode(F.array(*[
         F.struct(m.alias("month"), t.alias("tier")) for m in (F.col("month"), F.lit("all")) for t in (F.col("tier"), F.lit("all"))])).alias("g")
     ).select("g.*", "channel_id", "video_id", "views")

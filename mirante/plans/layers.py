@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,7 +25,7 @@ from ..schemas import (
     column_names,
     partition_last,
 )
-from ..session import run_dir, store_root
+from ..session import run_dir
 from ..sources import csvio, store
 from ..sources.tables import read_captures, read_table, table_path
 
@@ -298,9 +298,33 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csvio.read_csv(spark, out, TABLES["videos"]).select(*column_names(TABLES["videos"]))
 
 
+def preview_rows(silver: DataFrame, table: str, n: int) -> DataFrame:
+    """``n`` rows of the gold table that ``silver`` gives, or all if it has fewer.
+
+    A gold row belongs to one date, so duplicates are removed within the latest dates only, as many as it takes to
+    fill the sample; the rest of the history is not compared.
+    """
+    gold = layers.gold_videos if table == "videos" else layers.gold_channels
+    days = sorted((r[0] for r in silver.select("extraction_date").distinct().collect()), key=lambda d: (d is not None, d), reverse=True)
+    taken = 1
+    while taken < len(days) and len(gold(silver.where(_dated(days[:taken]))).take(n)) < n:
+        taken *= 4
+    return gold(silver.where(_dated(days[:taken]))).limit(n)
+
+
+def _dated(days: list[dt.date | None]) -> Column:
+    same = F.col("extraction_date").isin([d for d in days if d is not None])
+    return F.coalesce(same, F.lit(False)) | (F.col("extraction_date").isNull() if None in days else F.lit(False))
+
+
 def gold_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """A quick look at gold videos: ``n`` rows of it."""
-    return gold_video_rows(spark, tables_dir).limit(n)
+    """A quick look at gold videos: ``n`` rows of the published table, which lies under the session setting
+    ``mirante.store.root``; where nothing is published yet, ``n`` rows of what would be."""
+    root = spark.conf.get("mirante.store.root", None)
+    path = f"{root.rstrip('/')}/gold/videos" if root else None
+    if path and store.path_exists(spark, path):
+        return store.read_layer(spark, path, gold_layout("videos")).limit(n)
+    return preview_rows(silver_rows(spark, tables_dir, "videos"), "videos", n)
 
 
 # --- page archive ----------------------------------------------------------------------------
@@ -329,13 +353,3 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive_dir = f"{run_dir(spark, 'page-archive')}/pages"
     archive_pages(read_captures(spark, tables_dir), archive_dir)
     return read_archive(spark, archive_dir)
-
-
-def object_store_io(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The page archive written to and read back from the layer store.
-
-    The store root is the session setting ``mirante.store.root`` (for example ``s3a://lake``, with
-    the S3A settings of :mod:`mirante.sources.object_store`); without it, the shared folder."""
-    archive_dir = f"{store_root(spark, 'store')}/bronze/pages"
-    archive_pages(read_captures(spark, tables_dir), archive_dir)
-    return read_archive(spark, archive_dir)

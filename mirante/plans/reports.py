@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from ..functions.conform import conform
 from ..functions.ids import channel_from_link
 from ..operators import analytics as A
+from ..operators import asof
 from ..operators import captures as C
 from ..operators import crawl as CR
 from ..operators import graph as G
 from ..operators import models as M
+from ..operators import phases
+from ..operators import reach
 from ..operators import similarity as S
 from ..operators import sketches as K
 from ..operators import state as ST
+from ..operators import survival
 from ..operators import tasks as T
 from ..schemas import CHANNELS, SCD2_SCHEMA, VIDEOS, column_names
-from ..session import run_dir
+from ..session import materialize, run_dir
 from ..sources import store
 from ..sources.tables import read_captures, read_table
 from .layers import gold_channel_rows, gold_video_rows, history, landed
@@ -99,6 +103,23 @@ def tier_reach_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.tier_reach(_videos(spark, tables_dir), _channels(spark, tables_dir))
 
 
+def trending_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a video is to stay in trending for more than a given number of days, by subscriber tier."""
+    return survival.trending_survival(_videos(spark, tables_dir), _channels(spark, tables_dir))
+
+
+def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each video's time in trending, split into phases of steady growth."""
+    return phases.growth_phases(_videos(spark, tables_dir))
+
+
+def reach_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many different videos and channels trended in any period, from stored daily summaries."""
+    path = f"{run_dir(spark, 'reach')}/daily"
+    reach.store_daily_reach(_videos(spark, tables_dir), path)
+    return reach.reach_of_periods(spark, path)
+
+
 def first_trending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each video first trended, and how long after publication."""
     return A.first_trending(_videos(spark, tables_dir))
@@ -258,6 +279,12 @@ def handle_resolved_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.select(*column_names(VIDEOS), resolved.alias("resolved_channel_id"))
 
 
+def video_channel_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trending video row with its channel's size as last known on that day."""
+    videos = materialize(spark, handle_resolved_videos(spark, tables_dir), f"{run_dir(spark, 'channel-asof')}/videos")
+    return asof.with_last_channel_size(videos, _channels(spark, tables_dir))
+
+
 # --- crawl health ----------------------------------------------------------------------------
 
 def capture_errors_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,8 +102,9 @@ def learn_patterns(spark: SparkSession, examples: DataFrame) -> tuple[DataFrame,
         # Each page once, with the patterns to try on the fields that no earlier pattern reads.
         asked = open_.join(F.broadcast(tried), order).groupBy("id", "kind").agg(
             F.collect_list(F.struct("field", "form", "value", "pattern", "size", "most")).alias("a"))
-        cut = pages.select("id", "kind", "page").join(asked, ["id", "kind"]).select("id", "kind", "page", F.explode("a").alias("a")).select(
-            "id", "kind", "a.*", F.expr("nullif(regexp_extract(page, a.pattern, 1), '')").alias("raw")).where("raw is not null")
+        # What the patterns cut is stored before it is read, or Spark would search the page again for each use of it.
+        cut = materialize(spark, pages.select("id", "kind", "page").join(asked, ["id", "kind"]).select("id", "kind", "page", F.explode("a").alias("a")).select(
+            "id", "kind", "a.*", F.expr("regexp_extract(page, a.pattern, 1)").alias("raw")), f"{folder}/raw-{place}").where("raw != ''")
         cut = materialize(spark, cut.withColumn("read", _read_by_form(F.col("raw"))).where("read is not null").select(
             "id", *order, "form", "pattern", "size", "most", F.coalesce(F.col("read") == F.col("value"), F.lit(False)).alias("right")), f"{folder}/cut-{place}")
         gain = F.count_if("right") - WRONG_COUNTS * F.count_if(~F.col("right"))

@@ -12,7 +12,7 @@ from ..session import run_dir
 from ..operators.state import read_latest, state_schema
 from ..sources.store import is_folder, read_or_empty
 from ..sources.tables import table_path
-from ..streaming import jobs
+from ..streaming import jobs, watches
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str | None]:
@@ -52,3 +52,19 @@ def stream_trending_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         + [PAGES["extraction_date"]])
     return read_or_empty(spark, f"{folder}/out/counts", layout).select(
         "extraction_date", "video_urls", "channel_urls", "dropped")
+
+
+def stream_link_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each listed video link waited for its watch page."""
+    folder = run_dir(spark, "stream-link-delay")
+    source, files = _source(spark, tables_dir, "page_captures")
+    watches.link_delay_stream(spark, source, f"{folder}/waits", f"{folder}/checkpoint", files=files, finish=True)
+    return watches.link_delays(spark, f"{folder}/waits")
+
+
+def stream_fetch_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """URLs that still had no page an hour after their fetch first failed."""
+    folder = run_dir(spark, "stream-fetch-alerts")
+    source, files = _source(spark, tables_dir, "page_captures")
+    watches.fetch_alerts_stream(spark, source, f"{folder}/alerts", f"{folder}/checkpoint", files=files, finish=True)
+    return read_or_empty(spark, f"{folder}/alerts", spark.createDataFrame([], watches.ALERTS).schema)

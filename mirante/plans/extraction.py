@@ -13,10 +13,12 @@ from ..operators import crawl
 from ..operators.captures import pick_captures
 from ..operators.layers import with_tiers
 from ..operators.markup import normalise_pages
-from ..operators.records import parse_channels, parse_videos
+from ..operators.parts import archive_parts, read_parts
+from ..operators.records import CHANNEL_FIELDS, VIDEO_FIELDS, parse_channels, parse_videos
+from ..operators.refetch import change_rates, schedule
 from ..operators.trending import positions, trending_sections
 from ..schemas import TABLES, column_names, with_url
-from ..session import run_dir
+from ..session import materialize, run_dir
 from ..sources import store
 from ..sources.tables import read_captures
 
@@ -123,3 +125,18 @@ def trending_channel_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     channel records from the crawl (trending feed → watch pages → about pages) with the tier flags
     of gold channels."""
     return with_tiers(crawl.trending_channels(read_captures(spark, tables_dir)))
+
+
+def page_parts_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every capture archived as shared parts and read back, with the bytes stored because of it."""
+    archive_dir = f"{run_dir(spark, 'page-parts')}/archive"
+    archive_parts(spark, read_captures(spark, tables_dir), archive_dir)
+    return read_parts(spark, archive_dir)
+
+
+def refetch_schedule(spark: SparkSession, tables_dir: str, budget: float | None = None) -> DataFrame:
+    """How often to fetch each known page again with ``budget`` fetches a day (default: half the number of pages)."""
+    pages, keep = read_captures(spark, tables_dir), ["kind", "url", "fetched_at", "capture_id"]
+    rates = change_rates(parse_videos(pages, keep), VIDEO_FIELDS).unionByName(change_rates(parse_channels(pages, keep), CHANNEL_FIELDS))
+    rates = materialize(spark, rates, f"{run_dir(spark, 'refetch')}/rates")
+    return schedule(rates, rates.count() / 2 if budget is None else budget)

@@ -17,6 +17,7 @@ from ..operators import analytics as A
 from ..operators import asof
 from ..operators import captures as C
 from ..operators import crawl as CR
+from ..operators import entry_orders as E
 from ..operators import graph as G
 from ..operators import models as M
 from ..operators import phases
@@ -108,6 +109,11 @@ def trending_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     return survival.trending_survival(_videos(spark, tables_dir), _channels(spark, tables_dir))
 
 
+def channel_entry_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which channels repeatedly enter trending one after another within a week."""
+    return E.entry_orders(spark, _videos(spark, tables_dir))
+
+
 def growth_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each video's time in trending, split into phases of steady growth."""
     return phases.growth_phases(_videos(spark, tables_dir))

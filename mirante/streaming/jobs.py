@@ -127,19 +127,22 @@ def trending_counts_stream(spark: SparkSession, source: str, out_dir: str, check
         batch.unpersist()
         if newest is not None:
             spark.createDataFrame([(batch_id, newest)], PROGRESS).write.mode("append").parquet(progress_dir)
-        watermark = store.read_or_empty(spark, progress_dir, PROGRESS).agg(
-            F.max(F.unix_micros("fetched_at"))).first()[0]
+        emit_closed(set(touched))
+
+    def emit_closed(touched: set[dt.date]) -> None:
+        """Emit the days that have closed and are not out yet, and closed days that new captures changed."""
+        watermark = store.read_or_empty(spark, progress_dir, PROGRESS).agg(F.max(F.unix_micros("fetched_at"))).first()[0]
         clock = int((now or dt.datetime.now(dt.timezone.utc)).timestamp() * 1_000_000)
-        watermark = max(watermark or 0, clock)
-        emitted = {r[0] for r in store.read_or_empty(spark, counts_dir, COUNTS).select("extraction_date").distinct()
-                   .collect()}
-        known = {r[0] for r in store.read_or_empty(spark, seen_dir, SEEN).select("extraction_date")
-                 .unionByName(store.read_or_empty(spark, late_dir, LATE).select("extraction_date")).distinct().collect()}
-        closed = [d for d in known if _close_micros(d) <= watermark and (d in touched or d not in emitted)]
+        dates = lambda path: {dt.date.fromisoformat(d) for d in store.partition_values(spark, path, "extraction_date")}
+        emitted = dates(counts_dir)
+        closed = [d for d in sorted(dates(seen_dir) | dates(late_dir))
+                  if _close_micros(d) <= max(watermark or 0, clock) and (d in touched or d not in emitted)]
         if closed:
             store.replace_partitions(_day_counts(spark, seen_dir, late_dir, closed), counts_dir, "extraction_date")
 
     _run(pages.writeStream.foreachBatch(write_batch), checkpoint_dir, once)
+    if once:
+        emit_closed(set())  # a day may have closed although nothing new arrived
 
 
 def _close_micros(day: dt.date) -> int:

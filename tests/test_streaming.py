@@ -109,6 +109,9 @@ def test_trending_counts_wait_for_the_close(spark, tmp_path):
     got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)
            for r in spark.read.parquet(f"{out}/counts").collect()}
     assert got == {day: (1, 0, 1)}
+    # A later run emits the day that has closed since, although no new file came.
+    jobs.trending_counts_stream(spark, str(source), out, ckpt, now=clock + dt.timedelta(days=2))
+    assert spark.read.parquet(f"{out}/counts").count() == 2
     # By the clock both days are over, although no later fetch says so.
     jobs.trending_counts_stream(spark, str(source), str(tmp_path / "all"), str(tmp_path / "ckpt-all"))
     got = {r.extraction_date: (r.video_urls, r.channel_urls, r.dropped)

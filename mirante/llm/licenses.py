@@ -41,8 +41,17 @@ SENTENCES = {
     "cc-by-sa-work": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
+    "mit-project": "This * is licensed under the MIT License.",
+    "apache-2-project": "This * is licensed under the Apache License 2.0.",
+    "gpl-3-project": "This * is licensed under the GNU General Public License v3.0.",
+    "bsd-3-project": "This * is licensed under the BSD 3-Clause License.",
     "reserved": "All rights reserved.",
 }
+#: Licences that a machine-readable line can name, by their SPDX identifiers.
+SPDX = ["MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later",
+        "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only", "AGPL-3.0-or-later", "Unlicense", "CC0-1.0",
+        "CC-BY-4.0", "CC-BY-SA-4.0"]
+SENTENCES |= {f"spdx-{name}": f"SPDX-License-Identifier: {name}" for name in SPDX}
 
 #: Licence, and the sentence identifiers that state it, in this order. Earlier rules win.
 RULES = [
@@ -71,8 +80,15 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-work"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-work"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-work"]),
+    ("MIT", ["mit-project"]),
+    ("Apache-2.0", ["apache-2-project"]),
+    ("GPL-3.0-only", ["gpl-3-project"]),
+    ("BSD-3-Clause", ["bsd-3-project"]),
+    *[(name, [f"spdx-{name}"]) for name in SPDX],
     ("proprietary", ["reserved"]),
 ]
+#: Stated only where no other rule applies: free licences reserve rights, too.
+LAST_RESORT = "proprietary"
 
 
 #: Marks that normalised texts hold between words: a sentence ends here, or it may end here.
@@ -89,6 +105,7 @@ def normalised(text: Column) -> Column:
     """
     steps = [
         (r"[^\S\n]+", " "),
+        (r"(SPDX-License-Identifier: ?[^\s]+) ?\n", "$1\n\n"),  # names a licence on its own, whatever code comes next
         (rf"(?<![^\n]) ?(?:{_LINE_MARKS}(?: |(?=\n)|\z)){{1,3}}", "\t"),  # a tab keeps marked lines apart from those that go on
         (r"[ \t]*\n[ \t]*\n[ \t\n]*|(?<=[;:!?])[ \t\n]+|(?<=\.)(?<!\b\p{L}\.)[ \t\n]++(?![a-z])", END),
         (r"(?<=\.)[ \t\n]+", "\n\t"),
@@ -146,4 +163,5 @@ def find_licenses(docs: DataFrame, known: dict[str, str] = SENTENCES, rules: lis
     start = F.struct(F.array_join(F.transform("sentence_ids", lambda x: F.concat(F.lit(" <"), x, F.lit("> "))), "").alias("rest"),
                      F.array().cast("array<string>").alias("found"))
     stated = F.aggregate(listed, start, step, lambda state: F.array_distinct(state["found"]))
+    stated = F.when(F.size(stated) > 1, F.array_remove(stated, LAST_RESORT)).otherwise(stated)
     return found.withColumn("licenses", F.when(F.size("sentence_ids") > 0, stated).otherwise(F.array().cast("array<string>")))

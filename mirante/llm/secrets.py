@@ -34,7 +34,7 @@ PATTERNS = [
 KINDS = [kind for kind, *_ in PATTERNS] + ["tagged"]
 
 #: Texts that the field is trained on, at most and at least, and the made-up lines written into each.
-TRAINING_TEXTS, FEWEST_TEXTS, LINES_PER_TEXT = 240, 60, 6
+TRAINING_TEXTS, FEWEST_TEXTS, LINES_PER_TEXT = 240, 60, 12
 KEY_WORDS = ["password", "passwd", "pwd", "secret", "token", "key", "apikey", "api_key", "auth", "bearer", "credential", "credentials",
              "access_key", "client_secret", "private_key", "passphrase"]
 BEGIN, INSIDE, OUTSIDE = 0, 1, 2
@@ -203,7 +203,8 @@ def made_up_line(rng: random.Random) -> tuple[str, str]:
             lambda: pick("0123456789abcdef", rng.choice([32, 40, 64])), lambda: pick(low + up + num, rng.choice([20, 24, 32, 40])),
             lambda: rng.choice(["ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "npm_"]) + pick(low + up + num, rng.randint(24, 48)),
             lambda: "eyJ" + pick(low + up + num, 17) + "." + pick(low + up + num, 40) + "." + pick(low + up + num + "_-", 43),
-            lambda: pick(low + up + num + "+/", 40), lambda: "AKIA" + pick(up + num, 16)])()
+            lambda: pick(low + up + num + "+/", 40), lambda: "AKIA" + pick(up + num, 16),
+            lambda: rng.choice(["", "ghp_", "sk-", "npm_"]) + "".join(pick(low, 1) + pick(up, 1) + pick(num, 1) for _ in range(rng.randint(8, 14)))])()
         key = rng.choice(KEY_WORDS)
         form = rng.choice(['{k} = "{s}"', "{k}={s}", "{k}: {s}", "'{k}': '{s}'", "{k} {s}", "Authorization: Bearer {s}", "{s}", '"{s}"'])
         return form.format(k=rng.choice([key, key.upper()]), s=secret), secret
@@ -214,7 +215,13 @@ def made_up_line(rng: random.Random) -> tuple[str, str]:
         lambda: f"{rng.choice(KEY_WORDS)} = {word}", lambda: f"the {rng.choice(KEY_WORDS)} {word} of", lambda: f"{rng.choice(KEY_WORDS)}: {word}",
         lambda: f"https://{word}.example.com/{pick(low, 6)}/{pick(num, 5)}", lambda: f"{word}{pick(num, 2)}", lambda: f"{word.upper()}-{pick(num, 4)}",
         lambda: f"{word}-{pick(low, 8)}-{pick(low, 5)}", lambda: f"{word}_{pick(low, 6)}(x, {pick(num, 1)})", lambda: f"978-{pick(num, 10)}",
-        lambda: pick(low, rng.randint(15, 30))])(), ""
+        lambda: pick(low, rng.randint(15, 30)),
+        # What code is full of: universally unique identifiers, package, file and function names.
+        lambda: "-".join(pick("0123456789abcdef", n) for n in (8, 4, 4, 4, 12)),
+        lambda: "-".join([f"{word}{pick(num, 1)}", rng.choice(["dev", "doc", "common"]), rng.choice(["x86_64", "i686", "aarch64"]), "linux", "gnu"][:rng.randint(2, 5)]),
+        lambda: word + "".join(pick(low, rng.randint(2, 8)).capitalize() + rng.choice(["", "", "", pick(num, 1)]) for _ in range(rng.randint(1, 5))),
+        lambda: "_".join(pick(low, rng.randint(2, 8)) for _ in range(rng.randint(3, 6))) + rng.choice(["", "2", "_v3", ".py", "()"]),
+        lambda: f"{word}-{pick(num, 1)}.{pick(num, 2)}.{pick(num, 1)}-{pick(low, 5)}.tar.gz"])(), ""
 
 
 def training_sequences(texts: list[str], seed: int = 0, length: int = 24) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -254,11 +261,11 @@ def train_field(docs: DataFrame, text_col: str = "text") -> Field:
 
     Where long texts are few, short ones are joined to passages, and made-up prose adds what is still missing.
     """
-    some = docs.where(F.length(text_col) >= 200).select(F.substring(text_col, 1, 4000).alias("t"))
-    texts = [r["t"] for r in some.where(F.pmod(F.xxhash64("t"), F.lit(8)) == 0).limit(TRAINING_TEXTS).collect()] or [
-        r["t"] for r in some.limit(TRAINING_TEXTS).collect()]
+    # Texts are chosen by their hash, so the same corpus gives the same field however its files are laid out.
+    chosen = lambda rows, n: [r["t"] for r in rows.select("t", F.xxhash64("t").alias("h")).orderBy("h", "t").limit(n).collect()]
+    texts = chosen(docs.where(F.length(text_col) >= 200).select(F.substring(text_col, 1, 4000).alias("t")), TRAINING_TEXTS)
     if len(texts) < FEWEST_TEXTS:
-        short = [r["t"] for r in docs.where(F.length(text_col).between(1, 199)).select(F.col(text_col).alias("t")).limit(20 * FEWEST_TEXTS).collect()]
+        short = chosen(docs.where(F.length(text_col).between(1, 199)).select(F.col(text_col).alias("t")), 20 * FEWEST_TEXTS)
         texts += [" \n ".join(short[a:a + 20]) for a in range(0, len(short), 20)]
         rng = random.Random(1)
         texts += [made_up_prose(rng) for _ in range(FEWEST_TEXTS - len(texts))]

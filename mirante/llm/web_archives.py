@@ -5,6 +5,9 @@ ten. The last field is the length of what follows. WARC needs more than ARC stat
 ISO form, types and payload digests are derived from what is there, the same way on every run.
 
 Archives are streamed: a task holds one file as stored and one record at a time, not the unpacked file.
+
+Old archives are often damaged. Lines that are no header are skipped up to the next one, and a file that breaks off gives
+the records that are whole.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +36,7 @@ RECORDS_PER_FILE = 5000
 #: Duplicated payloads up to this number are sent to all executors; more are joined by shuffle.
 BROADCAST_PAYLOADS = 1_000_000
 _BATCH_BYTES = 4 << 20
+_BLANK_LINE, _DIGITS, _DATE = re.compile(rb"\r?\n\r?\n"), re.compile(r"[0-9]{1,18}\Z"), re.compile(r"[0-9]{8,14}\Z")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -39,29 +44,68 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+class _Unzipped(io.RawIOBase):
+    """A gzipped file that ends where it breaks off or is damaged."""
+
+    def __init__(self, content: bytes):
+        self._file = gzip.GzipFile(fileobj=io.BytesIO(content))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, into: memoryview) -> int:
+        try:
+            part = self._file.read1(len(into))
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            return 0
+        into[:len(part)] = part
+        return len(part)
+
+
 def _open(content: bytes) -> io.BufferedIOBase:
-    return io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content))) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+    return io.BufferedReader(_Unzipped(content), 1 << 17) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
 
 
-def arc_records(content: bytes) -> Iterator[dict]:
-    """The records of an ARC file (plain or gzipped) as WARC would state them; its first, the file description, is not one."""
-    stream, fields = _open(content), None
+def _http_parts(block: bytes) -> tuple[bytes, bytes]:
+    """Status line with headers, and payload. Headers end at the first blank line, whether lines end in CR LF or a bare LF."""
+    if not block.startswith(b"HTTP/"):
+        return b"", block
+    end = _BLANK_LINE.search(block)
+    return (block[:end.end()], block[end.end():]) if end else (block, b"")
+
+
+def _arc_header(line: bytes, fields: list[str]) -> dict | None:
+    """The fields of a header line and its ``url``; None for any other line."""
+    url, *values = line.rstrip(b"\r\n").rsplit(b" ", len(fields))
+    head = dict(zip(fields, (v.decode("latin-1") for v in values)))
+    return head | {"url": url} if _DIGITS.match(head.get("length", "")) and _DATE.match(head.get("date", "")) else None
+
+
+def arc_records(content: bytes, path: str = "") -> Iterator[dict]:
+    """The records of an ARC file (plain or gzipped) as WARC would state them; its first, the file description, is not one.
+
+    A file without a description is read as version 1. A record's identifier follows from its content, its place in the
+    file and ``path``, so that repeated records stay apart.
+    """
+    stream, fields, nth = _open(content), ARC_FIELDS[b"1"], 0
     while line := stream.readline():
-        if not line.strip():
+        if line.startswith(b"filedesc:"):
+            length = line.split()[-1]
+            about = stream.read(int(length)) if length.isdigit() else stream.readline()
+            fields = ARC_FIELDS.get((about.split(maxsplit=1) or [b""])[0], fields)
             continue
-        if fields is None:
-            body = stream.read(int(line.split()[-1]))
-            fields = ARC_FIELDS[body.split(maxsplit=1)[0]]
+        if (head := _arc_header(line, fields)) is None:
             continue
-        url, *values = line.rstrip(b"\r\n").rsplit(b" ", len(fields))
-        head = dict(zip(fields, (v.decode("latin-1") for v in values)))
         block = stream.read(int(head["length"]))
-        http, split, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+        if len(block) < int(head["length"]):
+            return
+        nth += 1
+        http, payload = _http_parts(block)
         at = head["date"].ljust(14, "0")
         date = f"{at[:4]}-{at[4:6]}-{at[6:8]}T{at[8:10]}:{at[10:12]}:{at[12:14]}Z"
-        identity = b"\n".join([url, head["date"].encode(), hashlib.sha1(block).digest()])
-        yield {"record_id": f"<urn:uuid:{uuid.UUID(bytes=hashlib.md5(identity).digest(), version=4)}>", "url": url.decode("utf-8", "replace"),
-               "ip": head["ip"], "date": date, "content_type": head["content_type"], "http": http + split, "payload": payload,
+        identity = b"\n".join([path.encode(), str(nth).encode(), head["url"], head["date"].encode(), hashlib.sha1(block).digest()])
+        yield {"record_id": f"<urn:uuid:{uuid.UUID(bytes=hashlib.md5(identity).digest(), version=4)}>", "url": head["url"].decode("utf-8", "replace"),
+               "ip": head["ip"], "date": date, "content_type": head["content_type"], "http": http, "payload": payload,
                "payload_bytes": len(payload), "payload_digest": payload_digest(payload)}
 
 
@@ -84,16 +128,18 @@ def _parsed(files: DataFrame, parse, ddl: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _rows((r for content in batch.column("content") if content.is_valid for r in parse(content.as_py())), schema)
+            yield from _rows((r for content, path in zip(batch.column("content"), batch.column("path")) if content.is_valid
+                              for r in parse(content.as_py(), path.as_py() or "")), schema)
 
-    return files.select("content").mapInArrow(read, ddl)
+    path = F.col("path") if "path" in files.columns else F.lit("")
+    return files.select("content", path.cast("string").alias("path")).mapInArrow(read, ddl)
 
 
 def convert_arc(files: DataFrame) -> DataFrame:
     """WARC fields and payload of every record of ARC files.
 
     ``files`` has the files' bytes in ``content``, as Spark's ``binaryFile`` source gives them; null and empty files
-    have no records. ``http`` holds the response's status line and headers, if any.
+    have no records. Its ``path``, if any, keeps copies of a file apart. ``http`` holds the response's status line and headers, if any.
     """
     return _parsed(files, arc_records, RECORD)
 
@@ -137,7 +183,7 @@ def write_warc(records: DataFrame, path: str) -> None:
     rows.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
 
 
-def warc_records(content: bytes) -> Iterator[dict]:
+def warc_records(content: bytes, path: str = "") -> Iterator[dict]:
     """The records of a WARC file, plain or gzipped."""
     stream = _open(content)
     while line := stream.readline():
@@ -148,9 +194,9 @@ def warc_records(content: bytes) -> Iterator[dict]:
             name, _, value = line.decode("utf-8", "replace").partition(":")
             head[name.lower()] = value.strip()
         block = stream.read(int(head["content-length"]))
-        http, split, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+        http, payload = _http_parts(block)
         yield {"record_id": head["warc-record-id"], "record_type": head["warc-type"], "url": head.get("warc-target-uri"), "date": head["warc-date"],
-               "http": http + split, "payload": None if head["warc-type"] == "revisit" else payload,
+               "http": http, "payload": None if head["warc-type"] == "revisit" else payload,
                "payload_bytes": int(head.get("warc-payload-length", len(payload))),
                "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or payload_digest(payload),
                "refers_to": head.get("warc-refers-to")}

@@ -167,10 +167,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float =
 
     ``recall`` is the calibrated share of true neighbours found. Ties go to the smaller id; with ``k`` or
     fewer other vectors all of them are returned. Vectors that are null, zero, or hold null or non-finite components take no
-    part, as queries or as candidates. All vectors must have one length. An empty side gives no rows.
+    part, as queries or as candidates, nor do those of another length than most (the longer of two equally common ones).
+    An empty side gives no rows.
     """
     rows, asked = usable(vectors, id_col, vector_col), usable(queries, id_col, vector_col)
-    total, n_queries = rows.count(), asked.count()
+    common = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    length, total = common or (0, 0)
+    rows, asked = (side.where(F.size("vector") == length) for side in (rows, asked))
+    n_queries = asked.count()
     fitted = _sample(rows, total, SAMPLE_ROWS).toArrow() if total and n_queries else None
     if not fitted:
         return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, run_dir
@@ -277,13 +277,13 @@ def host_templates(pages: DataFrame, classes: DataFrame) -> DataFrame:
     slots = sizes.groupBy("host", "token", "name").agg(
         F.max("depth").alias("depth"), F.sum("plain").alias("plain"), F.sum("linked").alias("linked"),
         (F.sum("misplaced") <= (1 - IN_PLACE) * F.count(F.lit(1))).alias("valid")).where("valid")
-    whole = slots.where("name = 'page'").select("host", F.col("plain").alias("whole"))
+    slots = slots.withColumn("whole", F.max(F.when(F.col("name") == "page", F.col("plain"))).over(Window.partitionBy("host")))
     tag = F.substring_index("name", ".", 1)
     marked = tag.isin("article", "main") & ~F.arrays_overlap(F.split("name", r"\."), F.array(*map(F.lit, sorted(ASIDE_ARTICLE))))
     running = ~tag.isin("page", "#") & (F.col("plain") > 0) & (F.col("plain") >= ARTICLE_SHARE * F.col("whole"))
     labels, links = F.collect_list(F.when(F.col("name") == "#", F.col("token"))), F.collect_list(
         F.when(~tag.isin("page", "#", "body") & (F.col("linked") > F.col("plain")), F.col("token")))
-    found = slots.join(whole, "host").groupBy("host").agg(
+    found = slots.groupBy("host").agg(
         F.max_by("token", F.when(marked, F.struct(tag == "article", "plain", "token"))).alias("marked"),
         F.max_by("token", F.when(running, F.struct("depth", "plain", "token"))).alias("running"), labels.alias("labels"), links.alias("links"))
     return found.select("host", F.coalesce("marked", "running").alias("article"),

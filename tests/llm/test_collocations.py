@@ -3,9 +3,14 @@
 import collections
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from mirante.llm import collocations as module
-from mirante.llm.collocations import collocations
+from mirante.llm.collocations import collocations, phrase_counts
 
 
 def plain(rows, support, most, best):
@@ -48,3 +53,22 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
         got = [tuple(r) for r in collocations(spark, docs, support, most, best).collect()]
         assert sorted(got) == sorted(plain(rows, support, most, best))
     assert collocations(spark, docs.where("false")).isEmpty()
+
+
+def test_tasks_hold_little_beside_the_text(spark, monkeypatch):
+    """Each pass over 1.5 million made-up words takes less than 120 MB of Python's memory at once."""
+    monkeypatch.setattr(module, "RANGE_ROWS", 1 << 18)  # several hash ranges, as for a large corpus
+    words = np.random.default_rng(3).zipf(1.3, 1_500_000) % 50_000
+    table = pa.table({"text": [" ".join(map("w{}".format, part)) for part in np.array_split(words, 2000)], "lang": ["en"] * 2000})
+    docs, steps = spark.createDataFrame(table), []
+    mapped = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, step, schema: steps.append(step) or mapped(self, step, schema))
+    phrase_counts(spark, docs)
+    monkeypatch.setattr(module, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    assert len(steps) == 2
+    for step in steps:
+        tracemalloc.start()
+        assert sum(batch.num_rows for batch in step(iter(table.to_batches()))) > 0
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 120e6, peak
